@@ -1,0 +1,21 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension table up to this many rows is shipped whole to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking that it is small.
+
+    Meant for lookup tables read straight from storage (a continent list, a
+    country list), where counting up to ``max_rows + 1`` rows is cheap.  A
+    larger table is returned unmarked, so Spark falls back to a shuffle join
+    (adaptive execution may still broadcast it from runtime statistics).
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
