@@ -20,10 +20,17 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
+@F.pandas_udf(T.StringType())
+def _fold(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
+
+
 def fold_text(c: str | Column) -> Column:
-    """NFC form, trimmed of surrounding white space, in lower case."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(nfc(c), r"^\s+|\s+$", ""))
+    """NFC form, trimmed of surrounding white space, in lower case.
+
+    Vectorised Python over Arrow batches; apply it to distinct texts.
+    """
+    return _fold(F.col(c) if isinstance(c, str) else c)
 
 
 def percent_encode(c: str | Column) -> Column:
