@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.functions.dates import parse_last_update, parse_observation_date
+from caseload.operators.merge import merge_latest
 from caseload.schemas import MEASURES
 
 KEY = ("country_region", "province_state", "observation_date")
@@ -103,34 +103,9 @@ def read_curated(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(CURATED_TABLE_SCHEMA).parquet(table_path).select(*CURATED_COLUMNS)
 
 
-def merge_curated(spark: SparkSession, cleaned_batch: DataFrame, table_path: str) -> DataFrame:
-    """Merge a batch of clean rows into the curated table at ``table_path``.
-
-    The table is partitioned by month of the observation date.  Only the
-    months the batch touches are read, merged with the batch and rewritten
-    (dynamic partition overwrite); the merged months are checkpointed to the
-    session's reliable checkpoint folder first, so the rewrite never reads
-    the files it replaces.  Returns the batch's curated candidates.
-    """
-    candidates = pick_current(curation_candidates(cleaned_batch)).withColumn("month", _month())
-    # Distinct months of one batch: bounded by the calendar, never by rows.
-    months = [r[0] for r in candidates.select("month").distinct().collect()]
-    if not months:
-        return candidates
-    try:
-        existing = (
-            spark.read.schema(CURATED_TABLE_SCHEMA)
-            .parquet(table_path)
-            .filter(F.col("month").isin(months))
-        )
-        combined = existing.unionByName(candidates)
-    except AnalysisException:
-        combined = candidates
-    merged = pick_current(combined.drop("month")).withColumn("month", _month()).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
-    )
-    return candidates
+def merge_curated(spark: SparkSession, cleaned_batch: DataFrame, table_path: str) -> None:
+    """Merge a batch of clean rows into the curated table at ``table_path``,
+    partitioned by month of the observation date (see
+    :func:`caseload.operators.merge.merge_latest`)."""
+    candidates = curation_candidates(cleaned_batch).withColumn("month", _month())
+    merge_latest(spark, candidates, table_path, CURATED_TABLE_SCHEMA, KEY, recency, "month")
