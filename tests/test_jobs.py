@@ -8,16 +8,7 @@ from caseload.plans.ingest import ingest_observations, read_ingested
 from caseload.sources import tables
 from tests.oracle import assert_matches_sql
 
-INGEST_SQL = """
-SELECT DISTINCT sno, CAST(try_strptime(observation_date, '%m/%d/%Y') AS DATE) AS observation_date,
-       province_state, country_region,
-       coalesce(try_strptime(last_update, '%m/%d/%Y %H:%M'), try_strptime(last_update, '%Y-%m-%dT%H:%M:%S'),
-                try_strptime(last_update, '%Y-%m-%d %H:%M:%S')) AS last_update,
-       confirmed, deaths, recovered
-FROM observations
-WHERE confirmed IS NOT NULL AND NOT isnan(confirmed) AND deaths IS NOT NULL AND NOT isnan(deaths)
-  AND recovered IS NOT NULL AND NOT isnan(recovered)
-"""
+INGEST_SQL = job_queries.OBSERVATIONS_INGEST_SQL
 
 
 def test_observations_ingest(spark, odd):
