@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "emptyValue": ""}
+# Header, RFC 4180 quoting, and surrounding spaces kept as data (names such
+# as " Verah" are distinct values).  Empty text is written as "" and NULL as
+# nothing, but on reading both come back as NULL, as with pandas.
+_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_WRITE_OPTIONS = _CSV_OPTIONS
+_READ_OPTIONS = _CSV_OPTIONS
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -23,7 +33,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     file with extra or reordered columns still reads correctly.  Without one,
     types are inferred (one extra pass over the data).
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_READ_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     raw = reader.option("inferSchema", "false").csv(path)
@@ -39,7 +49,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header, replacing whatever was at ``path``."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def with_index(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
