@@ -38,8 +38,15 @@ def request_urls(countries: DataFrame, base_url: str = DEFAULT_BASE_URL, days: i
 
 def with_parsed(responses: DataFrame) -> DataFrame:
     """Add the parsed body and a ``usable`` flag (status 200 and a non-empty
-    case timeline)."""
-    return responses.withColumn(PARSED, parse_body("body")).withColumn("usable", is_usable("status", PARSED))
+    case timeline).
+
+    The body is parsed inside a one-row ``explode_outer``, so the parse gets
+    a plan node of its own: filters on the parsed value stay above it
+    instead of being pushed into the scan with the parse copied into them,
+    and each body is parsed exactly once.
+    """
+    parsed = responses.select("*", F.explode_outer(F.array(parse_body("body"))).alias(PARSED))
+    return parsed.withColumn("usable", is_usable("status", PARSED))
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
@@ -104,31 +111,36 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 
 def _case_rows(responses: DataFrame) -> DataFrame:
-    """Per usable reply and readable case label: the counts of all three
-    series for that label."""
+    """Per usable reply and case label: the counts of all three series for
+    that label.
+
+    The reply's label lists are built once per reply, in a projection below
+    the explode, so each exploded row only looks its label up.
+    """
     p = with_parsed(responses).filter("usable")
     tl = F.col(PARSED)["timeline"]
-    return (
-        p.select(
-            "request_id",
-            "run_id",
-            "Country",
-            "requested_at",
-            F.explode(label_entries(tl["cases"])).alias("_e"),
-            label_map(tl["deaths"]).alias("_deaths"),
-            label_map(tl["recovered"]).alias("_recovered"),
-        )
-        .select(
-            "request_id",
-            "run_id",
-            "Country",
-            "requested_at",
-            F.col("_e.date_label").alias("date_label"),
-            parse_label_date(F.col("_e.date_label")).alias("date"),
-            F.col("_e.value").alias("cases"),
-            F.try_element_at("_deaths", F.col("_e.date_label")).alias("deaths"),
-            F.try_element_at("_recovered", F.col("_e.date_label")).alias("recovered"),
-        )
+    per_reply = p.select(
+        "request_id",
+        "run_id",
+        "Country",
+        "requested_at",
+        label_entries(tl["cases"]).alias("_cases"),
+        label_map(tl["deaths"]).alias("_deaths"),
+        label_map(tl["recovered"]).alias("_recovered"),
+    )
+    exploded = per_reply.select(
+        "request_id", "run_id", "Country", "requested_at", F.explode("_cases").alias("_e"), "_deaths", "_recovered"
+    )
+    return exploded.select(
+        "request_id",
+        "run_id",
+        "Country",
+        "requested_at",
+        F.col("_e.date_label").alias("date_label"),
+        parse_label_date(F.col("_e.date_label")).alias("date"),
+        F.col("_e.value").alias("cases"),
+        F.try_element_at("_deaths", F.col("_e.date_label")).alias("deaths"),
+        F.try_element_at("_recovered", F.col("_e.date_label")).alias("recovered"),
     )
 
 
