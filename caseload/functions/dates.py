@@ -31,19 +31,42 @@ def parse_observation_date(c: str | Column = "observation_date", fmt: str = OBSE
     return F.try_to_date(_col(c), fmt)
 
 
+def _layout_candidate(c: Column) -> Column:
+    """The one layout a text can fit, chosen from its shape.
+
+    The layouts cannot fit the same text: ``/`` at position 3 versus ``-``
+    at position 5, and ``T`` versus a space at position 11.  Choosing first
+    means each text is parsed once, instead of failing (and raising inside
+    the parser) for the layouts it cannot fit.
+    """
+    (us_name, _), (t_name, _), (space_name, _) = LAST_UPDATE_LAYOUTS
+    return F.when(F.substring(c, 5, 1) == "-", F.when(F.substring(c, 11, 1) == "T", F.lit(t_name)).otherwise(F.lit(space_name))).otherwise(
+        F.lit(us_name)
+    )
+
+
+def _parse_by_layout(c: Column) -> Column:
+    layout = _layout_candidate(c)
+    expr = None
+    for name, pattern in LAST_UPDATE_LAYOUTS:
+        parsed = F.try_to_timestamp(c, F.lit(pattern))
+        expr = F.when(layout == name, parsed) if expr is None else expr.when(layout == name, parsed)
+    return expr
+
+
 def parse_last_update(c: str | Column = "last_update") -> Column:
     """last_update text to TIMESTAMP in whichever layout fits, else NULL."""
-    c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for _, p in LAST_UPDATE_LAYOUTS])
+    return _parse_by_layout(_col(c))
 
 
 def last_update_layout(c: str | Column = "last_update") -> Column:
     """Name of the layout the whole text fits, 'null' for NULL, else 'other'."""
     c = _col(c)
-    expr = F.when(c.isNull(), F.lit("null"))
-    for name, pattern in LAST_UPDATE_LAYOUTS:
-        expr = expr.when(F.try_to_timestamp(c, F.lit(pattern)).isNotNull(), F.lit(name))
-    return expr.otherwise(F.lit("other"))
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(_parse_by_layout(c).isNotNull(), _layout_candidate(c))
+        .otherwise(F.lit("other"))
+    )
 
 
 def parse_label_date(c: str | Column = "date_label", fmt: str = LABEL_DATE_FORMAT) -> Column:

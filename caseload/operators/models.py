@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseload.operators.series import rolling_new_cases_7d
+from caseload.session import checkpoint_root
 
 # z value of a two-sided 95% interval.
 Z95 = 1.96
@@ -184,8 +185,14 @@ def curve_clusters(daily: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         F.sum(F.greatest(F.col("new_confirmed"), F.lit(0.0))).alias("cases")
     )
     total = F.sum("cases").over(Window.partitionBy("country_region"))
-    shares = monthly.withColumn("total", total).filter(F.col("total") > 0).withColumn(
-        "share", F.col("cases") / F.col("total")
+    # Countries x months: small, and read three times below (months, features,
+    # peaks), so it is materialised once in the reliable checkpoint folder.
+    checkpoint_root(daily.sparkSession)
+    shares = (
+        monthly.withColumn("total", total)
+        .filter(F.col("total") > 0)
+        .withColumn("share", F.col("cases") / F.col("total"))
+        .checkpoint(eager=True)
     )
     # Distinct months: bounded by the calendar, not by rows.
     months = [r[0] for r in shares.select("month").distinct().orderBy("month").collect()]
