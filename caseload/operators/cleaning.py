@@ -34,9 +34,18 @@ REPORT_COLUMNS = (
 )
 
 
+def drop_incomplete(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Drop rows where any measure is NULL or NaN."""
+    return df.filter(is_complete(measures))
+
+
 def clean_observations(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Keep rows whose measures are all present; all columns unchanged."""
-    return raw.filter(is_complete(measures))
+    """Keep rows whose measures are all present; all columns unchanged.
+
+    Parquet tables carry typed measures; for text sources apply
+    :func:`cast_measures` first, so junk text is dropped here as missing.
+    """
+    return drop_incomplete(raw, measures)
 
 
 def cast_measures(raw: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

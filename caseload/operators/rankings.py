@@ -16,8 +16,11 @@ from caseload.functions.measures import active_cases, country_key, scale_units
 LAKH = 100000
 
 
-def latest_date(cleaned: DataFrame, date_col: str = "observation_date") -> DataFrame:
-    """Greatest date text in plain text order (``12/31/2020`` after ``01/02/2021``)."""
+def latest_date(cleaned: DataFrame, date_col: str = "observation_date", date_format: str | None = None) -> DataFrame:
+    """Greatest date text in plain text order (``12/31/2020`` after
+    ``01/02/2021``), or in calendar order when ``date_format`` is given."""
+    if date_format:
+        return latest_date_calendar(cleaned, date_col, date_format)
     return cleaned.agg(F.max(date_col).alias("MostRecentDate"))
 
 

@@ -49,6 +49,16 @@ def with_parsed(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("usable", is_usable("status", PARSED))
 
 
+def timeline_json_extract(responses: DataFrame) -> DataFrame:
+    """Each reply with its case timeline as a label -> count map (NULL for a
+    failed reply, invalid JSON or a missing timeline; repeated labels keep
+    their last value) and the ``usable`` flag."""
+    p = with_parsed(responses)
+    return p.select(
+        *responses.columns, label_map(F.col(PARSED)["timeline"]["cases"]).alias("cases"), "usable"
+    )
+
+
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Usable replies with the number of labels of their case timeline."""
     p = with_parsed(responses).filter("usable")
@@ -246,14 +256,25 @@ def row_total(columns: Sequence[str]) -> Column:
     return F.aggregate(arr, F.lit(0).cast("long"), lambda acc, x: acc + x)
 
 
-def timeline_pivot(entries: DataFrame, labels: Sequence[str], keys: Sequence[str] = ("Country",)) -> DataFrame:
-    """Wide table: ``keys``, one nullable count column per label in the given
-    order, and ``Total Cases`` (NULL when any label is missing or NULL).
+def timeline_row_total(wide: DataFrame, labels: Sequence[str], name: str = "Total Cases") -> DataFrame:
+    """Add the row total over the label columns (NULL if any cell is NULL)."""
+    return wide.withColumn(name, row_total(labels))
+
+
+def timeline_pivot(
+    entries: DataFrame,
+    labels: Sequence[str] | None = None,
+    keys: Sequence[str] = ("Country",),
+    date_format: str | None = None,
+) -> DataFrame:
+    """Wide table: ``keys``, one nullable count column per label, and
+    ``Total Cases`` (NULL when any label is missing or NULL).
 
-    Labels are passed in explicitly; a caller derives them from the data
-    (they are bounded by the days the service covers, not by rows).
+    Without ``labels`` they are the distinct labels of ``entries``, in text
+    order, or calendar order when ``date_format`` is given (see
+    :func:`label_order`; bounded by the days the service covers).
     """
-    labels = list(labels)
+    labels = list(labels) if labels is not None else label_order(entries, date_format)
     wide = entries.groupBy(*keys).pivot("date_label", labels).agg(F.first("cases"))
     return wide.select(*keys, *[F.col(f"`{c}`") for c in labels], row_total(labels).alias("Total Cases"))
 

@@ -46,3 +46,33 @@ def test_reconcile_matches_inputs(spark, sf001):
     for r in rows:
         tc, oc = expected[(r.Country, r.date)]
         assert r.timeline_cases == tc and r.observed_confirmed == oc and r.diff == tc - oc
+
+
+def test_pivot_and_row_total(spark):
+    from caseload.operators import timeline as op
+
+    # Made-up long timeline rows for the test.
+    rows = [("A", "1/2/21", 2), ("A", "12/31/20", 1), ("A", "1/10/21", 3), ("B", "12/31/20", 5), ("B", "1/2/21", None)]
+    entries = spark.createDataFrame(rows, "Country string, date_label string, cases bigint")
+    text = op.timeline_pivot(entries)
+    assert text.columns == ["Country", "1/10/21", "1/2/21", "12/31/20", "Total Cases"]
+    cal = op.timeline_pivot(entries, date_format="M/d/yy")
+    assert cal.columns == ["Country", "12/31/20", "1/2/21", "1/10/21", "Total Cases"]
+    got = {r[0]: tuple(r[1:]) for r in cal.collect()}
+    assert got == {"A": (1, 2, 3, 6), "B": (5, None, None, None)}
+
+
+def test_json_extract_and_usable(spark):
+    # Made-up replies for the test: good, failed, truncated and empty.
+    rows = [
+        (1, 200, '{"timeline":{"cases":{"1/2/21":1,"1/2/21":4}}}'),
+        (2, 404, '{"message":"not found"}'),
+        (3, 200, '{"timeline":{"cases":{"1/2/21":'),
+        (4, 200, '{"timeline":{"cases":{}}}'),
+        (5, None, None),
+    ]
+    from caseload.operators import timeline as op
+
+    df = spark.createDataFrame(rows, "request_id long, status int, body string")
+    got = {r.request_id: (r.cases, r.usable) for r in op.timeline_json_extract(df).collect()}
+    assert got == {1: ({"1/2/21": 4}, True), 2: (None, False), 3: (None, False), 4: ({}, False), 5: (None, False)}
