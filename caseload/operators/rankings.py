@@ -7,6 +7,8 @@ aggregated table happens.  Ties are broken by country, ascending, NULL first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,17 +41,30 @@ def active_by_country(cleaned: DataFrame, unit: float = LAKH) -> DataFrame:
     )
 
 
-def as_of_filter(df: DataFrame, as_of: str | Column | None = None, date_col: str = "observation_date") -> DataFrame:
-    """Rows dated at or before a cut-off, compared as text.
+def as_of_filter(
+    df: DataFrame,
+    as_of: str | dt.date | Column | None = None,
+    date_col: str = "observation_date",
+    date_format: str | None = None,
+) -> DataFrame:
+    """Rows dated at or before a cut-off.
 
-    Without a cut-off the cut-off is the greatest date text, and every dated
-    row is at or before it, so the filter is exactly "date is not NULL" and
-    needs no extra pass over the data.
+    Without ``date_format`` dates compare as text; with it they are read in
+    that format and compared by calendar (``as_of`` is then an ISO date or a
+    ``date``), and unreadable dates are dropped.  Without a cut-off the
+    cut-off is the greatest date, and every dated row is at or before it, so
+    the filter is exactly "date is present" and needs no extra pass.
     """
-    c = F.col(date_col)
+    c = parse_observation_date(date_col, date_format) if date_format else F.col(date_col)
     if as_of is None:
         return df.filter(c.isNotNull())
-    return df.filter(c <= (F.lit(as_of) if isinstance(as_of, str) else as_of))
+    if isinstance(as_of, Column):
+        cut = as_of
+    elif date_format:
+        cut = F.lit(as_of.isoformat() if isinstance(as_of, dt.date) else as_of).cast("date")
+    else:
+        cut = F.lit(as_of)
+    return df.filter(c <= cut)
 
 
 def _top_k(totals: DataFrame, value: str, k: int) -> DataFrame:
@@ -63,10 +78,18 @@ def _top_k(totals: DataFrame, value: str, k: int) -> DataFrame:
     )
 
 
-def top_active(cleaned: DataFrame, k: int = 3, as_of: str | None = None, unit: float = LAKH) -> DataFrame:
+def top_active(
+    cleaned: DataFrame,
+    k: int = 3,
+    as_of: str | dt.date | None = None,
+    date_format: str | None = None,
+    unit: float = LAKH,
+) -> DataFrame:
     """The k countries with the most active cases summed over every date up
-    to the cut-off (default: the greatest date text)."""
-    return _top_k(active_by_country(as_of_filter(cleaned, as_of), unit), "ActiveCases_Lks", k)
+    to the cut-off (default: the greatest date, as text or, with
+    ``date_format``, by calendar)."""
+    dated = as_of_filter(cleaned, as_of, date_format=date_format)
+    return _top_k(active_by_country(dated, unit), "ActiveCases_Lks", k)
 
 
 def top_active_latest(

@@ -113,3 +113,12 @@ def test_row_rates_with_zero_divisor(cleaned):
 def test_quarantine_names_missing_measures(raw):
     got = {r.sno: r.missing for r in cleaning.quarantine_observations(raw).collect()}
     assert got == {14: "confirmed", 15: "deaths", 16: "recovered"}
+
+
+def test_top_active_as_of_by_calendar(cleaned):
+    got = rankings.top_active(cleaned, as_of="2020-12-31", date_format="MM/dd/yyyy").collect()
+    assert [(r.country_region, round(r.ActiveCases_Lks, 6)) for r in got] == [
+        ("India", 0.97), ("UK", 0.95), ("Kenya", 0.9)
+    ]
+    by_text = rankings.top_active(cleaned, as_of="12/31/2020").collect()
+    assert [r.country_region for r in by_text] == [r.country_region for r in rankings.top_active(cleaned).collect()]
