@@ -1,6 +1,6 @@
 """Command-line entry point for the batch jobs.
 
-    spark-submit -m caseload report  --tables DIR --out DIR
+    python -m caseload report  --tables DIR --out DIR [--csv FILE]
     python -m caseload ingest  --tables DIR --out DIR
     python -m caseload curate  --tables DIR --table PATH
     python -m caseload export  --tables DIR --out PATH [--replies DIR] [--base-url URL] [--days N]
@@ -23,8 +23,9 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="caseload", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="job", required=True)
     report = sub.add_parser("report", help="write the five report tables as CSV")
-    report.add_argument("--tables", required=True)
+    report.add_argument("--tables", required=True, help="folder holding continent_map (and observations)")
     report.add_argument("--out", required=True)
+    report.add_argument("--csv", help="read the observations from this CSV file or folder instead")
     report.add_argument("--threshold", type=float, default=100000)
     ingest = sub.add_parser("ingest", help="write cleaned, quarantine and row-count tables")
     ingest.add_argument("--tables", required=True)
@@ -48,14 +49,17 @@ def main(argv: list[str] | None = None) -> int:
     from caseload.plans import ingest
     from caseload.plans.export import timeline_export
     from caseload.plans.report import publish_report
+    from caseload.schemas import OBSERVATIONS
     from caseload.sources import tables
+    from caseload.sources.csv import csv_scan
     from caseload.sources.fetch import FolderTransport
 
     if args.job == "report":
-        result = publish_report(
-            spark, tables.observations(spark, args.tables), tables.continent_map(spark, args.tables), args.out,
-            threshold=args.threshold,
-        )
+        if args.csv:
+            raw = cleaning.cast_measures(csv_scan(spark, args.csv, OBSERVATIONS))
+        else:
+            raw = tables.observations(spark, args.tables)
+        result = publish_report(spark, raw, tables.continent_map(spark, args.tables), args.out, threshold=args.threshold)
         summary = {r.output: r.rows for r in result.collect()}
     elif args.job == "ingest":
         summary = ingest.ingest_observations(spark, tables.observations(spark, args.tables), args.out)

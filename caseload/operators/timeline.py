@@ -38,13 +38,16 @@ def request_urls(countries: DataFrame, base_url: str = DEFAULT_BASE_URL, days: i
 
 def with_parsed(responses: DataFrame) -> DataFrame:
     """Add the parsed body and a ``usable`` flag (status 200 and a non-empty
-    case timeline).
+    case timeline).  Input that already carries them is returned as it is,
+    so a job can parse once and feed several operators.
 
     The body is parsed inside a one-row ``explode_outer``, so the parse gets
     a plan node of its own: filters on the parsed value stay above it
     instead of being pushed into the scan with the parse copied into them,
     and each body is parsed exactly once.
     """
+    if PARSED in responses.columns:
+        return responses
     parsed = responses.select("*", F.explode_outer(F.array(parse_body("body"))).alias(PARSED))
     return parsed.withColumn("usable", is_usable("status", PARSED))
 

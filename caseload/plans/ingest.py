@@ -7,6 +7,7 @@ row.  Writes are plain Parquet; a rerun after a failure simply rewrites.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,10 +67,13 @@ def ingest_timeline(spark: SparkSession, responses: DataFrame, out_dir: str) ->
     """
     base = out_dir.rstrip("/")
     paths = {"long": f"{base}/long", "rejected": f"{base}/rejected"}
-    parsed = responses.cache()
-    timeline.timeline_long(parsed).write.mode("overwrite").partitionBy("run_id").parquet(paths["long"])
-    timeline.rejected_responses(parsed).write.mode("overwrite").parquet(paths["rejected"])
-    parsed.unpersist()
+    # Parsed once and kept for both outputs; a lost block is re-parsed.
+    parsed = timeline.with_parsed(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        timeline.timeline_long(parsed).write.mode("overwrite").partitionBy("run_id").parquet(paths["long"])
+        timeline.rejected_responses(parsed).write.mode("overwrite").parquet(paths["rejected"])
+    finally:
+        parsed.unpersist()
     return paths
 
 
