@@ -2,7 +2,7 @@
 
 The lookup is an exact, case-sensitive match of the country text against a
 continent table unique by country; a miss, a NULL or an empty country gives
-``'Unknown'``.  The continent table is a fixed reference list of countries,
+``'Unknown'``.  The continent table is a fixed list of countries,
 broadcast after a size check, so the lookup never shuffles the detail rows.
 """
 
