@@ -23,6 +23,32 @@ def publish_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PUBLISH_REPORT_SQL = """
+WITH cleaned AS (
+  SELECT * FROM observations
+  WHERE confirmed IS NOT NULL AND NOT isnan(confirmed)
+    AND deaths IS NOT NULL AND NOT isnan(deaths)
+    AND recovered IS NOT NULL AND NOT isnan(recovered)
+),
+summary AS (
+  SELECT NULLIF(country_region, '') AS country_region, sum(confirmed) AS total
+  FROM cleaned WHERE NULLIF(country_region, '') IS NOT NULL
+  GROUP BY 1 HAVING sum(confirmed) > 100000
+),
+active AS (
+  SELECT NULLIF(country_region, '') AS country_region FROM cleaned
+  WHERE observation_date IS NOT NULL GROUP BY 1
+)
+SELECT 'aggregated_df' AS output, count(*) AS rows FROM summary
+UNION ALL
+SELECT 'agg_df', count(DISTINCT coalesce(m.continent, 'Unknown'))
+FROM summary s LEFT JOIN continent_map m ON s.country_region = m.country_region
+UNION ALL SELECT 'top_5_confirmed', least(count(*), 5) FROM summary
+UNION ALL SELECT 'highest_mortality_rate', least(count(*) FILTER (WHERE total > 0), 5) FROM summary
+UNION ALL SELECT 'top_3_active_cases', least(count(*), 3) FROM active
+"""
+
+
 def observations_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the observations and read back the cleaned, typed table."""
     paths = ingest.ingest_observations(spark, tables.observations(spark, tables_dir), scratch_dir(spark, "ingest"))

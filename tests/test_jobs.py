@@ -94,3 +94,7 @@ def test_curated_merge_is_batch_order_independent(spark, odd, tmp_dir):
     for path in (a, b):
         got = curation.read_curated(spark, path)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_publish_report_rows_match_sql(spark, odd):
+    assert_matches_sql(job_queries.publish_report(spark, odd), odd, job_queries.PUBLISH_REPORT_SQL)

@@ -16,6 +16,7 @@ CASES = [
     ("timeline_label_gaps", q.TIMELINE_LABEL_GAPS_SQL),
     ("fetch_failures", q.FETCH_FAILURES_SQL),
     ("timeline_ingest_long", q.TIMELINE_INGEST_SQL),
+    ("request_urls", q.REQUEST_URLS_SQL),
 ]
 
 
