@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.operators.geography import continent_lookup
+from caseload.operators.summary import with_rates
 
 DATE = "observation_date"
 
@@ -223,3 +224,42 @@ def negative_corrections(curated: DataFrame) -> DataFrame:
             "prev_confirmed",
         )
     )
+
+
+def country_current_summary(curated: DataFrame, threshold: float = 100000) -> DataFrame:
+    """The country summary on current counts: each province's latest
+    curated report, summed per country, for countries above ``threshold``
+    confirmed, with recovery and mortality rates and the mortality category.
+
+    Unlike the report's summary, which adds cumulative counts over every
+    date, these totals are case counts.
+    """
+    snap = country_latest_snapshot(curated).filter(F.col("confirmed") > threshold)
+    totals = snap.select(
+        "country_region",
+        "latest_date",
+        "provinces",
+        F.col("confirmed").alias("TotalConfirmed"),
+        F.col("deaths").alias("TotalDeaths"),
+        F.col("recovered").alias("TotalRecovered"),
+    )
+    return with_rates(totals)
+
+
+def top_active_current(curated: DataFrame, k: int = 3, unit: float = 100000) -> DataFrame:
+    """The k countries with the most active cases now (their provinces'
+    latest confirmed - deaths - recovered), in lakhs."""
+    snap = country_latest_snapshot(curated)
+    active = snap.select(
+        "country_region",
+        "latest_date",
+        ((F.col("confirmed") - F.col("deaths") - F.col("recovered")) / F.lit(float(unit))).alias("ActiveCases_Lks"),
+    )
+    order = [F.col("ActiveCases_Lks").desc(), F.col("country_region").asc()]
+    top = active.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "country_region",
+        "latest_date",
+        "ActiveCases_Lks",
+    )

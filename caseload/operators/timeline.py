@@ -22,6 +22,7 @@ from caseload.functions.dates import parse_label_date
 from caseload.functions.text import request_url
 from caseload.functions.timeline import SERIES, is_usable, label_entries, label_map, parse_body
 from caseload.operators.merge import merge_latest
+from caseload.session import checkpoint_root
 
 PARSED = "_parsed"
 DEFAULT_BASE_URL = "https://casefeed.example.test/v3/historical"
@@ -301,7 +302,10 @@ def timeline_wide_by_run(responses: DataFrame, date_format: str | None = "M/d/yy
     """Each run's chosen replies as a wide table: run_id, Country, one column
     per label (over all runs), ``Total Cases`` over the run's own labels
     (NULL when the reply lacks one of them or holds a NULL count)."""
-    entries = chosen_entries(responses).cache()
+    # Read three times below (labels, totals, pivot): materialised once in the
+    # reliable checkpoint folder.  Runs x countries x labels, never raw rows.
+    checkpoint_root(responses.sparkSession)
+    entries = chosen_entries(responses).checkpoint(eager=True)
     labels = label_order(entries, date_format)
     run_labels = entries.groupBy("run_id").agg(F.count_distinct("date_label").alias("_run_labels"))
     totals = (

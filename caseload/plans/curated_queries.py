@@ -253,3 +253,43 @@ SELECT w.country_region, w.week_start, w.new_confirmed, coalesce(p.new_confirmed
 FROM weekly w LEFT JOIN weekly p
   ON p.country_region = w.country_region AND p.week_start = w.week_start - INTERVAL 7 DAY
 """
+
+
+def country_current_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country summary on current counts (provinces' latest reports)."""
+    return series.country_current_summary(_curated(spark, tables_dir))
+
+
+COUNTRY_CURRENT_SUMMARY_SQL = f"""
+WITH {_CURATED_CTE}, {_PROVINCE_LATEST},
+current AS (
+  SELECT country_region, max(latest_date) AS latest_date, count(*) AS provinces,
+         sum(confirmed) AS TotalConfirmed, sum(deaths) AS TotalDeaths, sum(recovered) AS TotalRecovered
+  FROM latest GROUP BY 1
+)
+SELECT country_region, latest_date, provinces, TotalConfirmed, TotalDeaths, TotalRecovered,
+       TotalRecovered / TotalConfirmed * 100 AS RecoveryRate,
+       TotalDeaths / TotalConfirmed * 100 AS MortalityRate,
+       CASE WHEN TotalDeaths / TotalConfirmed * 100 > 5 THEN 'High'
+            WHEN TotalDeaths / TotalConfirmed * 100 >= 1 THEN 'Moderate'
+            ELSE 'Low' END AS MortalityCategory
+FROM current WHERE TotalConfirmed > 100000
+"""
+
+
+def top_active_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three countries with the most active cases now, in lakhs."""
+    return series.top_active_current(_curated(spark, tables_dir))
+
+
+TOP_ACTIVE_CURRENT_SQL = f"""
+WITH {_CURATED_CTE}, {_PROVINCE_LATEST},
+current AS (
+  SELECT country_region, max(latest_date) AS latest_date,
+         (sum(confirmed) - sum(deaths) - sum(recovered)) / 100000 AS ActiveCases_Lks
+  FROM latest GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY ActiveCases_Lks DESC, country_region) AS INTEGER) AS rank,
+       country_region, latest_date, ActiveCases_Lks
+FROM current ORDER BY ActiveCases_Lks DESC, country_region LIMIT 3
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("peak_new_cases_day", q.PEAK_NEW_CASES_DAY_SQL),
     ("monthly_new_cases", q.MONTHLY_NEW_CASES_SQL),
     ("weekly_change", q.WEEKLY_CHANGE_SQL),
+    ("country_current_summary", q.COUNTRY_CURRENT_SUMMARY_SQL),
 ]
 
 
@@ -26,3 +27,9 @@ CASES = [
 def test_matches_sql(spark, request, data, name, sql):
     tables_dir = request.getfixturevalue(data)
     assert_matches_sql(getattr(q, name)(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_top_active_current_in_order(spark, request, data):
+    tables_dir = request.getfixturevalue(data)
+    assert_matches_sql(q.top_active_current(spark, tables_dir), tables_dir, q.TOP_ACTIVE_CURRENT_SQL, ordered=True)
