@@ -25,7 +25,13 @@ from caseload.session import checkpoint_root
 Z95 = 1.96
 
 
-def case_forecast(daily: DataFrame, horizon: int = 14, fit_days: int = 28, as_of: str | None = None) -> DataFrame:
+def case_forecast(
+    daily: DataFrame,
+    horizon: int = 14,
+    fit_days: int = 28,
+    as_of: str | None = None,
+    holdout_days: int = 0,
+) -> DataFrame:
     """Forecast each country's daily new cases for the next ``horizon`` days.
 
     Fits a log-linear trend, ``ln(1 + avg_7d) = a + b * t``, to the seven-day
@@ -33,10 +39,19 @@ def case_forecast(daily: DataFrame, horizon: int = 14, fit_days: int = 28, as_of
     ``as_of`` when given, for back-testing) with Spark's linear-regression
     aggregates, and extrapolates it.  The interval is the fit's residual
     spread in log space (95%).  Negative predictions are floored at 0.
+    ``holdout_days`` leaves each country's last days out of the fit, so the
+    forecast can be scored against them.
     """
     rolled = rolling_new_cases_7d(daily).select("country_region", "date", "avg_7d")
     if as_of is not None:
         rolled = rolled.filter(F.col("date") <= F.lit(as_of).cast("date"))
+    if holdout_days:
+        country_last = F.max("date").over(Window.partitionBy("country_region"))
+        rolled = (
+            rolled.withColumn("_country_last", country_last)
+            .filter(F.col("date") <= F.date_sub(F.col("_country_last"), holdout_days))
+            .drop("_country_last")
+        )
     last = F.max("date").over(Window.partitionBy("country_region"))
     recent = (
         rolled.withColumn("_last", last)
@@ -94,6 +109,32 @@ def case_forecast(daily: DataFrame, horizon: int = 14, fit_days: int = 28, as_of
     )
 
 
+def forecast_backtest(daily: DataFrame, horizon: int = 14, fit_days: int = 28) -> DataFrame:
+    """Held-out accuracy of :func:`case_forecast` per country.
+
+    Each country's last ``horizon`` days are left out, forecast from the
+    days before, and compared with the actual seven-day average on the days
+    that have a report.  ``naive_mae`` is the error of repeating the last
+    fitted average (persistence); ``skill`` = 1 - mae / naive_mae, positive
+    when the trend beats persistence.
+    """
+    actual = rolling_new_cases_7d(daily).select("country_region", F.col("date").alias("forecast_date"), "avg_7d")
+    fc = case_forecast(daily, horizon=horizon, fit_days=fit_days, holdout_days=horizon)
+    last_fit = actual.select(
+        "country_region", F.col("forecast_date").alias("last_date"), F.col("avg_7d").alias("_last_avg")
+    )
+    scored = fc.join(actual, ["country_region", "forecast_date"]).join(last_fit, ["country_region", "last_date"])
+    err = F.abs(F.col("predicted_new_cases") - F.col("avg_7d"))
+    naive = F.abs(F.greatest(F.col("_last_avg"), F.lit(0.0)) - F.col("avg_7d"))
+    out = scored.groupBy("country_region", F.col("last_date").alias("cutoff_date")).agg(
+        F.count(F.lit(1)).cast("int").alias("days_scored"),
+        F.avg(err).alias("mae"),
+        F.avg(F.when(F.col("avg_7d") != 0, err / F.abs(F.col("avg_7d")))).alias("mape"),
+        F.avg(naive).alias("naive_mae"),
+    )
+    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae"), F.col("naive_mae")))
+
+
 WAVE_SCHEMA = T.StructType(
     [
         T.StructField("country_region", T.StringType()),

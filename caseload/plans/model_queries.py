@@ -21,3 +21,8 @@ def growth_curve_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries grouped by the shape of their epidemic curves."""
     return models.curve_clusters(_daily(spark, tables_dir))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out 14-day forecast accuracy per country."""
+    return models.forecast_backtest(_daily(spark, tables_dir))

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 
 from caseload.operators import models
 
@@ -78,3 +79,15 @@ def test_clusters_group_same_shapes(spark):
     assert rows["E1"] == rows["E2"] == rows["E3"]
     assert rows["L1"] == rows["L2"] == rows["L3"]
     assert rows["E1"] != rows["L1"]
+
+
+def test_backtest_scores_the_held_out_days(spark):
+    # Made-up series: A grows 3% a day (the trend model fits it), B is flat.
+    values_a = [1000 * 1.03**i for i in range(90)]
+    values_b = [500.0] * 90
+    got = {r.country_region: r for r in models.forecast_backtest(_daily(spark, {"A": values_a, "B": values_b})).collect()}
+    assert set(got) == {"A", "B"}
+    a, b = got["A"], got["B"]
+    assert a.days_scored == 14 and a.cutoff_date == START + dt.timedelta(days=75)
+    assert a.mape < 0.1 and a.skill > 0.5
+    assert b.mae == pytest.approx(0.0, abs=1e-6) and b.naive_mae == pytest.approx(0.0, abs=1e-6)
