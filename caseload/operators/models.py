@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caseload.operators.series import rolling_new_cases_7d
 from caseload.session import checkpoint_root
 
 # z value of a two-sided 95% interval.
@@ -26,7 +25,7 @@ Z95 = 1.96
 
 
 def case_forecast(
-    daily: DataFrame,
+    smoothed: DataFrame,
     horizon: int = 14,
     fit_days: int = 28,
     as_of: str | None = None,
@@ -34,15 +33,18 @@ def case_forecast(
 ) -> DataFrame:
     """Forecast each country's daily new cases for the next ``horizon`` days.
 
-    Fits a log-linear trend, ``ln(1 + avg_7d) = a + b * t``, to the seven-day
-    average of new cases over the country's last ``fit_days`` days (up to
-    ``as_of`` when given, for back-testing) with Spark's linear-regression
-    aggregates, and extrapolates it.  The interval is the fit's residual
+    ``smoothed`` is a seven-day average of daily new cases per country
+    (columns country_region, date, avg_7d), such as
+    :func:`~caseload.operators.series.robust_new_cases_7d` or
+    :func:`~caseload.operators.series.rolling_new_cases_7d`.  Fits a
+    log-linear trend, ``ln(1 + avg_7d) = a + b * t``, to the country's last
+    ``fit_days`` days (up to ``as_of`` when given) with Spark's
+    linear-regression aggregates, and extrapolates it.  The interval is the fit's residual
     spread in log space (95%).  Negative predictions are floored at 0.
     ``holdout_days`` leaves each country's last days out of the fit, so the
     forecast can be scored against them.
     """
-    rolled = rolling_new_cases_7d(daily).select("country_region", "date", "avg_7d")
+    rolled = smoothed.select("country_region", "date", "avg_7d")
     if as_of is not None:
         rolled = rolled.filter(F.col("date") <= F.lit(as_of).cast("date"))
     if holdout_days:
@@ -109,30 +111,85 @@ def case_forecast(
     )
 
 
-def forecast_backtest(daily: DataFrame, horizon: int = 14, fit_days: int = 28) -> DataFrame:
-    """Held-out accuracy of :func:`case_forecast` per country.
+def _grid_cutoffs(lo, hi, step: int):
+    """Days on the ``step``-day grid (multiples of ``step`` since 1970-01-01)
+    between day numbers ``lo`` and ``hi`` inclusive, as an array."""
+    first = F.ceil(lo / F.lit(float(step))).cast("int") * F.lit(step)
+    return F.when(first <= hi, F.sequence(first, hi.cast("int"), F.lit(step))).otherwise(F.array().cast("array<int>"))
 
-    Each country's last ``horizon`` days are left out, forecast from the
-    days before, and compared with the actual seven-day average on the days
-    that have a report.  ``naive_mae`` is the error of repeating the last
-    fitted average (persistence); ``skill`` = 1 - mae / naive_mae, positive
-    when the trend beats persistence.
+
+def forecast_backtest(
+    smoothed: DataFrame, horizon: int = 14, fit_days: int = 28, step_days: int = 28
+) -> DataFrame:
+    """Rolling-origin accuracy of the :func:`case_forecast` model per country.
+
+    Cut-offs fall every ``step_days`` days.  At each cut-off that has a
+    value, the trend is fitted to the ``fit_days`` days up to it and scored
+    on the ``horizon`` days after it that have a value.  ``naive_mae`` is the
+    error of repeating the cut-off's average (persistence), and
+    ``skill`` = 1 - mae / naive_mae, which is positive when the trend beats
+    persistence.
+
+    Each row of ``smoothed`` is expanded only into the few cut-offs whose fit
+    window or horizon contains it (at most fit_days / step_days + 1 and
+    horizon / step_days + 1), so no pairs are formed within a country.
     """
-    actual = rolling_new_cases_7d(daily).select("country_region", F.col("date").alias("forecast_date"), "avg_7d")
-    fc = case_forecast(daily, horizon=horizon, fit_days=fit_days, holdout_days=horizon)
-    last_fit = actual.select(
-        "country_region", F.col("forecast_date").alias("last_date"), F.col("avg_7d").alias("_last_avg")
+    base = smoothed.select("country_region", "avg_7d", F.unix_date("date").alias("_d"))
+    fit_rows = base.select(
+        "country_region",
+        "avg_7d",
+        "_d",
+        F.explode(_grid_cutoffs(F.col("_d"), F.col("_d") + (fit_days - 1), step_days)).alias("_c"),
+    ).withColumns(
+        {
+            "t": (F.col("_d") - F.col("_c")).cast("double"),
+            "y": F.log1p(F.greatest(F.col("avg_7d"), F.lit(0.0))),
+        }
+    )
+    fits = (
+        fit_rows.groupBy("country_region", "_c")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max("t").alias("_t_last"),
+            F.regr_slope("y", "t").alias("_b"),
+            F.regr_intercept("y", "t").alias("_a"),
+            F.max_by("y", "t").alias("_y_last"),
+            F.max_by("avg_7d", "t").alias("_avg_last"),
+        )
+        .filter((F.col("_t_last") == 0) & (F.col("n") >= 3))
+        .select(
+            "country_region",
+            "_c",
+            F.coalesce("_b", F.lit(0.0)).alias("_b"),
+            F.coalesce("_a", "_y_last").alias("_a"),
+            F.greatest(F.col("_avg_last"), F.lit(0.0)).alias("_naive"),
+        )
+    )
+    targets = base.select(
+        "country_region",
+        F.col("avg_7d").alias("actual"),
+        "_d",
+        F.explode(_grid_cutoffs(F.col("_d") - horizon, F.col("_d") - 1, step_days)).alias("_c"),
     )
-    scored = fc.join(actual, ["country_region", "forecast_date"]).join(last_fit, ["country_region", "last_date"])
-    err = F.abs(F.col("predicted_new_cases") - F.col("avg_7d"))
-    naive = F.abs(F.greatest(F.col("_last_avg"), F.lit(0.0)) - F.col("avg_7d"))
-    out = scored.groupBy("country_region", F.col("last_date").alias("cutoff_date")).agg(
+    scored = fits.join(targets, ["country_region", "_c"]).withColumn("h", F.col("_d") - F.col("_c"))
+    pred = F.greatest(F.expm1(F.col("_a") + F.col("_b") * F.col("h")), F.lit(0.0))
+    err = F.abs(pred - F.col("actual"))
+    naive = F.abs(F.col("_naive") - F.col("actual"))
+    out = scored.groupBy("country_region", "_c").agg(
         F.count(F.lit(1)).cast("int").alias("days_scored"),
         F.avg(err).alias("mae"),
-        F.avg(F.when(F.col("avg_7d") != 0, err / F.abs(F.col("avg_7d")))).alias("mape"),
+        F.avg(F.when(F.col("actual") != 0, err / F.abs(F.col("actual")))).alias("mape"),
         F.avg(naive).alias("naive_mae"),
     )
-    return out.withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae"), F.col("naive_mae")))
+    return out.select(
+        "country_region",
+        F.date_from_unix_date("_c").alias("cutoff_date"),
+        "days_scored",
+        "mae",
+        "mape",
+        "naive_mae",
+        (F.lit(1.0) - F.try_divide(F.col("mae"), F.col("naive_mae"))).alias("skill"),
+    )
 
 
 WAVE_SCHEMA = T.StructType(

@@ -263,3 +263,27 @@ def top_active_current(curated: DataFrame, k: int = 3, unit: float = 100000) ->
         "latest_date",
         "ActiveCases_Lks",
     )
+
+
+def robust_new_cases_7d(curated: DataFrame) -> DataFrame:
+    """A smoothed daily new-case signal that single bad reports and skipped
+    days do not distort.
+
+    Per province, each report's confirmed count is replaced by the median of
+    it and its neighbouring reports (a one-report spike or dip disappears),
+    carried forward over the days between reports, and differenced over
+    seven days; the provinces' increases are summed per country and divided
+    by 7.  Columns country_region, date, avg_7d; one row per country and day
+    from its first to last report.  Every window is one province's series.
+    """
+    by_report = Window.partitionBy("country_region", "province_state").orderBy(DATE)
+    prev, cur, nxt = F.lag("confirmed").over(by_report), F.col("confirmed"), F.lead("confirmed").over(by_report)
+    median3 = F.greatest(F.least(prev, cur), F.least(F.greatest(prev, cur), nxt))
+    # A province's first and last reports have one neighbour and stay as they are.
+    steady = curated.withColumn("confirmed", F.when(prev.isNull() | nxt.isNull(), cur).otherwise(median3))
+    filled = filled_daily_series(steady)
+    by_day = Window.partitionBy("country_region", "province_state").orderBy("date")
+    inc = filled.withColumn("_inc7", F.col("confirmed") - F.lag("confirmed", 7).over(by_day))
+    return inc.groupBy("country_region", "date").agg(
+        (F.coalesce(F.sum("_inc7"), F.lit(0.0)) / F.lit(7.0)).alias("avg_7d")
+    )

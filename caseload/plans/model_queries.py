@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators import models
-from caseload.plans.curated_queries import _daily
+from caseload.operators import models, series
+from caseload.plans.curated_queries import _curated, _daily
 
 
 def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily new cases of every country forecast for the next 14 days."""
-    return models.case_forecast(_daily(spark, tables_dir))
+    """Daily new cases of every country forecast for the next 14 days, from
+    the correction-robust seven-day signal of the curated series."""
+    return models.case_forecast(series.robust_new_cases_7d(_curated(spark, tables_dir)))
 
 
 def growth_curve_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,4 +26,4 @@ def curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out 14-day forecast accuracy per country."""
-    return models.forecast_backtest(_daily(spark, tables_dir))
+    return models.forecast_backtest(series.robust_new_cases_7d(_curated(spark, tables_dir)))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from caseload.operators import models
+from caseload.operators.series import rolling_new_cases_7d
 
 START = dt.date(2021, 1, 1)
 
@@ -43,7 +44,7 @@ def test_wave_fit_recovers_two_waves(spark):
 def test_forecast_matches_least_squares(spark):
     rng = np.random.default_rng(3)
     values = [float(max(0, 100 * 1.03**i + rng.normal(0, 5))) for i in range(60)]
-    got = models.case_forecast(_daily(spark, {"A": values}), horizon=14, fit_days=28).orderBy("horizon").collect()
+    got = models.case_forecast(rolling_new_cases_7d(_daily(spark, {"A": values})), horizon=14, fit_days=28).orderBy("horizon").collect()
     assert [r.horizon for r in got] == list(range(1, 15))
     # Brute force: the same fit with numpy on the trailing 7-day average.
     avg = [sum(values[max(0, i - 6): i + 1]) / 7 for i in range(len(values))]
@@ -62,7 +63,7 @@ def test_forecast_held_out_growth(spark):
     values = [1000 * 1.03**i for i in range(90)]
     daily = _daily(spark, {"A": values})
     cut = START + dt.timedelta(days=75)
-    got = models.case_forecast(daily, horizon=14, as_of=cut.isoformat()).orderBy("horizon").collect()
+    got = models.case_forecast(rolling_new_cases_7d(daily), horizon=14, as_of=cut.isoformat()).orderBy("horizon").collect()
     avg = [sum(values[max(0, i - 6): i + 1]) / 7 for i in range(len(values))]
     for r in got:
         actual = avg[76 + r.horizon - 1]
@@ -81,13 +82,49 @@ def test_clusters_group_same_shapes(spark):
     assert rows["E1"] != rows["L1"]
 
 
-def test_backtest_scores_the_held_out_days(spark):
+def test_backtest_scores_every_cutoff(spark):
     # Made-up series: A grows 3% a day (the trend model fits it), B is flat.
-    values_a = [1000 * 1.03**i for i in range(90)]
-    values_b = [500.0] * 90
-    got = {r.country_region: r for r in models.forecast_backtest(_daily(spark, {"A": values_a, "B": values_b})).collect()}
-    assert set(got) == {"A", "B"}
-    a, b = got["A"], got["B"]
-    assert a.days_scored == 14 and a.cutoff_date == START + dt.timedelta(days=75)
-    assert a.mape < 0.1 and a.skill > 0.5
-    assert b.mae == pytest.approx(0.0, abs=1e-6) and b.naive_mae == pytest.approx(0.0, abs=1e-6)
+    values_a = [1000 * 1.03**i for i in range(120)]
+    values_b = [500.0] * 120
+    rows = models.forecast_backtest(rolling_new_cases_7d(_daily(spark, {"A": values_a, "B": values_b}))).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.country_region, []).append(r)
+    assert set(by) == {"A", "B"}
+    # Cut-offs fall on the 28-day grid, inside the series, with 14 scored days
+    # except near the end.
+    for r in by["A"]:
+        assert (r.cutoff_date - dt.date(1970, 1, 1)).days % 28 == 0
+        assert START <= r.cutoff_date < START + dt.timedelta(days=120)
+    full = [r for r in by["A"] if r.days_scored == 14 and r.cutoff_date >= START + dt.timedelta(days=34)]
+    assert full
+    for r in full:
+        assert r.mape < 0.1 and r.skill > 0.5
+    for r in by["B"]:
+        if r.cutoff_date >= START + dt.timedelta(days=33):  # fit window past the 7-day ramp
+            assert r.mae == pytest.approx(0.0, abs=1e-6)
+
+
+def test_robust_signal_ignores_reversed_drops(spark):
+    import datetime as dt
+
+    from caseload.operators.series import robust_new_cases_7d
+
+    # Made-up curated reports: one province grows by 10 a day, with a bogus
+    # drop to 0 on day 20 and a bogus spike on day 30 that the next reports
+    # reverse, and a skipped day.
+    rows = []
+    for i in range(40):
+        if i == 25:
+            continue
+        confirmed = 0.0 if i == 20 else 99999.0 if i == 30 else 1000.0 + 10 * i
+        rows.append(("A", None, START + dt.timedelta(days=i), i, None, confirmed, 0.0, 0.0))
+    curated = spark.createDataFrame(
+        rows,
+        "country_region string, province_state string, observation_date date, sno long, last_update timestamp, "
+        "confirmed double, deaths double, recovered double",
+    )
+    got = {r.date: r.avg_7d for r in robust_new_cases_7d(curated).collect()}
+    assert len(got) == 40
+    for i in range(8, 40):
+        assert got[START + dt.timedelta(days=i)] == pytest.approx(10.0, abs=1.5), i
