@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseload.operators import models, series
-from caseload.plans.curated_queries import _curated, _daily
+from caseload.plans.curated_queries import _curated
+
+
+def _robust_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases per country as the correction-robust seven-day signal."""
+    signal = series.robust_new_cases_7d(_curated(spark, tables_dir))
+    return signal.select("country_region", "date", F.col("avg_7d").alias("new_confirmed"))
 
 
 def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,13 +22,14 @@ def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def growth_curve_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Logistic growth waves fitted to every country's cumulative series."""
-    return models.growth_curve_fit(_daily(spark, tables_dir))
+    """Logistic growth waves fitted to every country's cumulative series
+    (its correction-robust daily increases)."""
+    return models.growth_curve_fit(_robust_daily(spark, tables_dir))
 
 
 def curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Countries grouped by the shape of their epidemic curves."""
-    return models.curve_clusters(_daily(spark, tables_dir))
+    return models.curve_clusters(_robust_daily(spark, tables_dir))
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
