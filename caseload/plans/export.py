@@ -18,11 +18,15 @@ def timeline_export(
     base_url: str = timeline.DEFAULT_BASE_URL,
     days: int = 100,
     run_id: int = 0,
-    date_format: str | None = "M/d/yy",
+    date_format: str | None = None,
 ) -> DataFrame:
     """Fetch the listed countries' timelines and write them as one wide CSV:
     ``Country``, one column per date label, ``Total Cases``.
 
+    Label columns are in text order (the order a plain sort of the labels
+    gives, so ``1/10/21`` precedes ``1/2/21``); pass ``date_format`` (for
+    example ``"M/d/yy"``) for calendar order.
+
     Replies are fetched once and checkpointed to the session's reliable
     checkpoint folder before any further action, so label discovery and the
     write do not call the service again.  Countries without a usable reply

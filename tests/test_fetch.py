@@ -58,17 +58,25 @@ def test_http_transport_reports_errors_as_rows():
 def test_export_aligns_labels_and_totals(spark, tmp_dir):
     out = os.path.join(tmp_dir, "export")
     wide = timeline_export(spark, _countries(spark, NAMES), out, FolderTransport(_replies(tmp_dir)))
-    assert wide.columns == ["Country", "12/31/20", "1/2/21", "1/10/21", "Total Cases"]
+    assert wide.columns == ["Country", "1/10/21", "1/2/21", "12/31/20", "Total Cases"]
     got = {r[0]: tuple(r[1:]) for r in spark.read.option("header", "true").schema(
         "Country string, a long, b long, c long, total long").csv(out).collect()}
     assert got == {
-        "India": (10, 20, 30, 60),
-        "South Korea": (1, 2, 3, 6),
-        "Peru": (5, None, 7, None),
-        "Chile": (4, 6, None, None),
+        "India": (30, 20, 10, 60),
+        "South Korea": (3, 2, 1, 6),
+        "Peru": (7, None, 5, None),
+        "Chile": (None, 6, 4, None),
     }
 
 
+def test_export_in_calendar_order(spark, tmp_dir):
+    out = os.path.join(tmp_dir, "export_cal")
+    wide = timeline_export(
+        spark, _countries(spark, NAMES), out, FolderTransport(_replies(tmp_dir)), date_format="M/d/yy"
+    )
+    assert wide.columns == ["Country", "12/31/20", "1/2/21", "1/10/21", "Total Cases"]
+
+
 def test_export_without_usable_replies(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "none")
     os.makedirs(folder)
