@@ -16,7 +16,11 @@ DAILY_BUCKETS = 64
 
 
 def start_clean_stream(
-    source: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False
+    source: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = False,
+    writers_per_date: int = 8,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Clean arriving observation rows into two exactly-once file sinks:
 
@@ -42,8 +46,12 @@ def start_clean_stream(
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(f"{base}/{name}")
 
-    # One file per date and batch instead of one per date and task.
-    by_date = cleaned.repartition("observation_date")
+    # Rows of one date are spread over ``writers_per_date`` tasks (salted by
+    # serial): a live batch, which mostly holds one or two dates, still
+    # writes in parallel, and a backfill batch writes at most that many files
+    # per date instead of one per date and task.
+    salt = F.pmod(F.xxhash64("sno"), F.lit(writers_per_date))
+    by_date = cleaned.repartition(F.col("observation_date"), salt)
     return start(by_date, "cleaned", ["observation_date"]), start(rejected, "quarantine", [])
 
 
