@@ -92,8 +92,13 @@ def start_country_totals_stream(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", _bucket("country_region", TOTALS_BUCKETS))
-        merge_latest(spark, rows, table_path, TOTALS_SCHEMA, ["country_region"], lambda: F.col("rows"), "bucket")
+        # The batch is read twice (touched buckets, then the merge); keep it
+        # so the stateful aggregation runs once per batch.
+        rows = batch.withColumn("bucket", _bucket("country_region", TOTALS_BUCKETS)).persist()
+        try:
+            merge_latest(spark, rows, table_path, TOTALS_SCHEMA, ["country_region"], lambda: F.col("rows"), "bucket")
+        finally:
+            rows.unpersist()
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -140,7 +145,13 @@ def start_daily_new_cases_stream(
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cleaning.clean_observations(batch)
+        cleaned = cleaning.clean_observations(batch).persist()
+        try:
+            _update(cleaned)
+        finally:
+            cleaned.unpersist()
+
+    def _update(cleaned: DataFrame) -> None:
         curation.merge_curated(spark, cleaned, curated_path)
         touched = [
             r[0]
