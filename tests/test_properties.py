@@ -107,3 +107,66 @@ def test_curated_merge_matches_brute_force(spark, data, parts, rnd):
         curation.merge_curated(spark, cleaning.clean_observations(batch), table)
     if expected:
         assert sorted(tuple(r) for r in curation.read_curated(spark, table).collect()) == expected
+
+
+LABELS = st.sampled_from(["1/2/21", "1/10/21", "12/31/20", "2/30/21", "x"])
+VALUE = st.one_of(st.none(), st.integers(0, 10**9))
+
+
+@st.composite
+def reply_bodies(draw):
+    """Made-up reply bodies: key/value pairs written in order (keys may
+    repeat), sometimes truncated or without a timeline."""
+    pairs = draw(st.lists(st.tuples(LABELS, VALUE), max_size=6))
+    cases = "{" + ",".join(f'"{k}":{"null" if v is None else v}' for k, v in pairs) + "}"
+    kind = draw(st.sampled_from(["ok", "ok", "ok", "no_timeline", "null_timeline", "truncated"]))
+    if kind == "no_timeline":
+        return '{"country":"X"}'
+    if kind == "null_timeline":
+        return '{"timeline":null}'
+    body = '{"country":"X","timeline":{"cases":' + cases + ',"deaths":{}}}'
+    return body[: len(body) // 2] if kind == "truncated" else body
+
+
+def _python_entries(status, body):
+    import json
+
+    if status != 200 or body is None:
+        return None
+    try:
+        j = json.loads(body)
+    except json.JSONDecodeError:
+        return None
+    cases = (j.get("timeline") or {}).get("cases")
+    if not cases:
+        return None
+    return sorted(cases.items())
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([200, 200, 404, None]), reply_bodies()), min_size=1, max_size=8))
+def test_usable_replies_and_entries_match_python_json(spark, replies):
+    import datetime as dt
+
+    from caseload.operators import timeline
+
+    rows = [
+        (i + 1, 1, "X", "u", dt.datetime(2021, 1, 1, 0, 0, i), status, body, None)
+        for i, (status, body) in enumerate(replies)
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "request_id long, run_id long, Country string, url string, requested_at timestamp, status int, "
+        "body string, error string",
+    )
+    expected = {i + 1: _python_entries(s, b) for i, (s, b) in enumerate(replies)}
+    usable = {r.request_id: r.entries for r in timeline.usable_responses(df).collect()}
+    assert usable == {k: len(v) for k, v in expected.items() if v is not None}
+    got = {}
+    for r in timeline.timeline_entries(df).collect():
+        got.setdefault(r.request_id, []).append((r.pos, r.date_label, r.cases))
+    for k, v in expected.items():
+        if v is None:
+            assert k not in got
+        else:
+            assert sorted(got[k]) == [(i, lab, val) for i, (lab, val) in enumerate(v)]
