@@ -287,3 +287,17 @@ def robust_new_cases_7d(curated: DataFrame) -> DataFrame:
     return inc.groupBy("country_region", "date").agg(
         (F.coalesce(F.sum("_inc7"), F.lit(0.0)) / F.lit(7.0)).alias("avg_7d")
     )
+
+
+def province_current_summary(curated: DataFrame) -> DataFrame:
+    """Each province's latest curated report with its recovery and mortality
+    rates (percent) and mortality category."""
+    snap = province_latest_snapshot(curated).select(
+        "country_region",
+        "province_state",
+        "latest_date",
+        F.col("confirmed").alias("TotalConfirmed"),
+        F.col("deaths").alias("TotalDeaths"),
+        F.col("recovered").alias("TotalRecovered"),
+    )
+    return with_rates(snap)

@@ -293,3 +293,22 @@ SELECT CAST(row_number() OVER (ORDER BY ActiveCases_Lks DESC, country_region) AS
        country_region, latest_date, ActiveCases_Lks
 FROM current ORDER BY ActiveCases_Lks DESC, country_region LIMIT 3
 """
+
+
+def province_current_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each province's latest report with rates and mortality category."""
+    return series.province_current_summary(_curated(spark, tables_dir))
+
+
+PROVINCE_CURRENT_SUMMARY_SQL = f"""
+WITH {_CURATED_CTE}, {_PROVINCE_LATEST}
+SELECT country_region, province_state, latest_date,
+       confirmed AS TotalConfirmed, deaths AS TotalDeaths, recovered AS TotalRecovered,
+       CASE WHEN confirmed = 0 THEN NULL ELSE recovered / confirmed * 100 END AS RecoveryRate,
+       CASE WHEN confirmed = 0 THEN NULL ELSE deaths / confirmed * 100 END AS MortalityRate,
+       CASE WHEN confirmed = 0 THEN 'Low'
+            WHEN deaths / confirmed * 100 > 5 THEN 'High'
+            WHEN deaths / confirmed * 100 >= 1 THEN 'Moderate'
+            ELSE 'Low' END AS MortalityCategory
+FROM latest
+"""

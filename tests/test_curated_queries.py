@@ -19,6 +19,7 @@ CASES = [
     ("monthly_new_cases", q.MONTHLY_NEW_CASES_SQL),
     ("weekly_change", q.WEEKLY_CHANGE_SQL),
     ("country_current_summary", q.COUNTRY_CURRENT_SUMMARY_SQL),
+    ("province_current_summary", q.PROVINCE_CURRENT_SUMMARY_SQL),
 ]
 
 
