@@ -17,6 +17,7 @@ CASES = [
     ("fetch_failures", q.FETCH_FAILURES_SQL),
     ("timeline_ingest_long", q.TIMELINE_INGEST_SQL),
     ("request_urls", q.REQUEST_URLS_SQL),
+    ("timeline_observation_reconcile", q.TIMELINE_OBSERVATION_RECONCILE_SQL),
 ]
 
 
