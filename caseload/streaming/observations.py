@@ -10,22 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from caseload.functions.measures import country_key, is_complete, missing_measures
 from caseload.operators import cleaning, curation, series
 from caseload.operators.merge import merge_latest
+from caseload.schemas import INGESTED_OBSERVATIONS
 
 TOTALS_BUCKETS = 16
 DAILY_BUCKETS = 64
 
 
 def start_clean_stream(
-    source: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = False,
-    writers_per_date: int = 8,
+    source: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Clean arriving observation rows into two exactly-once file sinks:
 
     * ``<out_dir>/cleaned`` - typed clean rows, once per serial number,
-      partitioned by observation date;
+      partitioned by ``observation_month`` (first day of the observation
+      date's month);
     * ``<out_dir>/quarantine`` - rejected rows once per serial, with the
       failing measures in ``missing``.
 
@@ -34,9 +32,16 @@ def start_clean_stream(
     and must still be recognised, so the set of seen serials is kept in the
     state store (one small entry per serial; use the RocksDB state store
     provider when it outgrows executor memory).
+
+    The deduplication spreads each batch over all shuffle partitions by
+    serial, and the sink writes from there: a live batch (a few dates) is
+    written by every task in parallel, and a backfill batch writes one file
+    per task and month rather than per task and day.
     """
     base, ckpt = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
-    cleaned = curation.typed_observations(source.filter(is_complete()).dropDuplicates(["sno"]))
+    cleaned = curation.typed_observations(source.filter(is_complete()).dropDuplicates(["sno"])).withColumn(
+        "observation_month", F.trunc("observation_date", "month")
+    )
     rejected = source.filter(~is_complete()).dropDuplicates(["sno"]).withColumn("missing", missing_measures())
 
     def start(df: DataFrame, name: str, partition_by: list[str]) -> StreamingQuery:
@@ -46,13 +51,13 @@ def start_clean_stream(
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start(f"{base}/{name}")
 
-    # Rows of one date are spread over ``writers_per_date`` tasks (salted by
-    # serial): a live batch, which mostly holds one or two dates, still
-    # writes in parallel, and a backfill batch writes at most that many files
-    # per date instead of one per date and task.
-    salt = F.pmod(F.xxhash64("sno"), F.lit(writers_per_date))
-    by_date = cleaned.repartition(F.col("observation_date"), salt)
-    return start(by_date, "cleaned", ["observation_date"]), start(rejected, "quarantine", [])
+    return start(cleaned, "cleaned", ["observation_month"]), start(rejected, "quarantine", [])
+
+
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned table written by :func:`start_clean_stream`."""
+    cols = [f.name for f in INGESTED_OBSERVATIONS.fields]
+    return spark.read.parquet(path).select(*cols)
 
 
 TOTALS_SCHEMA = T.StructType(
