@@ -8,6 +8,8 @@ bound; neither grows with the volume of raw reports.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,6 +198,68 @@ def filled_daily_series(curated: DataFrame) -> DataFrame:
     )
 
 
+def country_cumulative_series(curated: DataFrame) -> DataFrame:
+    """Gap-free cumulative counts per country and day.
+
+    On every day from a country's first to its last curated date: the sum
+    over its provinces of each province's latest report on or before that
+    day.  A province that stops reporting keeps its last report, so going
+    quiet is not read as a fall.  ``provinces`` counts the provinces that
+    have reported by that day.
+
+    Built from changes instead of an as-of join: each report contributes its
+    difference to the province's previous report (the first report its whole
+    value), the changes are summed per country and day, and a running sum
+    over the country's days gives the level.  The windows run over one
+    province's reports and over one country's days, both bounded by the
+    calendar; no day is paired with every earlier day.
+    """
+    changes = province_new_values(curated).groupBy("country_region", F.col(DATE).alias("date")).agg(
+        F.sum(F.coalesce("new_confirmed", "confirmed")).alias("_d_confirmed"),
+        F.sum(F.coalesce("new_deaths", "deaths")).alias("_d_deaths"),
+        F.count_if(F.col("prev_date").isNull()).alias("_d_provinces"),
+    )
+    by_day = Window.partitionBy("country_region").orderBy("date")
+    to_date = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select(
+        "country_region",
+        "date",
+        F.sum("_d_confirmed").over(to_date).alias("confirmed"),
+        F.sum("_d_deaths").over(to_date).alias("deaths"),
+        F.sum("_d_provinces").over(to_date).alias("provinces"),
+        F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date")).alias("_until"),
+    )
+    return levels.select(
+        "country_region",
+        F.explode(F.sequence(F.col("date"), F.col("_until"))).alias("date"),
+        "confirmed",
+        "deaths",
+        "provinces",
+    )
+
+
+def doubling_time(cumulative: DataFrame, days: int = 7) -> DataFrame:
+    """Days for each country's cumulative confirmed count to double, at the
+    growth seen over the last ``days`` days.
+
+    ``growth_factor`` is confirmed / confirmed ``days`` earlier, and
+    ``doubling_days`` is days * ln 2 / ln(growth_factor), defined only while
+    the count grows from a positive level; both are NULL otherwise.  Input is
+    :func:`country_cumulative_series` (one row per country and day).
+    """
+    w = Window.partitionBy("country_region").orderBy(_day_index()).rangeBetween(-days, -days)
+    prior = F.max("confirmed").over(w)
+    with_prior = cumulative.select("country_region", "date", "confirmed", prior.alias("prior_confirmed"))
+    growth = F.when(F.col("prior_confirmed") > 0, F.col("confirmed") / F.col("prior_confirmed"))
+    return with_prior.withColumn("growth_factor", growth).withColumn(
+        "doubling_days",
+        F.when(
+            F.col("growth_factor") > 1,
+            F.lit(days * math.log(2)) / F.ln("growth_factor"),
+        ),
+    )
+
+
 def reporting_gaps(curated: DataFrame) -> DataFrame:
     """Missing report days per province between its first and last report."""
     agg = curated.groupBy("country_region", "province_state").agg(

@@ -126,6 +126,53 @@ FROM spans, LATERAL (SELECT unnest(generate_series(spans.observation_date, spans
 """
 
 
+def country_cumulative_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gap-free daily cumulative confirmed and deaths per country."""
+    return series.country_cumulative_series(_curated(spark, tables_dir))
+
+
+# Per country and day, each province's latest report on or before that day.
+_COUNTRY_CUMULATIVE = """
+bounds AS (
+  SELECT country_region, min(observation_date) AS first_date, max(observation_date) AS last_date
+  FROM curated GROUP BY 1
+),
+days AS (
+  SELECT country_region, CAST(unnest(generate_series(first_date, last_date, INTERVAL 1 DAY)) AS DATE) AS date
+  FROM bounds
+),
+as_of AS (
+  SELECT d.country_region, d.date, c.province_state,
+         arg_max(c.confirmed, c.observation_date) AS confirmed,
+         arg_max(c.deaths, c.observation_date) AS deaths
+  FROM days d JOIN curated c ON c.country_region = d.country_region AND c.observation_date <= d.date
+  GROUP BY 1, 2, 3
+),
+cumulative AS (
+  SELECT country_region, date, sum(confirmed) AS confirmed, sum(deaths) AS deaths, count(*) AS provinces
+  FROM as_of GROUP BY 1, 2
+)"""
+
+COUNTRY_CUMULATIVE_SERIES_SQL = f"WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE} SELECT * FROM cumulative"
+
+
+def doubling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for each country's cumulative confirmed count to double, from
+    its growth over the last seven days."""
+    return series.doubling_time(series.country_cumulative_series(_curated(spark, tables_dir)))
+
+
+DOUBLING_TIME_SQL = f"""
+WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE}
+SELECT c.country_region, c.date, c.confirmed, p.confirmed AS prior_confirmed,
+       CASE WHEN p.confirmed > 0 THEN c.confirmed / p.confirmed END AS growth_factor,
+       CASE WHEN p.confirmed > 0 AND c.confirmed > p.confirmed THEN 7 * ln(2) / ln(c.confirmed / p.confirmed) END
+         AS doubling_days
+FROM cumulative c
+LEFT JOIN cumulative p ON p.country_region = c.country_region AND p.date = c.date - 7
+"""
+
+
 def rolling_new_cases_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day average of daily new confirmed cases per country."""
     return series.rolling_new_cases_7d(_daily(spark, tables_dir))

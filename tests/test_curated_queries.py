@@ -1,5 +1,9 @@
+import datetime as dt
+import math
+
 import pytest
 
+from caseload.operators import series
 from caseload.plans import curated_queries as q
 from tests.oracle import assert_matches_sql
 
@@ -20,6 +24,8 @@ CASES = [
     ("weekly_change", q.WEEKLY_CHANGE_SQL),
     ("country_current_summary", q.COUNTRY_CURRENT_SUMMARY_SQL),
     ("province_current_summary", q.PROVINCE_CURRENT_SUMMARY_SQL),
+    ("country_cumulative_series", q.COUNTRY_CUMULATIVE_SERIES_SQL),
+    ("doubling_time", q.DOUBLING_TIME_SQL),
 ]
 
 
@@ -34,3 +40,76 @@ def test_matches_sql(spark, request, data, name, sql):
 def test_top_active_current_in_order(spark, request, data):
     tables_dir = request.getfixturevalue(data)
     assert_matches_sql(q.top_active_current(spark, tables_dir), tables_dir, q.TOP_ACTIVE_CURRENT_SQL, ordered=True)
+
+
+# Curated rows of one made-up country: province A reports with a gap and a
+# downward correction, B stops early, the whole-country row (NULL province)
+# starts late; a second country reports once.
+CURATED_ROWS = [
+    ("X", "A", dt.date(2020, 3, 1), 10.0, 1.0),
+    ("X", "A", dt.date(2020, 3, 2), 20.0, 1.0),
+    ("X", "A", dt.date(2020, 3, 5), 18.0, 2.0),
+    ("X", "A", dt.date(2020, 3, 9), 80.0, 4.0),
+    ("X", "B", dt.date(2020, 3, 2), 5.0, 0.0),
+    ("X", "B", dt.date(2020, 3, 3), 7.0, 1.0),
+    ("X", None, dt.date(2020, 3, 4), 3.0, 0.0),
+    ("X", None, dt.date(2020, 3, 10), 4.0, 0.0),
+    ("Y", "C", dt.date(2020, 3, 1), 0.0, 0.0),
+]
+
+
+def _brute_cumulative(rows):
+    out = {}
+    for country in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == country]
+        day, last = min(r[2] for r in mine), max(r[2] for r in mine)
+        while day <= last:
+            latest = {}
+            for _, prov, d, conf, deaths in sorted(mine, key=lambda r: r[2]):
+                if d <= day:
+                    latest[prov] = (conf, deaths)
+            out[(country, day)] = (
+                sum(v[0] for v in latest.values()),
+                sum(v[1] for v in latest.values()),
+                len(latest),
+            )
+            day += dt.timedelta(days=1)
+    return out
+
+
+def _curated_frame(spark, rows):
+    return spark.createDataFrame(
+        [(c, p, d, conf, deaths, 0.0) for c, p, d, conf, deaths in rows],
+        "country_region string, province_state string, observation_date date, "
+        "confirmed double, deaths double, recovered double",
+    )
+
+
+def test_country_cumulative_series_brute_force(spark):
+    got = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS)).collect()
+    assert {(r.country_region, r.date): (r.confirmed, r.deaths, r.provinces) for r in got} == _brute_cumulative(
+        CURATED_ROWS
+    )
+    assert len(got) == len({(r.country_region, r.date) for r in got})
+
+
+def test_doubling_time_brute_force(spark):
+    cumulative = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS))
+    got = {(r.country_region, r.date): r for r in series.doubling_time(cumulative, days=7).collect()}
+    levels = _brute_cumulative(CURATED_ROWS)
+    for (country, day), row in got.items():
+        prior = levels.get((country, day - dt.timedelta(days=7)))
+        assert row.prior_confirmed == (prior[0] if prior else None)
+        if prior and prior[0] > 0 and levels[(country, day)][0] > prior[0]:
+            growth = levels[(country, day)][0] / prior[0]
+            assert row.doubling_days == pytest.approx(7 * math.log(2) / math.log(growth))
+        else:
+            assert row.doubling_days is None
+
+
+def test_doubling_time_of_weekly_doubling_is_a_week(spark):
+    rows = [("Z", "P", dt.date(2020, 4, 1) + dt.timedelta(days=i), 100.0 * 2 ** (i / 7), 0.0) for i in range(30)]
+    got = series.doubling_time(series.country_cumulative_series(_curated_frame(spark, rows))).collect()
+    tail = [r.doubling_days for r in got if r.doubling_days is not None]
+    assert len(tail) == 23
+    assert all(d == pytest.approx(7.0) for d in tail)
