@@ -37,10 +37,12 @@ def province_new_values(curated: DataFrame) -> DataFrame:
         F.lag(DATE).over(w).alias("prev_date"),
         F.lag("confirmed").over(w).alias("prev_confirmed"),
         F.lag("deaths").over(w).alias("prev_deaths"),
+        F.lag("recovered").over(w).alias("prev_recovered"),
     ).withColumns(
         {
             "new_confirmed": F.col("confirmed") - F.col("prev_confirmed"),
             "new_deaths": F.col("deaths") - F.col("prev_deaths"),
+            "new_recovered": F.col("recovered") - F.col("prev_recovered"),
         }
     )
 
@@ -203,9 +205,10 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
 
     On every day from a country's first to its last curated date: the sum
     over its provinces of each province's latest report on or before that
-    day.  A province that stops reporting keeps its last report, so going
-    quiet is not read as a fall.  ``provinces`` counts the provinces that
-    have reported by that day.
+    day, for confirmed, deaths and recovered, and ``active`` = confirmed -
+    deaths - recovered (the cases open on that day).  A province that stops
+    reporting keeps its last report, so going quiet is not read as a fall.
+    ``provinces`` counts the provinces that have reported by that day.
 
     Built from changes instead of an as-of join: each report contributes its
     difference to the province's previous report (the first report its whole
@@ -217,6 +220,7 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
     changes = province_new_values(curated).groupBy("country_region", F.col(DATE).alias("date")).agg(
         F.sum(F.coalesce("new_confirmed", "confirmed")).alias("_d_confirmed"),
         F.sum(F.coalesce("new_deaths", "deaths")).alias("_d_deaths"),
+        F.sum(F.coalesce("new_recovered", "recovered")).alias("_d_recovered"),
         F.count_if(F.col("prev_date").isNull()).alias("_d_provinces"),
     )
     by_day = Window.partitionBy("country_region").orderBy("date")
@@ -226,6 +230,7 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
         "date",
         F.sum("_d_confirmed").over(to_date).alias("confirmed"),
         F.sum("_d_deaths").over(to_date).alias("deaths"),
+        F.sum("_d_recovered").over(to_date).alias("recovered"),
         F.sum("_d_provinces").over(to_date).alias("provinces"),
         F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date")).alias("_until"),
     )
@@ -234,10 +239,34 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.col("date"), F.col("_until"))).alias("date"),
         "confirmed",
         "deaths",
+        "recovered",
+        (F.col("confirmed") - F.col("deaths") - F.col("recovered")).alias("active"),
         "provinces",
     )
 
 
+def days_since_threshold(cumulative: DataFrame, threshold: float = 100) -> DataFrame:
+    """Each country's cumulative series from the first day its confirmed
+    count reached ``threshold``, with the days since that day.
+
+    Aligning countries on the day they passed the same count makes curves
+    of countries hit at different times comparable.  Days after a later
+    correction below the threshold stay in the series.  Input is
+    :func:`country_cumulative_series`; the window is one country's days.
+    """
+    by_country = Window.partitionBy("country_region")
+    start = F.min(F.when(F.col("confirmed") >= threshold, F.col("date"))).over(by_country)
+    aligned = cumulative.withColumn("start_date", start).filter(F.col("date") >= F.col("start_date"))
+    return aligned.select(
+        "country_region",
+        "start_date",
+        F.datediff("date", "start_date").alias("days_since"),
+        "date",
+        "confirmed",
+        "deaths",
+    )
+
+
 def doubling_time(cumulative: DataFrame, days: int = 7) -> DataFrame:
     """Days for each country's cumulative confirmed count to double, at the
     growth seen over the last ``days`` days.

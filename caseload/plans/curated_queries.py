@@ -144,18 +144,35 @@ days AS (
 as_of AS (
   SELECT d.country_region, d.date, c.province_state,
          arg_max(c.confirmed, c.observation_date) AS confirmed,
-         arg_max(c.deaths, c.observation_date) AS deaths
+         arg_max(c.deaths, c.observation_date) AS deaths,
+         arg_max(c.recovered, c.observation_date) AS recovered
   FROM days d JOIN curated c ON c.country_region = d.country_region AND c.observation_date <= d.date
   GROUP BY 1, 2, 3
 ),
 cumulative AS (
-  SELECT country_region, date, sum(confirmed) AS confirmed, sum(deaths) AS deaths, count(*) AS provinces
+  SELECT country_region, date, sum(confirmed) AS confirmed, sum(deaths) AS deaths, sum(recovered) AS recovered,
+         sum(confirmed) - sum(deaths) - sum(recovered) AS active, count(*) AS provinces
   FROM as_of GROUP BY 1, 2
 )"""
 
 COUNTRY_CUMULATIVE_SERIES_SQL = f"WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE} SELECT * FROM cumulative"
 
 
+def days_since_100_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country's cumulative series aligned on the day it reached 100
+    confirmed cases."""
+    return series.days_since_threshold(series.country_cumulative_series(_curated(spark, tables_dir)), 100)
+
+
+DAYS_SINCE_100_CASES_SQL = f"""
+WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE},
+starts AS (SELECT country_region, min(date) AS start_date FROM cumulative WHERE confirmed >= 100 GROUP BY 1)
+SELECT c.country_region, s.start_date, CAST(c.date - s.start_date AS INTEGER) AS days_since, c.date, c.confirmed, c.deaths
+FROM cumulative c JOIN starts s ON s.country_region = c.country_region
+WHERE c.date >= s.start_date
+"""
+
+
 def doubling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days for each country's cumulative confirmed count to double, from
     its growth over the last seven days."""

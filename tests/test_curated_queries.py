@@ -26,6 +26,7 @@ CASES = [
     ("province_current_summary", q.PROVINCE_CURRENT_SUMMARY_SQL),
     ("country_cumulative_series", q.COUNTRY_CUMULATIVE_SERIES_SQL),
     ("doubling_time", q.DOUBLING_TIME_SQL),
+    ("days_since_100_cases", q.DAYS_SINCE_100_CASES_SQL),
 ]
 
 
@@ -58,7 +59,7 @@ CURATED_ROWS = [
 ]
 
 
-def _brute_cumulative(rows):
+def _brute_cumulative(rows, recovered=0.0):
     out = {}
     for country in {r[0] for r in rows}:
         mine = [r for r in rows if r[0] == country]
@@ -68,28 +69,27 @@ def _brute_cumulative(rows):
             for _, prov, d, conf, deaths in sorted(mine, key=lambda r: r[2]):
                 if d <= day:
                     latest[prov] = (conf, deaths)
-            out[(country, day)] = (
-                sum(v[0] for v in latest.values()),
-                sum(v[1] for v in latest.values()),
-                len(latest),
-            )
+            confirmed = sum(v[0] for v in latest.values())
+            deaths = sum(v[1] for v in latest.values())
+            rec = recovered * len(latest)
+            out[(country, day)] = (confirmed, deaths, rec, confirmed - deaths - rec, len(latest))
             day += dt.timedelta(days=1)
     return out
 
 
-def _curated_frame(spark, rows):
+def _curated_frame(spark, rows, recovered=0.0):
     return spark.createDataFrame(
-        [(c, p, d, conf, deaths, 0.0) for c, p, d, conf, deaths in rows],
+        [(c, p, d, conf, deaths, recovered) for c, p, d, conf, deaths in rows],
         "country_region string, province_state string, observation_date date, "
         "confirmed double, deaths double, recovered double",
     )
 
 
 def test_country_cumulative_series_brute_force(spark):
-    got = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS)).collect()
-    assert {(r.country_region, r.date): (r.confirmed, r.deaths, r.provinces) for r in got} == _brute_cumulative(
-        CURATED_ROWS
-    )
+    got = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS, recovered=1.0)).collect()
+    assert {
+        (r.country_region, r.date): (r.confirmed, r.deaths, r.recovered, r.active, r.provinces) for r in got
+    } == _brute_cumulative(CURATED_ROWS, recovered=1.0)
     assert len(got) == len({(r.country_region, r.date) for r in got})
 
 
@@ -113,3 +113,18 @@ def test_doubling_time_of_weekly_doubling_is_a_week(spark):
     tail = [r.doubling_days for r in got if r.doubling_days is not None]
     assert len(tail) == 23
     assert all(d == pytest.approx(7.0) for d in tail)
+
+
+def test_days_since_threshold_brute_force(spark):
+    cumulative = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS))
+    got = sorted(series.days_since_threshold(cumulative, threshold=29).collect(), key=lambda r: r.date)
+    levels = _brute_cumulative(CURATED_ROWS)
+    start = min(day for (country, day), v in levels.items() if country == "X" and v[0] >= 29)
+    expected = sorted(day for (country, day) in levels if country == "X" and day >= start)
+    assert [r.date for r in got] == expected
+    assert all(r.country_region == "X" and r.start_date == start for r in got)
+    assert [r.days_since for r in got] == [(d - start).days for d in expected]
+    # X reaches 30 on 4 March; the correction on 5 March takes it back to 28,
+    # and those days stay in the series.
+    assert start == dt.date(2020, 3, 4)
+    assert any(r.confirmed < 29 for r in got)
