@@ -92,6 +92,16 @@ def top_active(
     return _top_k(active_by_country(dated, unit), "ActiveCases_Lks", k)
 
 
+def top_active_from_totals(totals: DataFrame, k: int = 3, unit: float = LAKH) -> DataFrame:
+    """:func:`top_active` with the default cut-off, from the per-country
+    rows of :func:`caseload.operators.summary.report_totals`: countries with
+    at least one dated row, ranked by their dated active cases."""
+    active = totals.filter(F.col("dated_rows") > 0).select(
+        "country_region", scale_units("ActiveCases", unit).alias("ActiveCases_Lks")
+    )
+    return _top_k(active, "ActiveCases_Lks", k)
+
+
 def top_active_latest(
     cleaned: DataFrame, k: int = 3, date_format: str = OBSERVATION_DATE_FORMAT, unit: float = LAKH
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseload.functions.measures import (
+    active_cases,
     country_key,
     mortality_category,
     mortality_rate,
@@ -25,6 +26,16 @@ from caseload.operators.cleaning import REPORT_COLUMNS, dedupe_observations
 
 TOTAL_NAMES = {"confirmed": "TotalConfirmed", "deaths": "TotalDeaths", "recovered": "TotalRecovered"}
 
+SUMMARY_COLUMNS = (
+    "country_region",
+    "TotalConfirmed",
+    "TotalDeaths",
+    "TotalRecovered",
+    "RecoveryRate",
+    "MortalityRate",
+    "MortalityCategory",
+)
+
 
 def country_confirmed_totals(cleaned: DataFrame) -> DataFrame:
     """TotalConfirmed per country (empty text as NULL, NULL kept as a group)."""
@@ -89,15 +100,32 @@ def country_summary(
     if dedupe:
         cleaned = dedupe_observations(cleaned)
     named = cleaned.filter(country_key().isNotNull())
-    totals = threshold_filter(country_totals(named), threshold, inclusive)
-    return with_rates(totals).select(
-        "country_region",
-        "TotalConfirmed",
-        "TotalDeaths",
-        "TotalRecovered",
-        "RecoveryRate",
-        "MortalityRate",
-        "MortalityCategory",
+    return summarise_totals(country_totals(named), threshold, inclusive)
+
+
+def summarise_totals(totals: DataFrame, threshold: float = 100000, inclusive: bool = False) -> DataFrame:
+    """The country summary from per-country totals (TotalConfirmed,
+    TotalDeaths, TotalRecovered): the NULL country dropped, the threshold
+    applied, rates and category added."""
+    named = totals.filter(F.col("country_region").isNotNull())
+    return with_rates(threshold_filter(named, threshold, inclusive)).select(*SUMMARY_COLUMNS)
+
+
+def report_totals(cleaned: DataFrame) -> DataFrame:
+    """Everything the report needs from the detail rows, in one aggregate.
+
+    Per country (empty text as NULL, the NULL country kept): the three
+    totals over all clean rows, ``ActiveCases`` summed over the rows that
+    carry a date, and ``dated_rows``, their number.  The summary
+    (:func:`summarise_totals`), the continent totals and all rankings are
+    functions of these rows, so a report reads and shuffles the detail rows
+    once, and the result holds one row per country.
+    """
+    dated = F.col("observation_date").isNotNull()
+    return cleaned.groupBy(country_key().alias("country_region")).agg(
+        *[F.sum(m).alias(name) for m, name in TOTAL_NAMES.items()],
+        F.sum(F.when(dated, active_cases())).alias("ActiveCases"),
+        F.count_if(dated).alias("dated_rows"),
     )
 
 

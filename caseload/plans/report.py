@@ -34,14 +34,17 @@ def publish_report(
     * ``highest_mortality_rate`` - highest mortality rates, by rank;
     * ``top_3_active_cases`` - most active cases up to the latest date, by rank.
 
-    Earlier outputs at the same place are replaced.  The country summary is
-    small (one row per country) and feeds three outputs, so it is persisted
-    for the duration of the job.  Returns one row per output with the number
-    of rows written, read back from the written files.
+    Earlier outputs at the same place are replaced.  All five outputs are
+    functions of one per-country aggregate (:func:`summary.report_totals`),
+    so the raw rows are read and shuffled once; that aggregate holds one row
+    per country and is persisted for the duration of the job (a lost block
+    is recomputed from the source).  Returns one row per output with the
+    number of rows written, read back from the written files.
     """
     base = out_dir.rstrip("/")
     cleaned = cleaning.clean_observations(raw)
-    country = summary.country_summary(cleaned, threshold=threshold).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = summary.report_totals(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    country = summary.summarise_totals(totals, threshold=threshold)
     try:
         outputs = {
             "aggregated_df": (country, ["country_region"]),
@@ -55,14 +58,14 @@ def publish_report(
                 [F.col("`MortalityRate(%)`").desc(), F.col("country_region")],
             ),
             "top_3_active_cases": (
-                rankings.top_active(cleaned, k=3).drop("rank"),
+                rankings.top_active_from_totals(totals, k=3).drop("rank"),
                 [F.col("ActiveCases_Lks").desc(), F.col("country_region").asc_nulls_first()],
             ),
         }
         for name, (df, order) in outputs.items():
             csv_sink_indexed(df, f"{base}/{name}", order)
     finally:
-        country.unpersist()
+        totals.unpersist()
     counts = [
         spark.read.option("header", "true").csv(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("output"), "rows"

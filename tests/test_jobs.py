@@ -1,5 +1,8 @@
 import os
 
+import pytest
+from pyspark.sql import types as T
+
 from caseload.plans import curated_queries, job_queries
 from caseload.plans import quality_queries as qq
 from caseload.plans import report_queries as rq
@@ -77,6 +80,31 @@ def test_publish_report_empty_input(spark, sf001, tmp_dir):
     assert result == dict.fromkeys(result, 0) and len(result) == 5
 
 
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_publish_report_tables_equal_their_queries(spark, request, data, tmp_dir):
+    from caseload.plans.report import publish_report
+
+    tables_dir = request.getfixturevalue(data)
+    out = os.path.join(tmp_dir, "report-tables")
+    publish_report(spark, tables.observations(spark, tables_dir), tables.continent_map(spark, tables_dir), out).collect()
+    expected = {
+        "aggregated_df": (rq.country_summary(spark, tables_dir), False),
+        "agg_df": (rq.continent_totals(spark, tables_dir), False),
+        "top_5_confirmed": (rq.top_confirmed(spark, tables_dir), True),
+        "highest_mortality_rate": (rq.top_mortality(spark, tables_dir), True),
+        "top_3_active_cases": (rq.top_active(spark, tables_dir).drop("rank"), True),
+    }
+    for name, (df, ranked) in expected.items():
+        schema = T.StructType([T.StructField("_c0", T.LongType()), *df.schema.fields])
+        written = spark.read.option("header", "true").schema(schema).csv(os.path.join(out, name))
+        got = [tuple(r)[1:] for r in written.orderBy("_c0").collect()]
+        want = [tuple(r) for r in df.collect()]
+        if ranked:
+            assert got == want, name
+        else:
+            assert sorted(got, key=repr) == sorted(want, key=repr), name
+
+
 def test_curated_merge_is_batch_order_independent(spark, odd, tmp_dir):
     from pyspark.sql import functions as F
 
