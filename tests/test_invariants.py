@@ -79,3 +79,23 @@ def test_report_queries_run_no_python(spark, sf001, name):
 def test_continent_lookup_is_broadcast(spark, sf001):
     plan = _plan(report_queries.continent_lookup(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_report_totals_plan_is_one_scan_and_one_shuffle(spark, sf001):
+    cleaned = cleaning.clean_observations(tables.observations(spark, sf001))
+    plan = _plan(summary.report_totals(cleaned))
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange") == 1
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize("name", ["country_cumulative_series", "doubling_time", "days_since_100_cases"])
+def test_growth_series_plans_have_no_join(spark, sf001, name):
+    # The level on each day comes from running sums, not from joining each
+    # day to every earlier report, and no Python runs.
+    from caseload.plans import curated_queries
+
+    plan = _plan(getattr(curated_queries, name)(spark, sf001))
+    assert "Join" not in plan and "CartesianProduct" not in plan
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
+    assert plan.count("FileScan parquet") == 1
