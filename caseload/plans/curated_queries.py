@@ -127,7 +127,8 @@ FROM spans, LATERAL (SELECT unnest(generate_series(spans.observation_date, spans
 
 
 def country_cumulative_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gap-free daily cumulative confirmed and deaths per country."""
+    """Gap-free daily cumulative confirmed, deaths, recovered and active
+    cases per country."""
     return series.country_cumulative_series(_curated(spark, tables_dir))
 
 
