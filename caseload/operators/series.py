@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseload.functions.measures import mortality_category
 from caseload.operators.geography import continent_lookup
 from caseload.operators.summary import with_rates
 
@@ -289,6 +290,33 @@ def doubling_time(cumulative: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def trailing_fatality_rate(cumulative: DataFrame, days: int = 28) -> DataFrame:
+    """Case fatality rate of each country over the ``days`` days up to each
+    day, with the report's mortality category.
+
+    ``window_confirmed`` and ``window_deaths`` are the rises of the
+    cumulative counts since ``days`` days earlier (levels before a
+    country's first day count as 0); ``fatality_rate`` is window deaths /
+    window confirmed * 100, NULL unless confirmed rose.  Unlike the report's
+    rate over all reports, it follows the current severity.  Input is
+    :func:`country_cumulative_series`; the window is one country's days.
+    """
+    w = Window.partitionBy("country_region").orderBy(_day_index()).rangeBetween(-days, -days)
+    windowed = cumulative.select(
+        "country_region",
+        "date",
+        (F.col("confirmed") - F.coalesce(F.max("confirmed").over(w), F.lit(0.0))).alias("window_confirmed"),
+        (F.col("deaths") - F.coalesce(F.max("deaths").over(w), F.lit(0.0))).alias("window_deaths"),
+    )
+    rate = F.when(
+        F.col("window_confirmed") > 0, F.col("window_deaths") / F.col("window_confirmed") * F.lit(100.0)
+    )
+    return windowed.withColumn("fatality_rate", rate).withColumn(
+        "mortality_category",
+        F.when(F.col("fatality_rate").isNotNull(), mortality_category("fatality_rate")),
+    )
+
+
 def reporting_gaps(curated: DataFrame) -> DataFrame:
     """Missing report days per province between its first and last report."""
     agg = curated.groupBy("country_region", "province_state").agg(

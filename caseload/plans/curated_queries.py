@@ -191,6 +191,33 @@ LEFT JOIN cumulative p ON p.country_region = c.country_region AND p.date = c.dat
 """
 
 
+def fatality_rate_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's case fatality rate over the last 28 days, day by day,
+    with the report's mortality category."""
+    return series.trailing_fatality_rate(series.country_cumulative_series(_curated(spark, tables_dir)), 28)
+
+
+FATALITY_RATE_28D_SQL = f"""
+WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE},
+windowed AS (
+  SELECT c.country_region, c.date,
+         c.confirmed - coalesce(p.confirmed, 0) AS window_confirmed,
+         c.deaths - coalesce(p.deaths, 0) AS window_deaths
+  FROM cumulative c
+  LEFT JOIN cumulative p ON p.country_region = c.country_region AND p.date = c.date - 28
+),
+rated AS (
+  SELECT *, CASE WHEN window_confirmed > 0 THEN window_deaths / window_confirmed * 100.0 END AS fatality_rate
+  FROM windowed
+)
+SELECT *, CASE WHEN fatality_rate IS NULL THEN NULL
+               WHEN fatality_rate > 5 THEN 'High'
+               WHEN fatality_rate >= 1 THEN 'Moderate'
+               ELSE 'Low' END AS mortality_category
+FROM rated
+"""
+
+
 def rolling_new_cases_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day average of daily new confirmed cases per country."""
     return series.rolling_new_cases_7d(_daily(spark, tables_dir))

@@ -27,6 +27,7 @@ CASES = [
     ("country_cumulative_series", q.COUNTRY_CUMULATIVE_SERIES_SQL),
     ("doubling_time", q.DOUBLING_TIME_SQL),
     ("days_since_100_cases", q.DAYS_SINCE_100_CASES_SQL),
+    ("fatality_rate_28d", q.FATALITY_RATE_28D_SQL),
 ]
 
 
@@ -128,3 +129,20 @@ def test_days_since_threshold_brute_force(spark):
     # and those days stay in the series.
     assert start == dt.date(2020, 3, 4)
     assert any(r.confirmed < 29 for r in got)
+
+
+def test_trailing_fatality_rate_brute_force(spark):
+    cumulative = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS))
+    got = {(r.country_region, r.date): r for r in series.trailing_fatality_rate(cumulative, days=3).collect()}
+    levels = _brute_cumulative(CURATED_ROWS)
+    assert set(got) == set(levels)
+    for (country, day), row in got.items():
+        conf, deaths = levels[(country, day)][:2]
+        before = levels.get((country, day - dt.timedelta(days=3)), (0.0, 0.0))
+        assert (row.window_confirmed, row.window_deaths) == (conf - before[0], deaths - before[1])
+        if conf - before[0] > 0:
+            rate = (deaths - before[1]) / (conf - before[0]) * 100
+            assert row.fatality_rate == pytest.approx(rate)
+            assert row.mortality_category == ("High" if rate > 5 else "Moderate" if rate >= 1 else "Low")
+        else:
+            assert row.fatality_rate is None and row.mortality_category is None

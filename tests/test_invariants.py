@@ -89,7 +89,9 @@ def test_report_totals_plan_is_one_scan_and_one_shuffle(spark, sf001):
     assert "Join" not in plan
 
 
-@pytest.mark.parametrize("name", ["country_cumulative_series", "doubling_time", "days_since_100_cases"])
+@pytest.mark.parametrize(
+    "name", ["country_cumulative_series", "doubling_time", "days_since_100_cases", "fatality_rate_28d"]
+)
 def test_growth_series_plans_have_no_join(spark, sf001, name):
     # The level on each day comes from running sums, not from joining each
     # day to every earlier report, and no Python runs.
