@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caseload.operators import cleaning, curation, geography, series, summary, timeline
+from caseload.operators import cleaning, curation, geography, rankings, series, summary, timeline
 from caseload.plans import report_queries
 from caseload.sources import tables
 
@@ -101,3 +101,27 @@ def test_growth_series_plans_have_no_join(spark, sf001, name):
     assert "Join" not in plan and "CartesianProduct" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("FileScan parquet") == 1
+
+
+def _leaf_names(df) -> list[str]:
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    leaves = plan.collectLeaves()
+    return [leaves.apply(i).nodeName() for i in range(leaves.size())]
+
+
+def test_report_outputs_read_only_the_persisted_totals(spark, sf001):
+    # Every report output derives from the persisted per-country aggregate,
+    # so none of them reads the observations again.
+    from pyspark import StorageLevel
+
+    cleaned = cleaning.clean_observations(tables.observations(spark, sf001))
+    totals = summary.report_totals(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        country = summary.summarise_totals(totals)
+        for df in (country, rankings.top_confirmed(country), rankings.top_active_from_totals(totals)):
+            assert _leaf_names(df) == ["InMemoryTableScan"]
+    finally:
+        totals.unpersist()
