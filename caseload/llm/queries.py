@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import arrow, bpe, decontamination, quality_rules
+from caseload.llm import arrow, bpe, decontamination, quality_rules, simhash
 from caseload.sources.tables import table_path
 
 
@@ -68,3 +68,12 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     fields = {"n_tokens": "bigint", "ids_sha256": "string", "decoded_sha256": "string"}
     return docs.select("doc_id", arrow.for_each(arrow.utf8(docs, "text"), digests, fields).alias("d")).select("doc_id", "d.*")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among the documents it is linked to."""
+    return simhash.simhash_components(_table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
