@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import arrow, bpe, decontamination, quality_rules, simhash
+from caseload.llm import arrow, bpe, decontamination, quality_rules, repeats, simhash
 from caseload.sources.tables import table_path
 
 
@@ -77,3 +77,14 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that start more than once in the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = F.col("repeats")
+    return repeats.remove_repeats(docs, keep_first=False).select(
+        "doc_id",
+        *(found[name].alias(name) for name in ("n_bytes", "n_removed", "n_spans")),
+        F.sha2(found["kept"], 256).alias("kept_sha256"),
+    )
