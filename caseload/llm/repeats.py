@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -36,6 +36,8 @@ GRAM = 16
 PIECE, POSITION_BITS = 1 << 18, 20
 #: An anchor with more different regions than this is resolved by counting hashes.
 CROWDED = 50_000
+#: A column that is added to the documents for the time of the search.
+KEY = "repeats_key"
 
 
 @lru_cache(1)
@@ -101,41 +103,46 @@ def regions(text: bytes, length: int) -> tuple[list[int], ...]:
     return found
 
 
-def earlier_elsewhere(positions: list, keep_first: bool) -> list:
-    """Of the positions of equal strings, in suffix order, those whose string occurs earlier, or elsewhere at all.
+def repeated_suffixes(suffixes: list[tuple[bytes, int]], keep_first: bool) -> set[int]:
+    """The positions in `suffixes` whose string also stands at a smaller position, or at any other one.
 
-    A suffix has a long enough previous factor exactly if a smaller position lies before or after it among its
-    equals, which holds for all but the smallest.
+    In suffix order, the longest previous factor of a suffix is shared with the nearest smaller position before
+    or after it. As all strings are cut to one length, equal ones are neighbours sorted by position, so the
+    nearest smaller position is the one just before, and the nearest larger one the one just after.
     """
-    if len(positions) < 2:
-        return []
-    first = min(positions)
-    return [position for position in positions if position != first] if keep_first else positions
+    found = set()
+    for (string, position), (next_string, next_position) in pairwise(sorted(suffixes)):
+        if string == next_string:
+            found.add(next_position)
+            if not keep_first:
+                found.add(position)
+    return found
 
 
 def _compared(members: list[dict], length: int, keep_first: bool) -> Iterator[tuple[int, int, int]]:
-    """The spans (document, first byte, end) of repeated strings among the regions of one anchor."""
-    spans: list[list[list[int]]] = [[] for _ in members]
-    farthest = max(m["ahead"] for m in members)
-    nearest = min(m["ahead"] - m["starts"] + 1 for m in members)
-    for distance in range(farthest, nearest - 1, -1):
-        suffixes = []
-        for number, m in enumerate(members):
-            at = m["ahead"] - distance
-            if 0 <= at < m["starts"]:
-                place = m["document"] is not None, m["document"], m["key"], m["start"] + at, number
-                suffixes.append((m["content"][at : at + length], place))
+    """The spans (key, first byte, end) of repeated strings among the regions of one anchor.
+
+    Equal strings lie equally far from their anchors, so the suffixes are sorted one distance at a time.
+    """
+    members.sort(key=lambda m: (m["document"] is not None, m["document"], m["key"], m["start"] + m["ahead"]))
+    regions = [(number, m["content"], m["ahead"], m["ahead"] - m["starts"]) for number, m in enumerate(members)]
+    ends = [-1] * len(members)
+    spans: list[list[int]] = [[] for _ in members]
+    for distance in range(max(r[2] for r in regions), min(r[3] for r in regions), -1):
+        suffixes = [
+            (content[ahead - distance : ahead - distance + length], number)
+            for number, content, ahead, beyond in regions
+            if beyond < distance <= ahead
+        ]
         if len(suffixes) > 1:
-            suffixes.sort()
-            for _, equal in groupby(suffixes, itemgetter(0)):
-                for *_, start, number in earlier_elsewhere([place for _, place in equal], keep_first):
-                    if spans[number] and start <= spans[number][-1][1]:
-                        spans[number][-1][1] = start + length
-                    else:
-                        spans[number].append([start, start + length])
+            for number in repeated_suffixes(suffixes, keep_first):
+                if ends[number] != distance + 1:
+                    spans[number] += [distance, distance]
+                spans[number][-1] = ends[number] = distance
     for m, own in zip(members, spans, strict=True):
-        for start, end in own:
-            yield m["key"], start, end
+        anchor = m["start"] + m["ahead"]
+        for farthest, nearest in zip(own[::2], own[1::2], strict=True):
+            yield m["key"], anchor - farthest, anchor - nearest + length
 
 
 def _suffix_spans(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
@@ -162,31 +169,48 @@ def _hash_spans(parts: DataFrame, length: int, keep_first: bool) -> DataFrame:
     return repeated.select("place.key", F.col("place.start").alias("first"), (F.col("place.start") + length).alias("end"))
 
 
-def repeated_spans(texts: DataFrame, length: int, keep_first: bool, crowded: int = CROWDED) -> DataFrame:
-    """The spans (key, first, end) of bytes to remove; `texts` has the columns key, document and content."""
-    found = arrow.for_each(F.col("content"), partial(regions, length=length), REGION)
-    folder = scratch_dir(texts.sparkSession, "regions")
+def _spans(docs: DataFrame, document: str, text: str, length: int, keep_first: bool, crowded: int) -> DataFrame:
+    """The spans (key, first, end) of bytes to remove; `docs` has a column KEY that stands for the row."""
+    found = arrow.for_each(arrow.utf8(docs, text), partial(regions, length=length), REGION)
     rows = F.inline(F.arrays_zip(*(F.col("found")[name].alias(name) for name in REGION)))
-    texts.select("document", "key", found.alias("found")).select("document", "key", rows).write.parquet(folder)
-    marks = texts.sparkSession.read.parquet(folder).withColumn("place", F.struct("document", "key", "start"))
+    # Without a first occurrence to keep, any order will do, and the ids needn't be moved.
+    order = (docs[document] if keep_first else F.lit(None).cast("bigint")).alias("document")
+    marks = _stored(docs.select(order, docs[KEY].alias("key"), found.alias("found")).select("document", "key", rows), "regions")
 
+    marks = marks.withColumn("place", F.struct("document", "key", "start"))
     counts = marks.groupBy("anchor", "region").agg(F.count("*").alias("copies"), F.min("place").alias("least"))
     kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds"))
     shared = counts.join(kinds, "anchor").filter("copies > 1 OR kinds > 1")
-    marks = marks.join(shared, ["anchor", "region"])
-
     is_first = F.col("place").eqNullSafe(F.col("least"))
-    whole = marks.filter((F.col("copies") > 1) & ~(F.lit(keep_first) & is_first))
-    whole = whole.select("key", F.col("start").alias("first"), (F.col("start") + F.col("starts") + length - 1).alias("end"))
-
-    wanted = marks.filter((F.col("kinds") > 1) & is_first).groupBy("key").agg(
-        F.collect_set(F.struct("anchor", "start", "starts", "ahead", "kinds")).alias("wanted")
+    marks = marks.join(shared, ["anchor", "region"]).select(
+        "key", "start", "starts", "anchor", "ahead", "kinds",
+        ((F.col("copies") > 1) & ~(F.lit(keep_first) & is_first)).alias("repeated"),
+        ((F.col("kinds") > 1) & is_first).alias("compared"),
     )
-    cut = F.transform("wanted", lambda w: w.withField("content", F.substring("content", w["start"] + 1, w["starts"] + length - 1)))
-    parts = texts.join(wanted, "key").select("document", "key", F.inline(cut))
-    few = parts.filter(F.col("kinds") <= crowded).drop("kinds").repartition("anchor").sortWithinPartitions("anchor")
+    marks = _stored(marks.filter("repeated OR compared"), "shared-regions")
+
+    def parts(which: Column) -> DataFrame:
+        region = F.struct("anchor", "start", "starts", "ahead")
+        wanted = marks.filter(F.col("compared") & which).groupBy("key").agg(F.collect_set(region).alias("wanted"))
+        content = docs[text].cast("binary")
+        cut = F.transform("wanted", lambda w: w.withField("content", F.substring(content, w["start"] + 1, w["starts"] + length - 1)))
+        joined = docs.join(wanted.hint("shuffle_hash"), docs[KEY] == wanted["key"])
+        return joined.select(docs[document].alias("document"), "key", F.inline(cut))
+
+    whole = marks.filter("repeated").select("key", F.col("start").alias("first"), (F.col("start") + F.col("starts") + length - 1).alias("end"))
+    few = parts(F.col("kinds") <= crowded).repartition("anchor").sortWithinPartitions("anchor")
     compared = few.mapInArrow(partial(_suffix_spans, length=length, keep_first=keep_first), "key bigint, first bigint, end bigint")
-    return whole.union(compared).union(_hash_spans(parts.filter(F.col("kinds") > crowded), length, keep_first))
+    spans = whole.union(compared)
+    if marks.filter(F.col("kinds") > crowded).isEmpty():
+        return spans
+    return spans.union(_hash_spans(parts(F.col("kinds") > crowded), length, keep_first))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of `df`, written to a new folder among the checkpoints, so that several steps can read them."""
+    folder = scratch_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def _without(row: dict) -> tuple[int, int, int, bytes]:
@@ -219,12 +243,12 @@ def remove_repeats(
     character. NULL texts are empty. Rows equal in id and text count as copies of each other; with `keep_first`
     all of them keep what no other row has earlier. A column of the name `repeats` is replaced.
     """
-    content = arrow.utf8(docs, text)
-    key = F.xxhash64(docs[document], content)
-    texts = docs.select(docs[document].alias("document"), key.alias("key"), content.alias("content"))
-    spans = repeated_spans(texts, length, keep_first, crowded).groupBy("key")
-    spans = spans.agg(F.collect_set(F.struct("first", "end")).alias("spans")).withColumnRenamed("key", "spans_key")
-    joined = docs.drop(repeats).withColumn("spans_of", key).join(spans, F.col("spans_of") == F.col("spans_key"), "left")
+    docs = docs.drop(repeats)
+    # The search and the last step join the same rows by the same key, so Spark can shuffle the texts once.
+    docs = docs.withColumn(KEY, F.xxhash64(docs[document], docs[text]))
+    spans = _spans(docs, document, text, length, keep_first, crowded).groupBy("key")
+    spans = spans.agg(F.collect_set(F.struct("first", "end")).alias("spans"))
+    joined = docs.join(spans.hint("shuffle_hash"), docs[KEY] == spans["key"], "left").drop(spans["key"])
     fields = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "binary"}
-    both = F.struct(content.alias("content"), "spans")
-    return joined.withColumn(repeats, arrow.for_each(both, _without, fields)).drop("spans_of", "spans_key", "spans")
+    both = F.struct(arrow.utf8(joined, text).alias("content"), "spans")
+    return joined.withColumn(repeats, arrow.for_each(both, _without, fields)).drop(KEY, "spans")
