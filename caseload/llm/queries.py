@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import arrow, bpe, decontamination, quality_rules, repeats, simhash
+from caseload.llm import arrow, bpe, decontamination, language_model, quality_rules, repeats, simhash
 from caseload.sources.tables import table_path
 
 
@@ -88,3 +88,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         *(found[name].alias(name) for name in ("n_bytes", "n_removed", "n_spans")),
         F.sha2(found["kept"], 256).alias("kept_sha256"),
     )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from four fifths of them, chosen by a hash of the id."""
+    docs = _table(spark, tables_dir, "documents")
+    return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
