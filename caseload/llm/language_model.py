@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 from caseload.llm import arrow
 from caseload.session import scratch_dir
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 #: What stands before the first word and behind the last one; no word has white space.
 START, END = (xxh64_intdigest(mark, 0) for mark in (b" start", b" end"))
 #: Classes of how often the first word of a pair was seen, by powers of two; class 0 was never seen.
@@ -154,9 +154,12 @@ def _profile(texts: pa.Table, replies: pa.Table, kind: pa.DataType) -> pa.Table:
         classes, shares = _classes(before).astype(np.uint8), _shares(pair, before, word).astype("<f4")
         held_out = texts["held_out"].to_pylist()
         known, logs = np.add.reduceat(word > 0, found.starts, dtype=np.int64), np.add.reduceat(np.log10(word + 0.5), found.starts)
+        # A text's probability doesn't depend on the order of its factors, and sorted ones take less room.
+        order = np.lexsort((shares, classes, np.repeat(np.arange(len(texts)), found.lengths)))
+        sorted_classes, sorted_shares = classes[order], shares[order]
         for k, document in enumerate(texts["document"].to_pylist()):
             own = slice(found.starts[k], found.starts[k] + found.lengths[k])
-            packed = classes[own].tobytes(), _planes(shares[own])
+            packed = sorted_classes[own].tobytes(), _planes(sorted_shares[own])
             rows.append((document, held_out[k], int(found.lengths[k]), known[k], logs[k], *packed, [], [], 0, 0))
         # The occurrence that is judged is taken out of all counts.
         trained = np.repeat(~texts["held_out"].to_numpy(), found.lengths)

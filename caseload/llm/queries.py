@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import arrow, bpe, decontamination, language_model, quality_rules, repeats, simhash
+from caseload.llm import arrow, bpe, decontamination, language_model, quality_rules, repeats, sharding, simhash
 from caseload.sources.tables import table_path
 
 
@@ -94,3 +94,10 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log10 probability of every document, learned from four fifths of them, chosen by a hash of the id."""
     docs = _table(spark, tables_dir, "documents")
     return language_model.score_texts(docs, F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document and its slot there; row counts are equal, and equal texts stay together."""
+    shards = sharding.balanced_shards(_table(spark, tables_dir, "documents"))
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
