@@ -38,6 +38,37 @@ def byte_alphabet() -> list[str]:
     return [chr(byte if byte in own else next(spare)) for byte in range(0x100)]
 
 
+class Fits(dict):
+    """Whether two neighbouring tokens can stand, for each pair (left, right) asked so far."""
+
+    def __init__(self, ranks: dict, parts: dict, born: dict):
+        self.ranks, self.parts, self.born = ranks, parts, born
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = self._fits(*pair)
+        return self[pair]
+
+    def _fits(self, left: int, right: int) -> bool:
+        """Whether the border between two neighbouring tokens is never merged away.
+
+        Goes back in time: the token that was built last is taken apart, and the pair that then touches the
+        border must not merge before it was built. Equal ranks merge from left to right, hence the doubling.
+        """
+        until = NEVER
+        while True:
+            if 2 * self.ranks.get((left, right), NEVER) < until:
+                return False
+            built, joined = self.born.get(left, -1), self.born.get(right, -1)
+            if built > joined:
+                until, left = 2 * built, self.parts[left][1]
+            elif joined >= 0:
+                until, right = 2 * joined + 1, self.parts[right][0]
+            else:
+                return True
+
+
 class WordTokenizer(dict):
     """Encodes and decodes texts with a vocabulary of word pieces, given as a tokenizer's JSON text.
 
@@ -60,44 +91,27 @@ class WordTokenizer(dict):
             key = name.removesuffix(WORD_END) + END * name.endswith(WORD_END)
             self.endings.add_word(key, (number, len(key)))
         self.endings.make_automaton()
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = Fits(self.ranks, self.parts, self.born)
         self.split_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.split_words = regex.compile(next(
             step["pattern"]["Regex"] for step in config["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"
         ))
         self.letters = dict(enumerate(byte_alphabet()))
 
-    def _fits(self, left: int, right: int) -> bool:
-        """Whether the border between two neighbouring tokens is never merged away.
-
-        Goes back in time: the token that was built last is taken apart, and the pair that then touches the
-        border must not merge before it was built. Equal ranks merge from left to right, hence the doubling.
-        """
-        until = NEVER
-        while True:
-            if 2 * self.ranks.get((left, right), NEVER) < until:
-                return False
-            built, joined = self.born.get(left, -1), self.born.get(right, -1)
-            if built > joined:
-                until, left = 2 * built, self.parts[left][1]
-            elif joined >= 0:
-                until, right = 2 * joined + 1, self.parts[right][0]
-            else:
-                return True
-
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word."""
-        symbols = word.encode().decode("latin-1").translate(self.letters) + END
-        last: list[tuple[int, int] | None] = [None] * (len(symbols) + 1)
+        symbols = (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)) + END
+        last, starts = [0] * (len(symbols) + 1), [-1] * (len(symbols) + 1)
         fits = self.fits
         for end, (token, length) in self.endings.iter(symbols):
-            start = end + 1 - length
-            if last[end + 1] is None and (not start or last[start] and fits(last[start][0], token)):
-                last[end + 1] = token, start
+            end += 1
+            start = end - length
+            if starts[end] < 0 and (not start or starts[start] >= 0 and fits[last[start], token]):
+                last[end], starts[end] = token, start
         ids, at = [], len(symbols)
         while at:
-            token, at = last[at]
-            ids.append(token)
+            ids.append(last[at])
+            at = starts[at]
         return ids[::-1]
 
     def __missing__(self, word: str) -> list[int]:

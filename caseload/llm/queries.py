@@ -13,7 +13,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import arrow, bpe, decontamination, language_model, quality_rules, repeats, sharding, simhash
+from caseload.llm import (
+    arrow,
+    bpe,
+    decontamination,
+    language_model,
+    license_scan,
+    quality_rules,
+    repeats,
+    sharding,
+    simhash,
+    url_filter,
+)
 from caseload.sources.tables import table_path
 
 
@@ -101,3 +112,21 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     shards = sharding.balanced_shards(_table(spark, tables_dir, "documents"))
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+PAGE_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by the longest rule that fits its url or by its host's links."""
+    return url_filter.judge_pages(_table(spark, tables_dir, "pages"), PAGE_RULES)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence families that every document's paragraphs announce."""
+    return license_scan.find_licenses(_table(spark, tables_dir, "documents"))
