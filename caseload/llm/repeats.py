@@ -195,7 +195,7 @@ def _spans(docs: DataFrame, document: str, text: str, length: int, keep_first: b
         content = docs[text].cast("binary")
         cut = F.transform("wanted", lambda w: w.withField("content", F.substring(content, w["start"] + 1, w["starts"] + length - 1)))
         joined = docs.join(wanted.hint("shuffle_hash"), docs[KEY] == wanted["key"])
-        return joined.select(docs[document].alias("document"), "key", F.inline(cut))
+        return joined.select(docs[document].alias("document"), wanted["key"], F.inline(cut))
 
     whole = marks.filter("repeated").select("key", F.col("start").alias("first"), (F.col("start") + F.col("starts") + length - 1).alias("end"))
     few = parts(F.col("kinds") <= crowded).repartition("anchor").sortWithinPartitions("anchor")
@@ -246,9 +246,10 @@ def remove_repeats(
     docs = docs.drop(repeats)
     # The search and the last step join the same rows by the same key, so Spark can shuffle the texts once.
     docs = docs.withColumn(KEY, F.xxhash64(docs[document], docs[text]))
-    spans = _spans(docs, document, text, length, keep_first, crowded).groupBy("key")
-    spans = spans.agg(F.collect_set(F.struct("first", "end")).alias("spans"))
-    joined = docs.join(spans.hint("shuffle_hash"), docs[KEY] == spans["key"], "left").drop(spans["key"])
+    searched = docs.select(document, text, KEY)
+    spans = _spans(searched, document, text, length, keep_first, crowded).groupBy(F.col("key").alias(f"{KEY}_found"))
+    spans = spans.agg(F.collect_set(F.struct("first", "end")).alias(f"{KEY}_spans"))
+    joined = docs.join(spans.hint("shuffle_hash"), F.col(KEY) == F.col(f"{KEY}_found"), "left")
     fields = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "binary"}
-    both = F.struct(arrow.utf8(joined, text).alias("content"), "spans")
-    return joined.withColumn(repeats, arrow.for_each(both, _without, fields)).drop(KEY, "spans")
+    both = F.struct(arrow.utf8(joined, text).alias("content"), F.col(f"{KEY}_spans").alias("spans"))
+    return joined.withColumn(repeats, arrow.for_each(both, _without, fields)).drop(KEY, f"{KEY}_found", f"{KEY}_spans")
