@@ -7,24 +7,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Report rankings written as Spark SQL over the views of report_views().
-# Values are bound as named parameters, never spliced into the text.
-TOP_CONFIRMED_SPARK_SQL = """
-SELECT country_region, TotalConfirmed / 100000 AS `TotalConfirmed(Lks)`
-FROM country_summary
-ORDER BY TotalConfirmed DESC, country_region
-LIMIT :k
-"""
-
-TOP_ACTIVE_AS_OF_SPARK_SQL = """
-SELECT country_region, SUM(confirmed - deaths - recovered) / 100000 AS ActiveCases_Lks
-FROM cleaned_observations
-WHERE observation_date <= :as_of
-GROUP BY country_region
-ORDER BY ActiveCases_Lks DESC, country_region ASC NULLS FIRST
-LIMIT :k
-"""
-
 
 def sql_views(spark: SparkSession, query: str, views: Mapping[str, DataFrame], args: Mapping[str, Any] | None = None) -> DataFrame:
     """Register each DataFrame as a session temp view and run ``query``

@@ -26,23 +26,33 @@ _WRITE_OPTIONS = _CSV_OPTIONS
 _READ_OPTIONS = _CSV_OPTIONS
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def _header_key(name: str) -> str:
+    return "".join(c for c in name.lower() if c.isalnum())
+
+
+def csv_scan(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, line_breaks: bool = False
+) -> DataFrame:
     """Read CSV with a header from any Hadoop-compatible path.
 
     With a schema, columns are taken by header name and cast afterwards, so a
-    file with extra or reordered columns still reads correctly.  Without one,
-    types are inferred (one extra pass over the data).
+    file with extra or reordered columns still reads correctly.  Names match
+    without regard to case and punctuation: ``Country/Region`` is
+    ``country_region``.  A column of the schema that the file lacks is an error.
+    Without a schema, types are inferred (one extra pass over the data).
+
+    ``line_breaks`` reads quoted values that hold line breaks.  Spark then reads
+    each file in one task.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = spark.read.options(**_READ_OPTIONS).option("multiLine", line_breaks)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     raw = reader.option("inferSchema", "false").csv(path)
-    present = set(raw.columns)
+    present = {_header_key(name): name for name in reversed(raw.columns)}
+    if missing := [f.name for f in schema.fields if _header_key(f.name) not in present]:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}; its header is {', '.join(raw.columns)}")
     return raw.select(
-        *[
-            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in schema.fields
-        ]
+        *[F.col(f"`{present[_header_key(f.name)]}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
     )
 
 

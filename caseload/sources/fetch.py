@@ -104,14 +104,16 @@ def timeline_fetch(
 
     A request with no reply or a retryable status is tried again, up to
     ``max_attempts`` times.  Columns match the recorded-replies table:
-    request_id, run_id, Country, url, requested_at, status, body, error.
+    request_id, run_id, Country, url, requested_at, status, body, error.  The
+    request_id is a hash of the run, the country, the url and the attempt, so
+    runs don't share ids.
     """
     transport = transport or HttpTransport()
     fetched = urls.select("Country", "url").repartition(parallelism).mapInPandas(
         _fetch_batches(transport, max_attempts, list(retry_statuses)), FETCH_SCHEMA
     )
     return fetched.select(
-        F.monotonically_increasing_id().alias("request_id"),
+        F.xxhash64(F.lit(run_id).cast("long"), "Country", "url", "attempt").alias("request_id"),
         F.lit(run_id).cast("long").alias("run_id"),
         "Country",
         "url",

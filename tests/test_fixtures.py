@@ -9,7 +9,7 @@ NAN = float("nan")
 # Made-up observation rows for the test.  Rows 1 and 2 share a key; Kenya
 # totals exactly the threshold; Peru has a zero divisor; Chile has negative
 # active cases; rows 14-16 miss a measure (NULL or NaN); row 17 has no
-# country; UK is not in the default lookup; France and Italy tie on totals;
+# country; UK is not in the lookup; France and Italy tie on totals;
 # the dates cross a year boundary, so text and calendar order differ.
 ROWS = [
     (1, "12/31/2020", None, "Italy", "u1", 60000.0, 6000.0, 30000.0),
@@ -73,11 +73,13 @@ def test_qualifying_rows_in_serial_order(cleaned):
     assert [r.sno for r in summary.qualifying_observations(cleaned).collect()] == list(range(1, 11))
 
 
-def test_continents_with_default_lookup(cleaned):
+def test_continents(spark, cleaned):
+    places = [("Brazil", "South America"), ("France", "Europe"), ("India", "Asia"), ("Italy", "Europe"), ("Japan", "Asia")]
+    lookup = spark.createDataFrame(places, "country_region string, continent string")
     country = summary.country_summary(cleaned)
-    got = {r.continent: (round(r.TotalConfirmed, 6), round(r.TotalDeaths, 6)) for r in geography.continent_totals(country).collect()}
+    got = {r.continent: (round(r.TotalConfirmed, 6), round(r.TotalDeaths, 6)) for r in geography.continent_totals(country, lookup).collect()}
     assert got == {"Asia": (92.0, 0.86), "Europe": (40.0, 1.6), "South America": (60.0, 1.8), "Unknown": (40.0, 2.0)}
-    europe = sorted(r.country_region for r in geography.continent_filter(country).collect())
+    europe = sorted(r.country_region for r in geography.continent_filter(country, lookup).collect())
     assert europe == ["France", "Italy"]
 
 

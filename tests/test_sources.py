@@ -1,9 +1,11 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
-from caseload.operators import cleaning, rankings, summary
-from caseload.plans.sql_views import TOP_ACTIVE_AS_OF_SPARK_SQL, TOP_CONFIRMED_SPARK_SQL, report_views, sql_views
+from caseload.operators import cleaning, summary
+from caseload.plans.sql_views import report_views, sql_views
 from caseload.schemas import OBSERVATIONS
 from caseload.sources import tables
 from caseload.sources.csv import csv_scan, csv_sink
@@ -39,9 +41,22 @@ def test_sql_over_views_matches_dataframe_api(spark, sf001):
     cleaned = cleaning.clean_observations(tables.observations(spark, sf001))
     country = summary.country_summary(cleaned)
     views = report_views(cleaned, country)
-    via_sql = sql_views(spark, TOP_CONFIRMED_SPARK_SQL, views, {"k": 5}).collect()
-    assert via_sql == rankings.top_confirmed(country).collect()
-    latest = cleaned.agg(F.max("observation_date")).first()[0]
-    active = sql_views(spark, TOP_ACTIVE_AS_OF_SPARK_SQL, views, {"as_of": latest, "k": 3}).collect()
-    expected = rankings.top_active(cleaned).select("country_region", "ActiveCases_Lks").collect()
-    assert active == expected
+    query = "SELECT count(*) AS n, sum(confirmed) AS total FROM cleaned_observations JOIN country_summary USING (country_region) WHERE TotalDeaths >= :least"
+    found = sql_views(spark, query, views, {"least": 1000}).first()
+    large = country.filter("TotalDeaths >= 1000")
+    assert found.total == large.agg(F.sum("TotalConfirmed")).first()[0]
+    assert found.n == cleaned.join(large, "country_region", "left_semi").count()
+
+
+def test_csv_scan_reads_report_headers_and_line_breaks(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "report.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        # Made-up report file with its usual headers; one province name holds a line break.
+        f.write("SNo,ObservationDate,Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered\n")
+        f.write('1,01/02/2021,"North\nSouth",Peru,u1,10,1,5\n')
+    rows = csv_scan(spark, path, OBSERVATIONS, line_breaks=True).collect()
+    assert [(r.sno, r.province_state, r.country_region, r.confirmed) for r in rows] == [(1, "North\nSouth", "Peru", 10.0)]
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("SNo,Confirmed\n1,2\n")
+    with pytest.raises(ValueError, match="country_region"):
+        csv_scan(spark, path, OBSERVATIONS)
