@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseload.session import checkpoint_root
+
 #: A typical notice of each licence family.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -58,24 +60,39 @@ def telling_words(notice: str, similarity: float = SIMILARITY) -> set[str]:
     return chosen
 
 
-def paragraphs(docs: DataFrame, document: str, text: str) -> DataFrame:
-    """The lines of all documents."""
-    lines = F.explode(F.split(F.coalesce(docs[text], F.lit("")), "\n")).alias("line")
-    return docs.select(docs[document].alias("document"), lines)
+def holds_any(text: Column, words: list[str]) -> Column:
+    """Whether a text holds any of the words, which are in lower case. The text is lowered once for all of them."""
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(Column.__or__, (F.contains(low, F.lit(w)) for w in words)))
+
+
+def candidates(docs: DataFrame, document: str, text: str, notices: dict[str, str]) -> DataFrame:
+    """The lines of all documents that hold a telling word of a notice, with `key`, a hash of their place."""
+    telling = sorted(set().union(*map(telling_words, notices.values())))
+    some = docs.select(docs[document].alias("document"), docs[text].alias("text")).filter(holds_any(F.col("text"), telling))
+    lines = some.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.filter(holds_any(F.col("line"), telling)).select("document", "line", F.xxhash64("document", "place").alias("key"))
+
+
+def with_terms(lines: DataFrame) -> DataFrame:
+    """Adds `terms`; as a generated row, or the optimiser repeats their making in each expression that reads them."""
+    return lines.select("*", F.explode(F.array(terms(F.col("line")))).alias("terms"))
 
 
 def examples(lines: DataFrame, notices: dict[str, str], count: int) -> DataFrame:
-    """Up to `count` paragraphs for each family, numbered from 1 in order of the names, and for none, which is 0.
+    """Up to `count` lines for each family, numbered from 1 in order of the names, and for none, which is 0.
 
-    They are those with the smallest hashes. The notices themselves are always among them.
+    They are those with the smallest keys. The notices themselves are always among them, with a NULL key. Lines are
+    thinned out by key first, so that what reaches the sort does not grow with the corpus.
     """
     quotes = [F.when(F.contains(F.lower("line"), F.lit(notices[name].lower())), k) for k, name in enumerate(sorted(notices), 1)]
-    found = lines.select(F.coalesce(*quotes, F.lit(0)).alias("label"), "line", F.xxhash64("line").alias("hash"))
-    order = Window.partitionBy("label").orderBy("hash")
-    picked = found.withColumn("number", F.row_number().over(order)).filter(F.col("number") <= count).drop("number")
+    found = lines.select(F.coalesce(*quotes, F.lit(0)).alias("label"), "line", "key")
+    sizes = {row["label"]: row["count"] for row in found.groupBy("label").count().collect()}
+    share = F.element_at(F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, 2 * count / n))), F.col("label")) if sizes else F.lit(1.0)
+    order = Window.partitionBy("label").orderBy("key", "line")
+    picked = found.filter(F.col("key") / 2.0**64 + 0.5 <= share).withColumn("number", F.row_number().over(order))
     own = [(k, notices[name], None) for k, name in enumerate(sorted(notices), 1)]
-    own = lines.sparkSession.createDataFrame(own, "label int, line string, hash bigint")
-    return own.union(picked).withColumn("terms", terms(F.col("line")))
+    own = lines.sparkSession.createDataFrame(own, "label int, line string, key bigint")
+    return with_terms(own.union(picked.filter(F.col("number") <= count).drop("number")))
 
 
 def find_licenses(
@@ -84,14 +101,17 @@ def find_licenses(
     """One row per row of `docs`: its id and `licenses`, the confirmed families in order.
 
     A paragraph is a line. A family is confirmed if a paragraph that the classifier names so holds at least
-    SIMILARITY of the terms of its notice. Lines without any telling word of a notice can't, so they are not
-    classified. Rows with equal ids share their licences; NULL and empty texts have none.
+    SIMILARITY of the terms of its notice. Lines without any telling word of a notice can't, so they are neither
+    learned from nor classified. Rows with equal ids share their licences; NULL and empty texts have none.
     """
+    checkpoint_root(docs.sparkSession)
     names = sorted(notices)
     hashing = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features", binary=True)
-    lines = paragraphs(docs, document, text)
-    known = hashing.transform(examples(lines, notices, count))
-    known = known.withColumn("held_back", F.coalesce(F.pmod("hash", F.lit(5)) == 0, F.lit(False))).cache()
+    lines = candidates(docs, document, text, notices).checkpoint()
+    # So few rows that one task learns from them faster than many.
+    known = hashing.transform(examples(lines, notices, count)).coalesce(1)
+    held_back = F.col("key").isNotNull() & (F.pmod(F.xxhash64("line"), F.lit(5)) == 0)
+    known = known.withColumn("held_back", held_back).cache()
     model = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=50, family="multinomial")
     model = model.fit(known.filter("NOT held_back"))
     sure = F.array_max(vector_to_array("probability"))
@@ -100,9 +120,7 @@ def find_licenses(
     least = max(wrong.agg(F.max(sure)).first()[0] or 0.0, 0.5)
     known.unpersist()
 
-    telling = sorted(set().union(*map(telling_words, notices.values())))
-    has_telling = reduce(Column.__or__, (F.contains(F.lower("line"), F.lit(word)) for word in telling))
-    named = model.transform(hashing.transform(lines.filter(has_telling).withColumn("terms", terms(F.col("line")))))
+    named = model.transform(hashing.transform(with_terms(lines)))
     named = named.filter((F.col("prediction") > 0) & (sure > least)).withColumn("family", F.col("prediction").cast("int") - 1)
     template = F.array_distinct(F.get(F.array(*(terms(F.lit(notices[name])) for name in names)), F.col("family")))
     alike = F.size(F.array_intersect("terms", template)) >= SIMILARITY * F.size(template)

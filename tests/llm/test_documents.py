@@ -171,3 +171,4 @@ def test_licenses(spark, sf0001):
     for r in license_scan.find_licenses(docs).collect():
         found[r.doc_id].append(r.licenses)
     assert found[-1] == [["MIT"]] and found[-2] == [[]] and found[-3] == [["MIT"], ["MIT"]]
+    assert license_scan.find_licenses(docs.limit(0)).count() == 0
