@@ -209,7 +209,9 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
     day, for confirmed, deaths and recovered, and ``active`` = confirmed -
     deaths - recovered (the cases open on that day).  A province that stops
     reporting keeps its last report, so going quiet is not read as a fall.
-    ``provinces`` counts the provinces that have reported by that day.
+    ``provinces`` counts the provinces that have reported by that day, and
+    ``first_confirmed`` and ``first_deaths`` sum their first reports: what
+    they already had on their books when they joined.
 
     Built from changes instead of an as-of join: each report contributes its
     difference to the province's previous report (the first report its whole
@@ -223,6 +225,8 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
         F.sum(F.coalesce("new_deaths", "deaths")).alias("_d_deaths"),
         F.sum(F.coalesce("new_recovered", "recovered")).alias("_d_recovered"),
         F.count_if(F.col("prev_date").isNull()).alias("_d_provinces"),
+        F.sum(F.when(F.col("prev_date").isNull(), F.col("confirmed")).otherwise(0.0)).alias("_f_confirmed"),
+        F.sum(F.when(F.col("prev_date").isNull(), F.col("deaths")).otherwise(0.0)).alias("_f_deaths"),
     )
     by_day = Window.partitionBy("country_region").orderBy("date")
     to_date = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -233,6 +237,8 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
         F.sum("_d_deaths").over(to_date).alias("deaths"),
         F.sum("_d_recovered").over(to_date).alias("recovered"),
         F.sum("_d_provinces").over(to_date).alias("provinces"),
+        F.sum("_f_confirmed").over(to_date).alias("first_confirmed"),
+        F.sum("_f_deaths").over(to_date).alias("first_deaths"),
         F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date")).alias("_until"),
     )
     return levels.select(
@@ -243,6 +249,8 @@ def country_cumulative_series(curated: DataFrame) -> DataFrame:
         "recovered",
         (F.col("confirmed") - F.col("deaths") - F.col("recovered")).alias("active"),
         "provinces",
+        "first_confirmed",
+        "first_deaths",
     )
 
 
@@ -272,13 +280,16 @@ def doubling_time(cumulative: DataFrame, days: int = 7) -> DataFrame:
     """Days for each country's cumulative confirmed count to double, at the
     growth seen over the last ``days`` days.
 
-    ``growth_factor`` is confirmed / confirmed ``days`` earlier, and
+    ``prior_confirmed`` is the count ``days`` earlier. Provinces that joined
+    since are in it with their first reports, so that cases already on their
+    books are not read as growth.  ``growth_factor`` is confirmed /
+    prior_confirmed, and
     ``doubling_days`` is days * ln 2 / ln(growth_factor), defined only while
     the count grows from a positive level; both are NULL otherwise.  Input is
     :func:`country_cumulative_series` (one row per country and day).
     """
     w = Window.partitionBy("country_region").orderBy(_day_index()).rangeBetween(-days, -days)
-    prior = F.max("confirmed").over(w)
+    prior = F.max(F.col("confirmed") - F.col("first_confirmed")).over(w) + F.col("first_confirmed")
     with_prior = cumulative.select("country_region", "date", "confirmed", prior.alias("prior_confirmed"))
     growth = F.when(F.col("prior_confirmed") > 0, F.col("confirmed") / F.col("prior_confirmed"))
     return with_prior.withColumn("growth_factor", growth).withColumn(
@@ -295,19 +306,19 @@ def trailing_fatality_rate(cumulative: DataFrame, days: int = 28) -> DataFrame:
     day, with the report's mortality category.
 
     ``window_confirmed`` and ``window_deaths`` are the rises of the
-    cumulative counts since ``days`` days earlier (levels before a
-    country's first day count as 0); ``fatality_rate`` is window deaths /
+    cumulative counts since ``days`` days earlier, without what provinces
+    brought along in their first reports; ``fatality_rate`` is window deaths /
     window confirmed * 100, NULL unless confirmed rose.  Unlike the report's
     rate over all reports, it follows the current severity.  Input is
     :func:`country_cumulative_series`; the window is one country's days.
     """
     w = Window.partitionBy("country_region").orderBy(_day_index()).rangeBetween(-days, -days)
-    windowed = cumulative.select(
-        "country_region",
-        "date",
-        (F.col("confirmed") - F.coalesce(F.max("confirmed").over(w), F.lit(0.0))).alias("window_confirmed"),
-        (F.col("deaths") - F.coalesce(F.max("deaths").over(w), F.lit(0.0))).alias("window_deaths"),
-    )
+
+    def rise(name: str):
+        since_joining = F.col(name) - F.col(f"first_{name}")
+        return (since_joining - F.coalesce(F.max(since_joining).over(w), F.lit(0.0))).alias(f"window_{name}")
+
+    windowed = cumulative.select("country_region", "date", rise("confirmed"), rise("deaths"))
     rate = F.when(
         F.col("window_confirmed") > 0, F.col("window_deaths") / F.col("window_confirmed") * F.lit(100.0)
     )

@@ -146,13 +146,16 @@ as_of AS (
   SELECT d.country_region, d.date, c.province_state,
          arg_max(c.confirmed, c.observation_date) AS confirmed,
          arg_max(c.deaths, c.observation_date) AS deaths,
-         arg_max(c.recovered, c.observation_date) AS recovered
+         arg_max(c.recovered, c.observation_date) AS recovered,
+         arg_min(c.confirmed, c.observation_date) AS first_confirmed,
+         arg_min(c.deaths, c.observation_date) AS first_deaths
   FROM days d JOIN curated c ON c.country_region = d.country_region AND c.observation_date <= d.date
   GROUP BY 1, 2, 3
 ),
 cumulative AS (
   SELECT country_region, date, sum(confirmed) AS confirmed, sum(deaths) AS deaths, sum(recovered) AS recovered,
-         sum(confirmed) - sum(deaths) - sum(recovered) AS active, count(*) AS provinces
+         sum(confirmed) - sum(deaths) - sum(recovered) AS active, count(*) AS provinces,
+         sum(first_confirmed) AS first_confirmed, sum(first_deaths) AS first_deaths
   FROM as_of GROUP BY 1, 2
 )"""
 
@@ -181,13 +184,17 @@ def doubling_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DOUBLING_TIME_SQL = f"""
-WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE}
-SELECT c.country_region, c.date, c.confirmed, p.confirmed AS prior_confirmed,
-       CASE WHEN p.confirmed > 0 THEN c.confirmed / p.confirmed END AS growth_factor,
-       CASE WHEN p.confirmed > 0 AND c.confirmed > p.confirmed THEN 7 * ln(2) / ln(c.confirmed / p.confirmed) END
+WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE},
+compared AS (
+  SELECT c.country_region, c.date, c.confirmed,
+         p.confirmed - p.first_confirmed + c.first_confirmed AS prior_confirmed
+  FROM cumulative c
+  LEFT JOIN cumulative p ON p.country_region = c.country_region AND p.date = c.date - 7
+)
+SELECT *, CASE WHEN prior_confirmed > 0 THEN confirmed / prior_confirmed END AS growth_factor,
+       CASE WHEN prior_confirmed > 0 AND confirmed > prior_confirmed THEN 7 * ln(2) / ln(confirmed / prior_confirmed) END
          AS doubling_days
-FROM cumulative c
-LEFT JOIN cumulative p ON p.country_region = c.country_region AND p.date = c.date - 7
+FROM compared
 """
 
 
@@ -201,8 +208,8 @@ FATALITY_RATE_28D_SQL = f"""
 WITH {_CURATED_CTE}, {_COUNTRY_CUMULATIVE},
 windowed AS (
   SELECT c.country_region, c.date,
-         c.confirmed - coalesce(p.confirmed, 0) AS window_confirmed,
-         c.deaths - coalesce(p.deaths, 0) AS window_deaths
+         c.confirmed - c.first_confirmed - coalesce(p.confirmed - p.first_confirmed, 0) AS window_confirmed,
+         c.deaths - c.first_deaths - coalesce(p.deaths - p.first_deaths, 0) AS window_deaths
   FROM cumulative c
   LEFT JOIN cumulative p ON p.country_region = c.country_region AND p.date = c.date - 28
 ),

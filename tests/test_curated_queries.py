@@ -66,14 +66,16 @@ def _brute_cumulative(rows, recovered=0.0):
         mine = [r for r in rows if r[0] == country]
         day, last = min(r[2] for r in mine), max(r[2] for r in mine)
         while day <= last:
-            latest = {}
+            latest, first = {}, {}
             for _, prov, d, conf, deaths in sorted(mine, key=lambda r: r[2]):
                 if d <= day:
                     latest[prov] = (conf, deaths)
+                    first.setdefault(prov, (conf, deaths))
             confirmed = sum(v[0] for v in latest.values())
             deaths = sum(v[1] for v in latest.values())
             rec = recovered * len(latest)
-            out[(country, day)] = (confirmed, deaths, rec, confirmed - deaths - rec, len(latest))
+            joined = (sum(v[0] for v in first.values()), sum(v[1] for v in first.values()))
+            out[(country, day)] = (confirmed, deaths, rec, confirmed - deaths - rec, len(latest), *joined)
             day += dt.timedelta(days=1)
     return out
 
@@ -89,7 +91,7 @@ def _curated_frame(spark, rows, recovered=0.0):
 def test_country_cumulative_series_brute_force(spark):
     got = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS, recovered=1.0)).collect()
     assert {
-        (r.country_region, r.date): (r.confirmed, r.deaths, r.recovered, r.active, r.provinces) for r in got
+        (r.country_region, r.date): tuple(r)[2:] for r in got
     } == _brute_cumulative(CURATED_ROWS, recovered=1.0)
     assert len(got) == len({(r.country_region, r.date) for r in got})
 
@@ -99,10 +101,11 @@ def test_doubling_time_brute_force(spark):
     got = {(r.country_region, r.date): r for r in series.doubling_time(cumulative, days=7).collect()}
     levels = _brute_cumulative(CURATED_ROWS)
     for (country, day), row in got.items():
-        prior = levels.get((country, day - dt.timedelta(days=7)))
-        assert row.prior_confirmed == (prior[0] if prior else None)
-        if prior and prior[0] > 0 and levels[(country, day)][0] > prior[0]:
-            growth = levels[(country, day)][0] / prior[0]
+        now, before = levels[(country, day)], levels.get((country, day - dt.timedelta(days=7)))
+        prior = before and before[0] - before[5] + now[5]
+        assert row.prior_confirmed == prior
+        if prior and prior > 0 and now[0] > prior:
+            growth = now[0] / prior
             assert row.doubling_days == pytest.approx(7 * math.log(2) / math.log(growth))
         else:
             assert row.doubling_days is None
@@ -116,6 +119,20 @@ def test_doubling_time_of_weekly_doubling_is_a_week(spark):
     assert all(d == pytest.approx(7.0) for d in tail)
 
 
+def test_a_province_that_joins_late_is_no_growth(spark):
+    # Made up: P grows by 10 a day; Q joins on day 20 with 5000 old cases, 900 of them dead, and stays there.
+    start = dt.date(2020, 4, 1)
+    rows = [("Z", "P", start + dt.timedelta(days=i), 1000.0 + 10 * i, 10.0) for i in range(30)]
+    rows += [("Z", "Q", start + dt.timedelta(days=i), 5000.0, 900.0) for i in range(20, 30)]
+    cumulative = series.country_cumulative_series(_curated_frame(spark, rows))
+    growth = {r.date: r for r in series.doubling_time(cumulative).collect()}
+    assert growth[start + dt.timedelta(days=21)].prior_confirmed == 6140
+    assert growth[start + dt.timedelta(days=21)].doubling_days > 400
+    rates = {r.date: r for r in series.trailing_fatality_rate(cumulative, days=7).collect()}
+    assert rates[start + dt.timedelta(days=21)].window_confirmed == 70
+    assert rates[start + dt.timedelta(days=21)].fatality_rate == 0
+
+
 def test_days_since_threshold_brute_force(spark):
     cumulative = series.country_cumulative_series(_curated_frame(spark, CURATED_ROWS))
     got = sorted(series.days_since_threshold(cumulative, threshold=29).collect(), key=lambda r: r.date)
@@ -137,11 +154,12 @@ def test_trailing_fatality_rate_brute_force(spark):
     levels = _brute_cumulative(CURATED_ROWS)
     assert set(got) == set(levels)
     for (country, day), row in got.items():
-        conf, deaths = levels[(country, day)][:2]
-        before = levels.get((country, day - dt.timedelta(days=3)), (0.0, 0.0))
-        assert (row.window_confirmed, row.window_deaths) == (conf - before[0], deaths - before[1])
-        if conf - before[0] > 0:
-            rate = (deaths - before[1]) / (conf - before[0]) * 100
+        now, before = levels[(country, day)], levels.get((country, day - dt.timedelta(days=3)), (0.0,) * 7)
+        new_confirmed = now[0] - now[5] - (before[0] - before[5])
+        new_deaths = now[1] - now[6] - (before[1] - before[6])
+        assert (row.window_confirmed, row.window_deaths) == (new_confirmed, new_deaths)
+        if new_confirmed > 0:
+            rate = new_deaths / new_confirmed * 100
             assert row.fatality_rate == pytest.approx(rate)
             assert row.mortality_category == ("High" if rate > 5 else "Moderate" if rate >= 1 else "Low")
         else:
