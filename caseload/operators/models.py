@@ -22,6 +22,15 @@ from caseload.session import checkpoint_root
 
 # z value of a two-sided 95% interval.
 Z95 = 1.96
+# Days in the average that the forecasts start from.
+AVERAGED = 7
+
+
+def _daily_trend(a, b, t):
+    """The log of day ``t``'s own value, from the trend ``a + b * t`` of the
+    trailing average, which lags behind a growing series."""
+    shares = sum((F.exp(-b * day) for day in range(AVERAGED)), F.lit(0.0)) / AVERAGED
+    return a + b * t - F.ln(shares)
 
 
 def case_forecast(
@@ -39,8 +48,11 @@ def case_forecast(
     :func:`~caseload.operators.series.rolling_new_cases_7d`.  Fits a
     log-linear trend, ``ln(1 + avg_7d) = a + b * t``, to the country's last
     ``fit_days`` days (up to ``as_of`` when given) with Spark's
-    linear-regression aggregates, and extrapolates it.  The interval is the fit's residual
-    spread in log space (95%).  Negative predictions are floored at 0.
+    linear-regression aggregates, takes out the average's lag and extrapolates
+    the trend.  The 95% interval, in log space, covers the residual spread, the
+    uncertainty of the fitted trend (neighbouring averages share days, so only
+    every seventh counts as an observation) and the scatter of a daily count.
+    Negative predictions are floored at 0.
     ``holdout_days`` leaves each country's last days out of the fit, so the
     forecast can be scored against them.
     """
@@ -68,6 +80,8 @@ def case_forecast(
         F.regr_intercept("y", "t").alias("_a"),
         F.regr_r2("y", "t").alias("_r2"),
         F.var_samp("y").alias("_var"),
+        F.avg("t").alias("_t_mean"),
+        F.regr_sxx("y", "t").alias("_sxx"),
         F.max_by("y", "t").alias("_y_last"),
     )
     slope = F.coalesce(F.col("_b"), F.lit(0.0))
@@ -91,9 +105,14 @@ def case_forecast(
         slope.alias("_b"),
         level.alias("_a"),
         sigma.alias("_s"),
+        "_t_mean",
+        "_sxx",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
     )
-    yhat = F.col("_a") + F.col("_b") * F.col("horizon")
+    yhat = _daily_trend(F.col("_a"), F.col("_b"), F.col("horizon"))
+    distance = F.coalesce(F.try_divide(F.pow(F.col("horizon") - F.col("_t_mean"), F.lit(2)), "_sxx"), F.lit(0.0))
+    of_trend = F.lit(AVERAGED) * (F.lit(1.0) / F.col("fit_days") + distance)
+    spread = F.lit(Z95) * F.sqrt(F.col("_s") * F.col("_s") * (F.lit(1.0) + of_trend) + F.exp(-F.greatest(yhat, F.lit(0.0))))
 
     def back(y):
         return F.greatest(F.expm1(y), F.lit(0.0))
@@ -103,8 +122,8 @@ def case_forecast(
         F.date_add("last_date", F.col("horizon")).alias("forecast_date"),
         "horizon",
         back(yhat).alias("predicted_new_cases"),
-        back(yhat - F.lit(Z95) * F.col("_s")).alias("lower"),
-        back(yhat + F.lit(Z95) * F.col("_s")).alias("upper"),
+        back(yhat - spread).alias("lower"),
+        back(yhat + spread).alias("upper"),
         F.expm1(F.col("_b")).alias("daily_growth"),
         "last_date",
         "fit_days",
@@ -119,18 +138,19 @@ def _grid_cutoffs(lo, hi, step: int):
 
 
 def forecast_backtest(
-    smoothed: DataFrame, horizon: int = 14, fit_days: int = 28, step_days: int = 28
+    smoothed: DataFrame, daily: DataFrame, horizon: int = 14, fit_days: int = 28, step_days: int = 28
 ) -> DataFrame:
     """Rolling-origin accuracy of the :func:`case_forecast` model per country.
 
     Cut-offs fall every ``step_days`` days.  At each cut-off that has a
-    value, the trend is fitted to the ``fit_days`` days up to it and scored
-    on the ``horizon`` days after it that have a value.  ``naive_mae`` is the
+    value, the trend is fitted to the ``fit_days`` days of ``smoothed`` up to it
+    and scored on the ``horizon`` days after it that have a row in ``daily``
+    (country_region, date, new_confirmed), the cases as reported.  ``naive_mae`` is the
     error of repeating the cut-off's average (persistence), and
     ``skill`` = 1 - mae / naive_mae, which is positive when the trend beats
     persistence.
 
-    Each row of ``smoothed`` is expanded only into the few cut-offs whose fit
+    Each row is expanded only into the few cut-offs whose fit
     window or horizon contains it (at most fit_days / step_days + 1 and
     horizon / step_days + 1), so no pairs are formed within a country.
     """
@@ -165,14 +185,15 @@ def forecast_backtest(
             F.greatest(F.col("_avg_last"), F.lit(0.0)).alias("_naive"),
         )
     )
-    targets = base.select(
+    reported = daily.select("country_region", F.col("new_confirmed").alias("actual"), F.unix_date("date").alias("_d"))
+    targets = reported.select(
         "country_region",
-        F.col("avg_7d").alias("actual"),
+        "actual",
         "_d",
         F.explode(_grid_cutoffs(F.col("_d") - horizon, F.col("_d") - 1, step_days)).alias("_c"),
     )
     scored = fits.join(targets, ["country_region", "_c"]).withColumn("h", F.col("_d") - F.col("_c"))
-    pred = F.greatest(F.expm1(F.col("_a") + F.col("_b") * F.col("h")), F.lit(0.0))
+    pred = F.greatest(F.expm1(_daily_trend(F.col("_a"), F.col("_b"), F.col("h"))), F.lit(0.0))
     err = F.abs(pred - F.col("actual"))
     naive = F.abs(F.col("_naive") - F.col("actual"))
     out = scored.groupBy("country_region", "_c").agg(

@@ -11,8 +11,12 @@ from caseload.plans.curated_queries import _curated
 
 def _robust_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily new cases per country as the correction-robust seven-day signal."""
-    signal = series.robust_new_cases_7d(_curated(spark, tables_dir))
-    return signal.select("country_region", "date", F.col("avg_7d").alias("new_confirmed"))
+    return centred(series.robust_new_cases_7d(_curated(spark, tables_dir)))
+
+
+def centred(signal: DataFrame) -> DataFrame:
+    """Gives each trailing seven-day average to the middle one of its days."""
+    return signal.select("country_region", F.date_sub("date", 3).alias("date"), F.col("avg_7d").alias("new_confirmed"))
 
 
 def case_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,5 +37,6 @@ def curve_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out 14-day forecast accuracy per country."""
-    return models.forecast_backtest(series.robust_new_cases_7d(_curated(spark, tables_dir)))
+    """Accuracy of the 14-day forecast per country, scored on the daily cases as reported."""
+    curated = _curated(spark, tables_dir)
+    return models.forecast_backtest(series.robust_new_cases_7d(curated), series.daily_new_cases(curated))

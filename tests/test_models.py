@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from caseload.operators import models
-from caseload.operators.series import rolling_new_cases_7d
+from caseload.operators.series import robust_new_cases_7d, rolling_new_cases_7d
+from caseload.plans.model_queries import centred
 
 START = dt.date(2021, 1, 1)
 
@@ -51,23 +52,34 @@ def test_forecast_matches_least_squares(spark):
     t = np.arange(-27, 1, dtype=float)
     y = np.log1p(avg[-28:])
     b, a = np.polyfit(t, y, 1)
+    lag = math.log(sum(math.exp(-b * day) for day in range(7)) / 7)
     for r in got:
-        assert math.isclose(r.predicted_new_cases, math.expm1(a + b * r.horizon), rel_tol=1e-6)
+        assert math.isclose(r.predicted_new_cases, math.expm1(a + b * r.horizon - lag), rel_tol=1e-6)
         assert r.lower <= r.predicted_new_cases <= r.upper
     assert math.isclose(got[0].daily_growth, math.expm1(b), rel_tol=1e-9)
 
 
 def test_forecast_held_out_growth(spark):
     # A clean 3% daily growth: forecasting the last 14 days from the rest
-    # lands within 10% of the held-out averages.
+    # lands within 1% of the held-out days, and the interval holds them.
     values = [1000 * 1.03**i for i in range(90)]
     daily = _daily(spark, {"A": values})
     cut = START + dt.timedelta(days=75)
     got = models.case_forecast(rolling_new_cases_7d(daily), horizon=14, as_of=cut.isoformat()).orderBy("horizon").collect()
-    avg = [sum(values[max(0, i - 6): i + 1]) / 7 for i in range(len(values))]
     for r in got:
-        actual = avg[76 + r.horizon - 1]
-        assert abs(r.predicted_new_cases - actual) / actual < 0.1
+        actual = values[75 + r.horizon]
+        assert abs(r.predicted_new_cases - actual) / actual < 0.01
+        assert r.lower < actual < r.upper
+
+
+def test_wave_dates_of_reported_counts(spark):
+    # Made up: one province's cumulative reports follow a logistic curve with its midpoint on day 100.
+    counts = np.cumsum(_logistic_daily(200, 80000, 100, 0.1))
+    rows = [("A", None, START + dt.timedelta(days=i), float(c), 0.0, 0.0) for i, c in enumerate(counts, 1)]
+    names = "country_region string, province_state string, observation_date date, confirmed double, deaths double, recovered double"
+    (wave,) = models.growth_curve_fit(centred(robust_new_cases_7d(spark.createDataFrame(rows, names)))).collect()
+    assert abs((wave.midpoint_date - START).days - 100) <= 1
+    assert abs((wave.peak_date - START).days - 100) <= 1
 
 
 def test_clusters_group_same_shapes(spark):
@@ -86,7 +98,8 @@ def test_backtest_scores_every_cutoff(spark):
     # Made-up series: A grows 3% a day (the trend model fits it), B is flat.
     values_a = [1000 * 1.03**i for i in range(120)]
     values_b = [500.0] * 120
-    rows = models.forecast_backtest(rolling_new_cases_7d(_daily(spark, {"A": values_a, "B": values_b}))).collect()
+    daily = _daily(spark, {"A": values_a, "B": values_b})
+    rows = models.forecast_backtest(rolling_new_cases_7d(daily), daily).collect()
     by = {}
     for r in rows:
         by.setdefault(r.country_region, []).append(r)
@@ -106,10 +119,6 @@ def test_backtest_scores_every_cutoff(spark):
 
 
 def test_robust_signal_ignores_reversed_drops(spark):
-    import datetime as dt
-
-    from caseload.operators.series import robust_new_cases_7d
-
     # Made-up curated reports: one province grows by 10 a day, with a bogus
     # drop to 0 on day 20 and a bogus spike on day 30 that the next reports
     # reverse, and a skipped day.
