@@ -23,6 +23,7 @@ from caseload.functions.measures import (
     recovery_rate,
 )
 from caseload.operators.cleaning import REPORT_COLUMNS, dedupe_observations
+from caseload.session import scratch_dir
 
 TOTAL_NAMES = {"confirmed": "TotalConfirmed", "deaths": "TotalDeaths", "recovered": "TotalRecovered"}
 
@@ -66,11 +67,14 @@ def qualifying_countries(cleaned: DataFrame, threshold: float = 100000, inclusiv
 def qualifying_observations(cleaned: DataFrame, threshold: float = 100000, inclusive: bool = False) -> DataFrame:
     """Clean rows of qualifying countries, projected and in serial order.
 
-    A left-semi join against the (one row per country) qualifying set; the
-    small side is broadcast by adaptive execution from its measured size, and
-    skewed join partitions are split by the adaptive skew-join rule.
+    A left-semi join against the qualifying set, one row per country. The set
+    is written to a scratch folder first, so Spark knows its size when it plans
+    the join and doesn't shuffle the rows by country for a set it can broadcast.
     """
-    passing = qualifying_countries(cleaned, threshold, inclusive).select(F.col("country_region").alias("_q"))
+    spark = cleaned.sparkSession
+    folder = scratch_dir(spark, "qualifying-countries")
+    qualifying_countries(cleaned, threshold, inclusive).select(F.col("country_region").alias("_q")).write.parquet(folder)
+    passing = spark.read.parquet(folder)
     rows = cleaned.join(passing, country_key(cleaned["country_region"]) == F.col("_q"), "left_semi")
     return rows.select(*REPORT_COLUMNS).orderBy("sno")
 

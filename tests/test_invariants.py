@@ -76,6 +76,17 @@ def test_report_queries_run_no_python(spark, sf001, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_qualifying_rows_are_not_shuffled_by_country(spark, sf001):
+    # Whatever the size of the observations, only the written set of countries has to fit the threshold.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        plan = _plan(report_queries.qualifying_observations(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_continent_lookup_is_broadcast(spark, sf001):
     plan = _plan(report_queries.continent_lookup(spark, sf001))
     assert "BroadcastHashJoin" in plan
