@@ -16,45 +16,74 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import bpe, decontamination, quality_rules, repeats, simhash
+from caseload.llm import arrow, bpe, decontamination, quality_rules, repeats, simhash
 from caseload.llm.queries import word_piece_config
 from caseload.session import scratch_dir
 from caseload.sources.tables import table_path
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of the documents has."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that no quality rule rejects."""
-    ledger = quality_rules.rule_ledger(docs, ledger="quality_ledger")
-    failed = quality_rules.failures(F.col("quality_ledger"), quality_rules.POLICIES["strict"])
-    return ledger.filter(failed == 0).select(docs.columns)
+    """The documents that no quality rule rejects. NULL and empty texts go, as they have too few words."""
+    ledger = free_name(docs, "quality_ledger")
+    failed = quality_rules.failures(F.col(ledger), quality_rules.POLICIES["strict"])
+    return quality_rules.rule_ledger(docs, ledger=ledger).filter(failed == 0).drop(ledger)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; all others are in a group alone."""
-    copies = simhash.simhash_components(docs).filter("component != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates; all others are in a group alone.
+
+    Different texts may share an id: then a hash of the text decides. Of rows equal in id and text one stays. A
+    document without an id stays only if its group has none with one.
+    """
+    key = free_name(docs, "document_key")
+    identity = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"], F.xxhash64(docs["text"]).alias("hash"))
+    docs = docs.withColumn(key, identity)
+    is_copy = F.max(F.col(key) != F.col("component")).alias("is_copy")
+    known = simhash.simhash_components(docs, document=key).groupBy(key).agg(is_copy, F.count("*").alias("rows"))
+    known = known.filter("is_copy OR rows > 1").checkpoint()
+    kept = docs.join(known, key, "left_anti")
+    repeated = known.filter("NOT is_copy")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(docs.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
+
+
+def whole_characters(content: bytes) -> tuple[str]:
+    """The text of some bytes, without the parts of characters that a cut left."""
+    return (content.decode("utf-8", "ignore"),)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that stand earlier in the corpus; `n_chars` follows the text.
 
-    A cut may leave part of a character, which goes too.
+    A cut may leave part of a character, which goes too. Texts without such a passage stay as they are, also NULL.
     """
-    found = repeats.remove_repeats(docs, repeats="repeated")
-    left = F.regexp_replace(F.make_valid_utf8(F.col("repeated.kept").cast("string")), "�", "")
-    text = F.when(F.col("repeated.n_removed") > 0, left).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    repeated, left = free_name(docs, "repeated"), free_name(docs, "left")
+    # No character has this byte, so it keeps what stood before a cut apart from what stood behind it.
+    found = repeats.remove_repeats(docs, repeats=repeated, joint=b"\xff")
+    found = found.withColumn(left, arrow.for_each(F.col(repeated)["kept"], whole_characters, {"text": "string"}))
+    text = F.when(F.col(repeated)["n_removed"] > 0, F.col(left)["text"]).otherwise(F.col("text"))
+    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).drop(repeated, left)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that hold no passage of a benchmark item."""
+    overlap = free_name(docs, "benchmark_overlap")
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    found = decontamination.find_test_items(docs, benchmark, overlap="benchmark_overlap")
-    return found.filter("benchmark_overlap.n_hit = 0").select(docs.columns)
+    found = decontamination.find_test_items(docs, benchmark, overlap=overlap)
+    return found.filter(F.col(overlap)["n_hit"] == 0).drop(overlap)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The token ids of every document, packed as unsigned 32-bit little-endian integers."""
+    """The token ids of every document, packed as unsigned 32-bit little-endian integers; a NULL text has none."""
     encoded = bpe.encode_texts(docs, word_piece_config(), ids="token_ids")
     return encoded.select("doc_id", "token_ids.n_tokens", F.col("token_ids.packed").alias("token_ids"))
 
