@@ -48,7 +48,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     docs = docs.withColumn(key, identity)
     is_copy = F.max(F.col(key) != F.col("component")).alias("is_copy")
     known = simhash.simhash_components(docs, document=key).groupBy(key).agg(is_copy, F.count("*").alias("rows"))
-    known = known.filter("is_copy OR rows > 1").checkpoint()
+    # Written as a table, its size is known when the joins are planned, and the texts stay where they are if it's small.
+    folder = scratch_dir(spark, "copies")
+    known.filter("is_copy OR rows > 1").write.parquet(folder)
+    known = spark.read.parquet(folder)
     kept = docs.join(known, key, "left_anti")
     repeated = known.filter("NOT is_copy")
     if not repeated.isEmpty():
