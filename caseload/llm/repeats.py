@@ -213,7 +213,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _without(row: dict, joint: bytes) -> tuple[int, int, int, bytes]:
+def _without(row: dict, as_text: bool) -> tuple[int, int, int, bytes | str]:
     """The length of a text, the bytes and the runs of bytes that its spans remove, and what is left."""
     content, kept, end, runs = row["content"], [], 0, 0
     for span in sorted(row["spans"] or [], key=itemgetter("first")):
@@ -222,7 +222,8 @@ def _without(row: dict, joint: bytes) -> tuple[int, int, int, bytes]:
             runs += 1
         end = max(end, span["end"])
     kept.append(content[end:])
-    return len(content), len(content) - sum(map(len, kept)), runs, joint.join(kept)
+    left = "".join(part.decode("utf-8", "ignore") for part in kept) if as_text else b"".join(kept)
+    return len(content), len(content) - sum(map(len, kept)), runs, left
 
 
 def remove_repeats(
@@ -233,15 +234,14 @@ def remove_repeats(
     length: int = LENGTH,
     keep_first: bool = True,
     crowded: int = CROWDED,
-    joint: bytes = b"",
+    as_text: bool = False,
 ) -> DataFrame:
     """Every row of `docs` with a struct column `repeats`: n_bytes, n_removed, n_spans and the bytes `kept`.
 
     Removes every byte that lies in a string of `length` bytes of UTF-8 that also starts earlier: in a document
     with a smaller id, or before in the same one. With `keep_first` off, the first occurrence goes as well.
     Strings are judged on the input and never cross documents. As bytes are removed, `kept` may hold parts of a
-    character; `joint` takes the place of each removed run, so that two parts don't make a new one. NULL texts are
-    empty. Rows equal in id and text count as copies of each other; with `keep_first` all of them keep what no
+    character; with `as_text` it is a string, and these parts go too. NULL texts are empty. Rows equal in id and text count as copies of each other; with `keep_first` all of them keep what no
     other row has earlier. A column of the name `repeats` is replaced.
     """
     docs = docs.drop(repeats)
@@ -251,6 +251,6 @@ def remove_repeats(
     spans = _spans(searched, document, text, length, keep_first, crowded).groupBy(F.col("key").alias(f"{KEY}_found"))
     spans = spans.agg(F.collect_set(F.struct("first", "end")).alias(f"{KEY}_spans"))
     joined = docs.join(spans.hint("shuffle_hash"), F.col(KEY) == F.col(f"{KEY}_found"), "left")
-    fields = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "binary"}
+    fields = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "string" if as_text else "binary"}
     both = F.struct(arrow.utf8(joined, text).alias("content"), F.col(f"{KEY}_spans").alias("spans"))
-    return joined.withColumn(repeats, arrow.for_each(both, partial(_without, joint=joint), fields)).drop(KEY, f"{KEY}_found", f"{KEY}_spans")
+    return joined.withColumn(repeats, arrow.for_each(both, partial(_without, as_text=as_text), fields)).drop(KEY, f"{KEY}_found", f"{KEY}_spans")

@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseload.llm import arrow, bpe, decontamination, quality_rules, repeats, simhash
+from caseload.llm import bpe, decontamination, quality_rules, repeats, simhash
 from caseload.llm.queries import word_piece_config
 from caseload.session import scratch_dir
 from caseload.sources.tables import table_path
@@ -59,22 +59,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return kept.drop(key)
 
 
-def whole_characters(content: bytes) -> tuple[str]:
-    """The text of some bytes, without the parts of characters that a cut left."""
-    return (content.decode("utf-8", "ignore"),)
-
-
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that stand earlier in the corpus; `n_chars` follows the text.
 
     A cut may leave part of a character, which goes too. Texts without such a passage stay as they are, also NULL.
     """
-    repeated, left = free_name(docs, "repeated"), free_name(docs, "left")
-    # No character has this byte, so it keeps what stood before a cut apart from what stood behind it.
-    found = repeats.remove_repeats(docs, repeats=repeated, joint=b"\xff")
-    found = found.withColumn(left, arrow.for_each(F.col(repeated)["kept"], whole_characters, {"text": "string"}))
-    text = F.when(F.col(repeated)["n_removed"] > 0, F.col(left)["text"]).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).drop(repeated, left)
+    repeated = free_name(docs, "repeated")
+    found = repeats.remove_repeats(docs, repeats=repeated, as_text=True)
+    text = F.when(F.col(repeated)["n_removed"] > 0, F.col(repeated)["kept"]).otherwise(F.col("text"))
+    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).drop(repeated)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
