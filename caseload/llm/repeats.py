@@ -241,8 +241,9 @@ def remove_repeats(
     Removes every byte that lies in a string of `length` bytes of UTF-8 that also starts earlier: in a document
     with a smaller id, or before in the same one. With `keep_first` off, the first occurrence goes as well.
     Strings are judged on the input and never cross documents. As bytes are removed, `kept` may hold parts of a
-    character; with `as_text` it is a string, and these parts go too. NULL texts are empty. Rows equal in id and text count as copies of each other; with `keep_first` all of them keep what no
-    other row has earlier. A column of the name `repeats` is replaced.
+    character; with `as_text` it is a string, and these parts go too. NULL texts are empty. Rows equal in id and
+    text count as copies of each other; with `keep_first` all of them keep what no other row has earlier. A column
+    of the name `repeats` is replaced.
     """
     docs = docs.drop(repeats)
     # The search and the last step join the same rows by the same key, so Spark can shuffle the texts once.
