@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,3 +109,25 @@ def merge_curated(spark: SparkSession, cleaned_batch: DataFrame, table_path: str
     :func:`caseload.operators.merge.merge_latest`)."""
     candidates = curation_candidates(cleaned_batch).withColumn("month", _month())
     merge_latest(spark, candidates, table_path, CURATED_TABLE_SCHEMA, KEY, recency, "month")
+
+
+def merge_history(spark: SparkSession, cleaned_batch: DataFrame, table_path: str) -> None:
+    """Merge a batch of clean rows into a table that keeps every version of a
+    report: per key and ``last_update`` the row with the highest serial."""
+    candidates = curation_candidates(cleaned_batch).withColumn("month", _month())
+    merge_latest(spark, candidates, table_path, CURATED_TABLE_SCHEMA, (*KEY, "last_update"), lambda: F.col("sno"), "month")
+
+
+def read_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The versions written by :func:`merge_history`, numbered per key from the
+    oldest, each valid until the next one.  Numbers and ends are derived on
+    reading, so a late version needs no change to its neighbours."""
+    versions = Window.partitionBy(*KEY).orderBy(F.col("last_update").asc_nulls_first())
+    return spark.read.schema(CURATED_TABLE_SCHEMA).parquet(table_path).select(
+        *KEY,
+        F.row_number().over(versions).alias("version"),
+        "sno",
+        F.col("last_update").alias("valid_from"),
+        F.lead("last_update").over(versions).alias("valid_to"),
+        *MEASURES,
+    )

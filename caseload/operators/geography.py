@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.measures import country_key, mortality_rate, scale_units
+from caseload.functions.text import fold_text
 
 UNKNOWN = "Unknown"
 
@@ -80,3 +81,41 @@ def unmapped_countries(cleaned: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     dim = lookup.select(F.col("country_region").alias("_lk_country"))
     return counts.join(dim, F.col("country_region") == F.col("_lk_country"), "left_anti")
+
+
+def country_dimension(raw: DataFrame, lookup: DataFrame, requested: DataFrame) -> DataFrame:
+    """One row per country, uniting spellings that differ in case, outer white
+    space or Unicode form over the observations, the continent lookup and the
+    fetch list.
+
+    ``country`` is the lookup's spelling, else the fetch list's, else the most
+    frequent one; ties go to the first in code-point order.  Rows are counted
+    per text first, so only distinct texts are folded.
+    """
+    none = F.lit(None).cast("string")
+    texts = (
+        raw.groupBy(F.col("country_region").alias("text")).agg(F.count("*").alias("rows"))
+        .select("text", "rows", none.alias("continent"), F.lit(2).alias("source"))
+        .union(lookup.select("country_region", F.lit(0).cast("bigint"), "continent", F.lit(0)))
+        .union(requested.select("Country", F.lit(0).cast("bigint"), none, F.lit(1)))
+        .groupBy("text")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.max("continent").alias("continent"),
+            F.min("source").alias("source"),
+            F.bool_or(F.col("source") == 1).alias("requested"),
+        )
+    )
+    frequency = F.when(F.col("source") == 2, -F.col("rows")).otherwise(0)
+    best = F.min(F.struct("source", frequency.alias("frequency"), "text", "continent"))
+    folded = texts.filter("text IS NOT NULL").withColumn("folded", fold_text("text")).filter("folded != ''")
+    return folded.groupBy("folded").agg(
+        best.alias("_best"), F.count("*").alias("spellings"), F.sum("rows").alias("rows"), F.bool_or("requested").alias("requested")
+    ).select(
+        "folded",
+        F.col("_best.text").alias("country"),
+        F.coalesce("_best.continent", F.lit(UNKNOWN)).alias("continent"),
+        "spellings",
+        "rows",
+        "requested",
+    )

@@ -9,6 +9,7 @@ bound; neither grows with the volume of raw reports.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -433,3 +434,54 @@ def province_current_summary(curated: DataFrame) -> DataFrame:
         F.col("recovered").alias("TotalRecovered"),
     )
     return with_rates(snap)
+
+
+def outbreak_alerts(daily: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Days on which a country reports far more new cases than shortly before.
+
+    The baseline is the seven calendar days that end three days earlier, so
+    that a rise doesn't raise its own baseline; days without a report count
+    as 0.  ``score`` is the distance from the baseline's mean in sample
+    standard deviations.  Days above ``limit`` are returned.  A country's first
+    nine days and days after a constant baseline have no score.
+    """
+    by_country = Window.partitionBy("country_region")
+    reported = F.collect_list("new_confirmed").over(by_country.orderBy(_day_index()).rangeBetween(-9, -3))
+    scored = daily.select(
+        "country_region",
+        "date",
+        "new_confirmed",
+        F.concat(reported, F.array_repeat(F.lit(0.0), 7 - F.size(reported))).alias("_baseline"),
+        F.min("date").over(by_country).alias("_first"),
+    ).filter((F.datediff("date", "_first") >= 9) & (F.array_min("_baseline") < F.array_max("_baseline")))
+    zero = F.lit(0.0)
+    scored = scored.withColumn("baseline_mean", F.aggregate("_baseline", zero, lambda total, x: total + x) / 7.0)
+    squares = F.aggregate("_baseline", zero, lambda total, x: total + F.pow(x - F.col("baseline_mean"), F.lit(2.0)))
+    scored = scored.withColumn("baseline_sd", F.sqrt(squares / 6.0))
+    scored = scored.withColumn("score", (F.col("new_confirmed") - F.col("baseline_mean")) / F.col("baseline_sd"))
+    return scored.filter(F.round("score", 9) > limit).drop("_baseline", "_first")
+
+
+# The share of onward infections 1, 2, ... days after a case.
+INFECTION_WEIGHTS = (0.05, 0.10, 0.15, 0.18, 0.16, 0.13, 0.10, 0.06, 0.04, 0.03)
+
+
+def reproduction_number(daily: DataFrame, weights: Sequence[float] = INFECTION_WEIGHTS) -> DataFrame:
+    """How many people each case infects, per country and calendar day.
+
+    A day's pressure is the number of infections to expect from earlier cases
+    if each infected one person.  The reproduction number is new cases over
+    pressure, both summed over the seven days up to the day; NULL without
+    pressure.  Negative values and days without a report count as 0.
+    """
+    w = Window.partitionBy("country_region").orderBy("date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.col("date"))
+    days = daily.select("country_region", F.col("date").alias("_reported"), "new_confirmed", until.alias("_until"))
+    days = days.select("country_region", "_reported", "new_confirmed", F.explode(F.sequence("_reported", "_until")).alias("date"))
+    new_cases = F.when(F.col("date") == F.col("_reported"), F.greatest("new_confirmed", F.lit(0.0))).otherwise(0.0)
+    days = days.select("country_region", "date", new_cases.alias("_cases"))
+    pressure = sum((F.lag("_cases", k, 0.0).over(w) * weight for k, weight in enumerate(weights, 1)), F.lit(0.0))
+    week = w.rowsBetween(-6, 0)
+    return days.withColumn("_pressure", pressure).select(
+        "country_region", "date", F.sum("_cases").over(week).alias("cases_7d"), F.sum("_pressure").over(week).alias("pressure_7d")
+    ).withColumn("reproduction_number", F.when(F.col("pressure_7d") > 0, F.col("cases_7d") / F.col("pressure_7d")))

@@ -411,3 +411,76 @@ SELECT country_region, province_state, latest_date,
             ELSE 'Low' END AS MortalityCategory
 FROM latest
 """
+
+
+def observations_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the observation table into a new history table and read every version of each report."""
+    table = scratch_dir(spark, "observations-history")
+    curation.merge_history(spark, cleaning.clean_observations(tables.observations(spark, tables_dir)), table)
+    return curation.read_history(spark, table)
+
+
+OBSERVATIONS_HISTORY_SQL = f"""
+WITH {_CURATED_CTE},
+versions AS (
+  SELECT DISTINCT ON (country_region, province_state, observation_date, last_update) *
+  FROM typed WHERE observation_date IS NOT NULL
+  ORDER BY country_region, province_state, observation_date, last_update, sno DESC
+)
+SELECT country_region, province_state, observation_date, CAST(row_number() OVER w AS INTEGER) AS version, sno,
+       last_update AS valid_from, lead(last_update) OVER w AS valid_to, confirmed, deaths, recovered
+FROM versions
+WINDOW w AS (PARTITION BY country_region, province_state, observation_date ORDER BY last_update NULLS FIRST)
+"""
+
+
+def outbreak_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with far more new cases than the country's recent days."""
+    return series.outbreak_alerts(_daily(spark, tables_dir))
+
+
+OUTBREAK_ALERTS_SQL = f"""
+WITH {_CURATED_CTE},
+bounds AS (SELECT country_region, min(date) AS first_date FROM daily GROUP BY 1),
+baselines AS (
+  SELECT d.country_region, d.date, d.new_confirmed, avg(coalesce(b.new_confirmed, 0)) AS baseline_mean,
+         stddev_samp(coalesce(b.new_confirmed, 0)) AS baseline_sd,
+         min(coalesce(b.new_confirmed, 0)) AS low, max(coalesce(b.new_confirmed, 0)) AS high
+  FROM daily d JOIN bounds USING (country_region) CROSS JOIN range(3, 10) r(back)
+  LEFT JOIN daily b ON b.country_region = d.country_region AND b.date = d.date - CAST(r.back AS INTEGER)
+  WHERE d.date - first_date >= 9 GROUP BY 1, 2, 3
+)
+SELECT country_region, date, new_confirmed, baseline_mean, baseline_sd, (new_confirmed - baseline_mean) / baseline_sd AS score
+FROM baselines WHERE low < high AND round((new_confirmed - baseline_mean) / baseline_sd, 9) > 3
+"""
+
+
+def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people each case infects, per country and day."""
+    return series.reproduction_number(_daily(spark, tables_dir))
+
+
+REPRODUCTION_NUMBER_SQL = f"""
+WITH {_CURATED_CTE},
+days AS (
+  SELECT country_region, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM daily GROUP BY 1
+),
+cases AS (
+  SELECT country_region, date, greatest(coalesce(new_confirmed, 0), 0) AS cases FROM days LEFT JOIN daily USING (country_region, date)
+),
+weights AS (
+  SELECT unnest(range(1, 11)) AS k, unnest([0.05, 0.10, 0.15, 0.18, 0.16, 0.13, 0.10, 0.06, 0.04, 0.03]) AS weight
+),
+pressures AS (
+  SELECT c.country_region, c.date, c.cases, sum(coalesce(p.cases, 0) * CAST(weight AS DOUBLE) ORDER BY k) AS pressure
+  FROM cases c CROSS JOIN weights
+  LEFT JOIN cases p ON p.country_region = c.country_region AND p.date = c.date - CAST(k AS INTEGER)
+  GROUP BY 1, 2, 3
+),
+sums AS (
+  SELECT c.country_region, c.date, sum(p.cases) AS cases_7d, sum(p.pressure ORDER BY p.date) AS pressure_7d
+  FROM pressures c JOIN pressures p ON p.country_region = c.country_region AND p.date BETWEEN c.date - 6 AND c.date
+  GROUP BY 1, 2
+)
+SELECT *, CASE WHEN pressure_7d > 0 THEN cases_7d / pressure_7d END AS reproduction_number FROM sums
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseload.operators import approx, cleaning, quality
+from caseload.operators import approx, cleaning, geography, quality
 from caseload.sources import tables
 
 _CLEANED_CTE = """
@@ -143,3 +143,32 @@ def approx_countries_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mortality_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of row mortality rates."""
     return approx.mortality_rate_quantiles(_raw(spark, tables_dir))
+
+
+def country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per country, with its spellings in all tables united."""
+    return geography.country_dimension(
+        _raw(spark, tables_dir), tables.continent_map(spark, tables_dir), tables.request_countries(spark, tables_dir)
+    )
+
+
+COUNTRY_DIMENSION_SQL = """
+WITH texts AS (
+  SELECT country_region AS text, count(*) AS rows, 2 AS source FROM observations GROUP BY 1
+  UNION ALL SELECT country_region, 0, 0 FROM continent_map
+  UNION ALL SELECT Country, 0, 1 FROM request_countries
+),
+spelled AS (
+  SELECT text, lower(trim(nfc_normalize(text))) AS folded, sum(rows) AS rows, min(source) AS source,
+         bool_or(source = 1) AS requested
+  FROM texts WHERE text IS NOT NULL GROUP BY 1
+),
+best AS (
+  SELECT DISTINCT ON (folded) folded, text AS country FROM spelled WHERE folded <> ''
+  ORDER BY folded, source, CASE WHEN source = 2 THEN -rows ELSE 0 END, text
+)
+SELECT folded, country, coalesce(any_value(m.continent), 'Unknown') AS continent, count(*) AS spellings,
+       CAST(sum(rows) AS BIGINT) AS rows, bool_or(requested) AS requested
+FROM spelled JOIN best USING (folded) LEFT JOIN continent_map m ON m.country_region = country
+GROUP BY 1, 2
+"""

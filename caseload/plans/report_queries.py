@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseload.operators import cleaning, geography, rankings, summary
+from caseload.plans.sql_views import report_views, sql_views
 from caseload.sources import tables
 
 # Shared DuckDB prelude: the clean rows of the observation table.
@@ -378,3 +379,26 @@ SELECT country_region, TotalDeaths / 100000 AS "TotalDeaths(Lks)",
 FROM summary WHERE TotalConfirmed > 0
 ORDER BY TotalDeaths / TotalConfirmed * 100 DESC, country_region LIMIT 5
 """
+
+
+# Runs in Spark over the report's views, and in DuckDB as the reference below.
+_PROVINCE_SHARES = """
+SELECT country_region, province_state, Confirmed, Deaths, Confirmed / TotalConfirmed * 100 AS ConfirmedShare,
+       CASE WHEN TotalDeaths <> 0 THEN Deaths / TotalDeaths * 100 END AS DeathsShare
+FROM (
+  SELECT country_region, province_state, sum(confirmed) AS Confirmed, sum(deaths) AS Deaths
+  FROM cleaned_observations GROUP BY country_region, province_state
+) provinces JOIN country_summary USING (country_region)
+"""
+
+
+def province_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each province's share of its summary country's totals, in SQL over the report's views."""
+    return sql_views(spark, _PROVINCE_SHARES, report_views(_cleaned(spark, tables_dir), _summary(spark, tables_dir)))
+
+
+PROVINCE_SHARES_SQL = f"""
+WITH {_CLEANED_CTE}, {_SUMMARY_CTE},
+cleaned_observations AS (SELECT * FROM cleaned), country_summary AS ({_SUMMARY_SELECT})
+{_PROVINCE_SHARES}
+"""

@@ -28,6 +28,9 @@ CASES = [
     ("doubling_time", q.DOUBLING_TIME_SQL),
     ("days_since_100_cases", q.DAYS_SINCE_100_CASES_SQL),
     ("fatality_rate_28d", q.FATALITY_RATE_28D_SQL),
+    ("observations_history", q.OBSERVATIONS_HISTORY_SQL),
+    ("outbreak_alerts", q.OUTBREAK_ALERTS_SQL),
+    ("reproduction_number", q.REPRODUCTION_NUMBER_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     ("country_name_variants", q.COUNTRY_NAME_VARIANTS_SQL),
     ("measure_quality_counts", q.MEASURE_QUALITY_COUNTS_SQL),
     ("observations_quarantine", q.OBSERVATIONS_QUARANTINE_SQL),
+    ("country_dimension", q.COUNTRY_DIMENSION_SQL),
 ]
 
 

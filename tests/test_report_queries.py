@@ -23,6 +23,7 @@ CASES = [
     ("latest_date", q.LATEST_DATE_SQL),
     ("latest_date_calendar", q.LATEST_DATE_CALENDAR_SQL),
     ("active_by_country", q.ACTIVE_BY_COUNTRY_SQL),
+    ("province_shares", q.PROVINCE_SHARES_SQL),
 ]
 
 ORDERED = [
