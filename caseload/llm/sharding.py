@@ -1,15 +1,17 @@
 """Deals documents into shards of equal row counts that keep equal texts together, by label propagation.
 
 Documents start in balanced shards. In each round a group of equal texts looks where most of its members are,
-and the others want to go there. A move is always an exchange: with a document that wants to go the opposite
-way, or with one that has no equals and doesn't mind. So quotas between two shards follow from how many want to
-move and how many don't mind, and the shards' sizes never change. Only these counts, at most one for each pair
-of shards, pass through the driver.
+and the others want to go there. Between shards with equally many a hash decides, anew in each round, so that
+wishes run both ways. A move is always an exchange: with a document that wants to go the opposite way, with one
+that has no equals and doesn't mind, or in a ring of several shards. So quotas between two shards follow from how
+many want to move and how many don't mind, and the shards' sizes never change. Only these counts, at most one for
+each pair of shards, pass through the driver.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,9 +51,33 @@ def exchange_quotas(moves: Counter, free: Counter) -> tuple[dict, dict]:
         extra = min(max(count - back, 0), left[b])
         left[b] -= extra
         allowed[a, b], returned[b, a] = min(count, back + extra), extra
+    waiting = Counter({pair: count - allowed[pair] for pair, count in moves.items() if count > allowed[pair]})
+    for a, b in sorted(waiting):
+        while waiting[a, b] and (way := _way_back(waiting, left, a, b)):
+            ring, end = [(a, b), *pairwise(way)], way[-1]
+            count = min(waiting[pair] for pair in ring)
+            if end != a:
+                count = min(count, left[end])
+                left[end] -= count
+                returned[end, a] = returned.get((end, a), 0) + count
+            for pair in ring:
+                waiting[pair] -= count
+                allowed[pair] += count
     return allowed, returned
 
 
+def _way_back(waiting: Counter, left: Counter, a: int, b: int) -> list[int] | None:
+    """The shortest way from b along waiting moves to a, or to a shard with a free document, which can go to a."""
+    ways, seen = [[b]], {b}
+    for way in ways:
+        if way[-1] == a or left[way[-1]]:
+            return way
+        following = sorted(y for (x, y), count in waiting.items() if x == way[-1] and count and y not in seen)
+        seen.update(following)
+        ways += [[*way, y] for y in following]
+    return None
+
+
 def _shards_after(state: DataFrame, moves: dict, returned: dict, rows: int) -> DataFrame:
     """Applies the quotas: the first documents of each kind move, the others stay."""
     spark = state.sparkSession
@@ -99,16 +125,19 @@ def balanced_shards(
     shard = (F.col("number") % shards).cast("int").alias("shard")
     state = state.withColumn("hash", F.xxhash64("block")).select(*STATE[:-1], shard).checkpoint()
 
-    for _ in range(rounds):
+    for number in range(rounds):
         members = state.filter("linked").groupBy("block", "shard").count()
-        wishes = members.groupBy("block").agg(F.max_by("shard", F.struct("count", "shard")).alias("wish"))
+        tie = F.xxhash64("block", "shard", F.lit(number))
+        wishes = members.groupBy("block").agg(F.max_by("shard", F.struct("count", tie)).alias("wish"))
         wishing = state.join(wishes, "block", "left").withColumn("wish", F.coalesce(F.when(F.col("linked"), F.col("wish")), "shard"))
         wishing = wishing.checkpoint()
         found = wishing.groupBy("shard", "wish", "linked").count().collect()
         moves = Counter({(r["shard"], r["wish"]): r["count"] for r in found if r["shard"] != r["wish"]})
         allowed, returned = exchange_quotas(moves, Counter({r["shard"]: r["count"] for r in found if not r["linked"]}))
-        if not any(allowed.values()):
+        if not moves:
             break
+        if not any(allowed.values()):
+            continue
         state = _shards_after(wishing, allowed, returned, rows).checkpoint()
 
     slotted = numbered(state, ["shard"], "hash", "document", rows)

@@ -162,6 +162,28 @@ def test_shards_are_even_and_keep_copies_together(spark, sf001, none):
     assert sharding.balanced_shards(none).count() == 0
 
 
+def test_copies_stay_together_where_every_text_has_one(spark):
+    docs = spark.range(4800).selectExpr("id AS doc_id", "concat('text ', id % 2400) AS text")
+    rows = sharding.balanced_shards(docs).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {200}
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r.doc_id % 2400].add(r.shard)
+    assert sum(len(own) > 1 for own in shards.values()) < sharding.SHARDS
+
+
+def test_exchanges_keep_the_shards_sizes():
+    # A ring of wishes, and a chain that ends where a document without equals is free to go.
+    for moves, free in [({(0, 1): 5, (1, 2): 4, (2, 0): 7}, {}), ({(0, 1): 3, (1, 2): 3}, {2: 2})]:
+        allowed, returned = sharding.exchange_quotas(Counter(moves), Counter(free))
+        flow = Counter()
+        for (a, b), count in [*allowed.items(), *returned.items()]:
+            flow[a] -= count
+            flow[b] += count
+        assert not any(flow.values()) and any(allowed.values())
+        assert all(count <= moves[pair] for pair, count in allowed.items())
+
+
 def test_licenses(spark, sf0001):
     notice = "Released under the MIT License."
     # Made up for the test.
