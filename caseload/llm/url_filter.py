@@ -1,9 +1,9 @@
 """Allows or blocks pages by rules on their urls, and by the company that their hosts keep.
 
 Where no rule fits, trust decides. It spreads from hosts with allowed pages along the links between hosts, as in a
-PageRank that always starts over from these seeds. Distrust spreads from hosts with blocked pages against the
-links: who links to a bad host is suspect. A host is blocked if it has more distrust than trust. Domains and their
-subdomains count as linked to each other.
+PageRank that always starts over from these seeds, until it has settled on every host. Distrust spreads from hosts
+with blocked pages against the links: who links to a bad host is suspect. A host is blocked if it has more distrust
+than trust. Domains and their subdomains count as linked to each other.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from caseload.session import checkpoint_root
 
-ROUNDS = 8
 DAMPING = 0.85
+#: Trust has settled when four more rounds change no host's value by more than this part of it.
+TOLERANCE = 1e-4
+#: Smaller values, thousands of links away from any seed, are at the limit of what a double can hold.
+LEAST = 1e-300
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,8 +53,9 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 def host_links(pages: DataFrame, html: str) -> DataFrame:
     """The links (source, target, links) between different hosts: from their pages, and along domain names."""
-    found = F.regexp_extract_all(F.col(html), F.lit(r"""(?i)<a\s[^>]*href\s*=\s*["']?([a-z]+://[^"'<>\s]+)"""), F.lit(1))
-    target = F.explode(F.transform(found, host_of))
+    found = F.regexp_extract_all(F.col(html), F.lit(r"""(?i)<a\s[^>]*href\s*=\s*["']?(?:[a-z]+:)?(//[^"'<>\s]+)"""), F.lit(1))
+    # A link may leave out the scheme, as in `//host/path`.
+    target = F.explode(F.transform(found, lambda link: host_of(F.concat(F.lit(":"), link))))
     links = pages.select(F.col("host").alias("source"), target.alias("target")).groupBy("source", "target")
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
     domains = pages.select("host").distinct().select(F.explode(F.array("host", parent)).alias("host")).distinct()
@@ -62,7 +66,15 @@ def host_links(pages: DataFrame, html: str) -> DataFrame:
     return together.groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def host_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def _next_round(ways: DataFrame, start: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The values after one more round, in which every host passes its own on and the seeds get theirs again."""
+    arriving = ways.join(ranks.withColumnRenamed("host", "source"), ["good", "source"])
+    arriving = arriving.select("good", F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("value")).alias("value"))
+    again = start.select("good", "host", ((1 - DAMPING) * F.col("value")).alias("value"))
+    return arriving.union(again).groupBy("good", "host").agg(F.sum("value").alias("value"))
+
+
+def host_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The trust and distrust of every host that any reaches; `seeds` has host, trust and distrust."""
     checkpoint_root(links.sparkSession)
     # One list of ways serves both: trust goes with the links, distrust against them.
@@ -76,14 +88,15 @@ def host_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> Data
         seeds.select(F.lit(False), "host", F.col("distrust"))
     )
     start = start.filter("value > 0").checkpoint()
-    ranks = start
-    for done in range(1, rounds + 1):
-        arriving = ways.join(ranks.withColumnRenamed("host", "source"), ["good", "source"])
-        arriving = arriving.select("good", F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("value")).alias("value"))
-        again = start.select("good", "host", ((1 - DAMPING) * F.col("value")).alias("value"))
-        ranks = arriving.union(again).groupBy("good", "host").agg(F.sum("value").alias("value"))
-        if done % 4 == 0:
-            ranks = ranks.checkpoint()
+    ranks, settled = start, False
+    while not settled:
+        before = ranks.withColumnRenamed("value", "before")
+        for _ in range(4):
+            ranks = _next_round(ways, start, ranks)
+        ranks = ranks.checkpoint()
+        change = F.abs(F.col("value") - F.coalesce("before", F.lit(0.0)))
+        changed = ranks.join(before, ["good", "host"], "left").filter(change > F.greatest(tolerance * F.col("value"), F.lit(LEAST)))
+        settled = changed.isEmpty()
     good, value = F.col("good"), F.col("value")
     return ranks.groupBy("host").agg(
         F.sum(F.when(good, value).otherwise(0.0)).alias("trust"), F.sum(F.when(good, 0.0).otherwise(value)).alias("distrust")

@@ -29,6 +29,13 @@ def test_page_verdicts(spark):
     assert url_filter.judge_pages(pages.limit(0), RULES).count() == 0
 
 
+def test_distrust_reaches_distant_hosts(spark):
+    # Each host links to the next one, without naming a scheme; the last one is bad.
+    rows = [(k, f"http://h{k}.com/", f'<a href="//h{k + 1}.com/x">x</a>') for k in range(14)] + [(14, "http://h14.com/", '<a href="//bad.org">x</a>')]
+    pages = spark.createDataFrame([*rows, (15, "http://bad.org/", None)], "page_id int, url string, html string")
+    assert {r.verdict for r in url_filter.judge_pages(pages, RULES).collect()} == {"block"}
+
+
 def test_formatting_can_be_read_back(spark):
     rows = [
         (1, 1, "assistant", "b"), (1, 0, "user", "<|end|> <~|end|>"), (1, 2, "assistant", None),
