@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
+from operator import eq
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ WINDOW = 8
 BLANKS = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations", "n_echoes")
 
 
 class Rule(NamedTuple):
@@ -37,6 +38,7 @@ RULES = (
     Rule("exclamations", lambda m: 10 * m["n_exclamations"] > 3 * m["n_words"]),
     Rule("duplicate_lines", lambda m: 10 * m["n_dup_lines"] > 7 * m["n_lines"]),
     Rule("word_length", lambda m: ~m["word_chars"].between(2 * m["n_words"], 15 * m["n_words"])),
+    Rule("echoes", lambda m: 5 * m["n_echoes"] > m["n_words"]),
 )
 BASE = ("few_words", "repeated_passages")
 
@@ -62,7 +64,7 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 
 def measure_text(text: bytes) -> tuple[int, ...]:
-    """The values of MEASURES for one text."""
+    """The values of MEASURES for one text; echoes are words that equal the word before them."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
@@ -73,6 +75,7 @@ def measure_text(text: bytes) -> tuple[int, ...]:
         repeated_words(words),
         len(lines),
         text.count(b"!"),
+        sum(map(eq, words, words[1:])),
     )
 
 

@@ -48,6 +48,14 @@ def test_ledger_and_ablations(docs, none):
     assert quality_rules.rule_ledger(none).count() == 0
 
 
+def test_words_said_over_and_over_fail(spark):
+    # Made up for the test: words repeated in runs too short for a passage, and prose with a doubled word.
+    junk = " ".join(f"{word} " * 6 for word in "this thing makes no sense at all".split())
+    docs = spark.createDataFrame([(1, junk), (2, "he said that that was all " + " ".join(map(str, range(100, 130))))], "doc_id int, text string")
+    failed = {r.doc_id: r.ledger.failed for r in quality_rules.rule_ledger(docs).collect()}
+    assert failed == {1: quality_rules.rule_mask(["echoes"]), 2: 0}
+
+
 def components(prints, distance):
     """The smallest id reachable over fingerprints that differ in up to `distance` bits."""
     root = {k: k for k in prints}
