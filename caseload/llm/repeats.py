@@ -189,13 +189,20 @@ def _spans(docs: DataFrame, document: str, text: str, length: int, keep_first: b
     )
     marks = _stored(marks.filter("repeated OR compared"), "shared-regions")
 
+    again = not marks.filter("compared").groupBy("key", "start").count().filter("count > 1").isEmpty()
+
     def parts(which: Column) -> DataFrame:
         region = F.struct("anchor", "start", "starts", "ahead")
-        wanted = marks.filter(F.col("compared") & which).groupBy("key").agg(F.collect_set(region).alias("wanted"))
+        wanted = marks.filter(F.col("compared") & which).groupBy("key").agg(F.collect_set(region).alias("wanted"), F.count("*").alias("marks"))
+        wanted = wanted.withColumn("again", F.col("marks") > F.size("wanted"))
         content = docs[text].cast("binary")
         cut = F.transform("wanted", lambda w: w.withField("content", F.substring(content, w["start"] + 1, w["starts"] + length - 1)))
         joined = docs.join(wanted.hint("shuffle_hash"), docs[KEY] == wanted["key"])
-        return joined.select(docs[document].alias("document"), wanted["key"], F.inline(cut))
+        found = joined.select(docs[document].alias("document"), wanted["key"], "again", F.inline(cut))
+        if again:
+            # Rows equal in id and text share a key. One stands for all of them, or they'd pass for copies of each other.
+            found = found.filter("NOT again").union(found.filter("again").distinct())
+        return found.drop("again")
 
     whole = marks.filter("repeated").select("key", F.col("start").alias("first"), (F.col("start") + F.col("starts") + length - 1).alias("end"))
     few = parts(F.col("kinds") <= crowded).repartition("anchor").sortWithinPartitions("anchor")

@@ -108,6 +108,18 @@ def test_remove_repeats(docs, keep_first, crowded):
     assert kept == without_repeats([(text or "").encode() for text in TEXTS], 40, keep_first)
 
 
+@pytest.mark.parametrize("crowded", [50_000, 1])
+def test_repeated_rows_keep_the_first_passage(spark, crowded):
+    # Made up for the test: two equal rows, and a later document that shares the middle of their text.
+    shared = LONG[2000:2300]
+    first, later = f"{LONG[:200]} {shared} {LONG[500:700]}", f"{LONG[900:1100]} {shared} {LONG[1300:1500]}"
+    docs = spark.createDataFrame([(1, first), (1, first), (2, later)], "doc_id int, text string")
+    found = repeats.remove_repeats(docs, length=100, crowded=crowded, as_text=True).collect()
+    expected = without_repeats([first.encode(), later.encode()], 100, True)
+    assert sorted((r.doc_id, r.repeats.kept) for r in found) == [(1, first), (1, first), (2, expected[1].decode())]
+    assert len(expected[1]) < len(later)
+
+
 def test_remove_repeats_of_nothing(none):
     assert repeats.remove_repeats(none).count() == 0
 
