@@ -1,8 +1,9 @@
-"""Finds licence notices in documents with a classifier of paragraphs, in DataFrame operations only.
+"""Finds licence notices in documents with a classifier of passages, in DataFrame operations only.
 
-A logistic regression over the words and word pairs of a paragraph names a licence family or none. It learns from
-paragraphs of the corpus that quote a family's notice, and from others. Some of these are held back to calibrate
-how sure the classifier must be. What it names is confirmed by comparison with the family's notice.
+A logistic regression over the words and word pairs of a passage tells how likely it gives notice of each licence
+family. It learns from passages of the corpus that hold a family's notice, and from others. Some of these are held
+back to calibrate, for each family, how sure the classifier must be. What it names is confirmed by comparison with
+the family's notices. Punctuation, case and line breaks never matter.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -19,113 +21,182 @@ from pyspark.sql import functions as F
 
 from caseload.session import checkpoint_root
 
-#: A typical notice of each licence family.
+
+class Family(NamedTuple):
+    """The names that follow `under the` or the like in short notices, and longer notices.
+
+    Of a longer notice, the parts in brackets must be there word for word, and SIMILARITY of its terms in all.
+    """
+
+    names: tuple[str, ...]
+    texts: tuple[str, ...] = ()
+
+
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": Family(
+        ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0", "Apache Version 2.0"),
+        ("[Apache License Version 2.0, January 2004]",),
+    ),
+    "BSD-3-Clause": Family(
+        ("BSD-style license", "BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"),
+        (
+            "Neither the name of the copyright holder nor the names of its contributors may be used to [endorse or promote "
+            "products derived from this software without specific prior written permission]",
+        ),
+    ),
+    "CC-BY-NC-4.0": Family(("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0")),
+    "CC-BY-SA-4.0": Family(("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0")),
+    "GPL-3.0": Family(
+        ("GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL version 3", "GNU GPL v3", "GNU GPLv3",
+         "GPL version 3", "GPLv3", "GPL v3", "GPL 3.0"),
+        (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General Public "
+            "License as published by] the Free Software Foundation, either [version 3 of the License], or (at your option) any "
+            "later version.",
+            "[GNU General Public License Version 3, 29 June 2007]",
+        ),
+    ),
+    "MIT": Family(
+        ("MIT License",),
+        (
+            "[License: MIT]",
+            "[License-Identifier: MIT]",
+            "[licensed under MIT]",
+            "[Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files] (the \"Software\"), to deal in the Software without restriction",
+        ),
+    ),
+    "MPL-2.0": Family(
+        ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL v2.0"),
+    ),
 }
+#: What stands before a licence's name where a notice is given, in words without punctuation.
+LEADS = "(?:(?:under|governed by|terms of|conditions of)(?: (?:the|a|an|terms|and|conditions|of))*|license identifier|license)"
 FEATURES = 1 << 12
-#: The classifier learns from up to so many paragraphs of each family, and as many of none.
+#: The classifier learns from up to so many passages of each family, and as many of none.
 EXAMPLES = 500
 SIMILARITY = 0.8
-
-
-def terms(text: Column) -> Column:
-    """The words of a text in lower case, and its pairs of neighbouring words."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
-    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+#: The words of a passage. Longer paragraphs are cut into passages that overlap by half, more than any notice has.
+PASSAGE = 128
 
 
 def _words(notice: str) -> list[str]:
-    return [word for word in re.split(r"[^\w]+", notice.lower()) if word]
+    return re.findall(r"[^\W_]+", notice.lower())
 
 
-def telling_words(notice: str, similarity: float = SIMILARITY) -> set[str]:
-    """Words of a notice, the longest first, without which no text reaches the similarity to it."""
-    words = _words(notice)
-    pairs = list(pairwise(words))
-    chosen: set[str] = set()
-    for word in sorted(words, key=len, reverse=True):
-        left = sum(w not in chosen for w in words) + sum(not chosen & {*pair} for pair in pairs)
-        if left < similarity * (len(words) + len(pairs)):
-            break
-        chosen.add(word)
-    return chosen
+def _terms(words: list[str]) -> list[str]:
+    return sorted({*words, *map(" ".join, pairwise(words))})
 
 
-def holds_any(text: Column, words: list[str]) -> Column:
-    """Whether a text holds any of the words, which are in lower case. The text is lowered once for all of them."""
-    return F.exists(F.array(F.lower(text)), lambda low: reduce(Column.__or__, (F.contains(low, F.lit(w)) for w in words)))
+def terms(words: Column) -> Column:
+    """The words, and the pairs of neighbouring words."""
+    following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.concat(words, F.zip_with(F.slice(words, F.lit(1), F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def candidates(docs: DataFrame, document: str, text: str, notices: dict[str, str]) -> DataFrame:
-    """The lines of all documents that hold a telling word of a notice, with `key`, a hash of their place."""
-    telling = sorted(set().union(*map(telling_words, notices.values())))
-    some = docs.select(docs[document].alias("document"), docs[text].alias("text")).filter(holds_any(F.col("text"), telling))
-    lines = some.select("document", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.filter(holds_any(F.col("line"), telling)).select("document", "line", F.xxhash64("document", "place").alias("key"))
+def gives_notice(family: Family) -> Column:
+    """Whether a passage, with its `line` of words between blanks and its `terms`, holds a notice of the family."""
+    names = "|".join(" ".join(_words(name)) for name in family.names)
+    found = F.col("line").rlike(f" {LEADS} (?:{names}) ")
+    for text in family.texts:
+        known = _terms(_words(text))
+        alike = F.size(F.array_intersect("terms", F.lit(known))) >= SIMILARITY * len(known)
+        parts = (F.contains("line", F.lit(f" {' '.join(_words(part))} ")) for part in re.findall(r"\[(.*?)\]", text))
+        found |= reduce(Column.__and__, parts) & alike
+    return found
 
 
-def with_terms(lines: DataFrame) -> DataFrame:
-    """Adds `terms`; as a generated row, or the optimiser repeats their making in each expression that reads them."""
-    return lines.select("*", F.explode(F.array(terms(F.col("line")))).alias("terms"))
+def telling_words(notices: dict[str, Family]) -> list[str]:
+    """Words of which every notice holds one: the longest of each name and of each part that must be there."""
+    parts = [part for family in notices.values() for part in (*family.names, *re.findall(r"\[(.*?)\]", " ".join(family.texts)))]
+    return sorted({max(_words(part), key=len) for part in parts})
 
 
-def examples(lines: DataFrame, notices: dict[str, str], count: int) -> DataFrame:
-    """Up to `count` lines for each family, numbered from 1 in order of the names, and for none, which is 0.
+def candidates(docs: DataFrame, document: str, text: str, notices: dict[str, Family]) -> DataFrame:
+    """The passages of all documents that hold a telling word, with `key`, a hash of their place, and `given`.
 
-    They are those with the smallest keys. The notices themselves are always among them, with a NULL key. Lines are
-    thinned out by key first, so that what reaches the sort does not grow with the corpus.
+    `given` tells for each family, in order of the names, whether the passage holds its notice.
     """
-    quotes = [F.when(F.contains(F.lower("line"), F.lit(notices[name].lower())), k) for k, name in enumerate(sorted(notices), 1)]
-    found = lines.select(F.coalesce(*quotes, F.lit(0)).alias("label"), "line", "key")
+    telling = telling_words(notices)
+    low = F.exists(F.array(F.lower(docs[text])), lambda t: reduce(Column.__or__, (F.contains(t, F.lit(w)) for w in telling)))
+    some = docs.filter(low).select(docs[document].alias("document"), F.lower(docs[text]).alias("text"))
+    blocks = some.select("document", F.posexplode(F.split("text", r"\n[^\S\n]*\n")).alias("block", "text"))
+    words = F.filter(F.split("text", r"[^\p{L}\p{N}]+"), lambda word: word != "")
+    blocks = blocks.select("document", "block", F.explode(F.array(words)).alias("all"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("all") - PASSAGE // 2 - 1, F.lit(0)), F.lit(PASSAGE // 2))
+    passages = blocks.select("document", "block", "all", F.explode(starts).alias("at"))
+    passages = passages.select(F.xxhash64("document", "block", "at").alias("key"), "document", F.slice("all", F.col("at") + 1, F.lit(PASSAGE)).alias("words"))
+    return with_notices(passages.filter(F.arrays_overlap("words", F.lit(telling))), notices)
+
+
+def with_notices(passages: DataFrame, notices: dict[str, Family]) -> DataFrame:
+    """Replaces `words` by `terms` and `given`."""
+    line = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
+    # As a generated row, or the optimiser repeats their making in each expression that reads them.
+    made = passages.select("document", "key", F.inline(F.array(F.struct(line.alias("line"), terms(F.col("words")).alias("terms")))))
+    return made.select("document", "key", "terms", F.array(*(gives_notice(notices[name]) for name in sorted(notices))).alias("given"))
+
+
+def examples(passages: DataFrame, notices: dict[str, Family], count: int) -> DataFrame:
+    """Up to `count` passages for each family, numbered from 1 in order of the names, and for none, which is 0.
+
+    They are those with the smallest keys. The notices themselves are always among them, with a NULL key. Passages
+    are thinned out by key first, so that what reaches the sort does not grow with the corpus. Every label has the
+    same weight in all.
+    """
+    # A passage that gives notice of several families is an example of each.
+    labels = F.array_compact(F.transform("given", lambda given, k: F.when(given, k + 1)))
+    label = F.explode(F.when(F.size(labels) > 0, labels).otherwise(F.array(F.lit(0)))).alias("label")
+    found = passages.select(label, "terms", "given", "key")
     sizes = {row["label"]: row["count"] for row in found.groupBy("label").count().collect()}
     share = F.element_at(F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, 2 * count / n))), F.col("label")) if sizes else F.lit(1.0)
-    order = Window.partitionBy("label").orderBy("key", "line")
+    order = Window.partitionBy("label").orderBy("key", "terms")
     picked = found.filter(F.col("key") / 2.0**64 + 0.5 <= share).withColumn("number", F.row_number().over(order))
-    own = [(k, notices[name], None) for k, name in enumerate(sorted(notices), 1)]
-    own = lines.sparkSession.createDataFrame(own, "label int, line string, key bigint")
-    return with_terms(own.union(picked.filter(F.col("number") <= count).drop("number")))
+    own = [(_words(text),) for f in notices.values() for text in (*(f"licensed under the {name}" for name in f.names), *f.texts)]
+    own = passages.sparkSession.createDataFrame([*own, (["license"],)], "words array<string>")
+    own = with_notices(own.selectExpr("NULL AS document", "CAST(NULL AS bigint) AS key", "words"), notices)
+    together = own.select(label, "terms", "given", "key").union(picked.filter(F.col("number") <= count).drop("number"))
+    return together.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("label")))
+
+
+def threshold(scored: list[tuple[float, bool]]) -> float:
+    """The highest probability of any scored passage that is wrong; 0.5 at most."""
+    return min(max((sure for sure, right in scored if not right), default=0.0), 0.5)
 
 
 def find_licenses(
-    docs: DataFrame, document: str = "doc_id", text: str = "text", notices: dict[str, str] = NOTICES, count: int = EXAMPLES
+    docs: DataFrame, document: str = "doc_id", text: str = "text", notices: dict[str, Family] = NOTICES, count: int = EXAMPLES
 ) -> DataFrame:
     """One row per row of `docs`: its id and `licenses`, the confirmed families in order.
 
-    A paragraph is a line. A family is confirmed if a paragraph that the classifier names so holds at least
-    SIMILARITY of the terms of its notice. Lines without any telling word of a notice can't, so they are neither
-    learned from nor classified. Rows with equal ids share their licences; NULL and empty texts have none.
+    Paragraphs end at blank lines. A family is confirmed if a passage that the classifier finds likely enough holds
+    one of its notices; a passage may give notice of several. Passages without any telling word of a notice can't,
+    so they are neither learned from nor classified. Rows with equal ids share their licences; NULL and empty texts
+    have none.
     """
     checkpoint_root(docs.sparkSession)
     names = sorted(notices)
     hashing = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="features", binary=True)
-    lines = candidates(docs, document, text, notices).checkpoint()
+    passages = candidates(docs, document, text, notices).checkpoint()
     # So few rows that one task learns from them faster than many.
-    known = hashing.transform(examples(lines, notices, count)).coalesce(1)
-    held_back = F.col("key").isNotNull() & (F.pmod(F.xxhash64("line"), F.lit(5)) == 0)
+    known = hashing.transform(examples(passages, notices, count)).coalesce(1)
+    held_back = F.col("key").isNotNull() & (F.pmod(F.xxhash64("terms"), F.lit(5)) == 0)
     known = known.withColumn("held_back", held_back).cache()
-    model = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=50, family="multinomial")
+    model = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-3, maxIter=50, family="multinomial")
     model = model.fit(known.filter("NOT held_back"))
-    sure = F.array_max(vector_to_array("probability"))
-    wrong = model.transform(known.filter("held_back")).filter("prediction != 0 AND prediction != label")
-    # As sure as it has to be for none of the paragraphs held back to be named wrongly.
-    least = max(wrong.agg(F.max(sure)).first()[0] or 0.0, 0.5)
+    # How likely each family is as against none, so that two families in a passage don't stand in each other's way.
+    sure = F.transform(vector_to_array("probability"), lambda p: p / (p + vector_to_array("probability")[0]))
+    tried = model.transform(known.filter("held_back")).select(sure.alias("sure"), "given").collect()
+    least = [
+        threshold([(row["sure"][k + 1], row["given"][k]) for row in tried if row["given"][k] or not any(row["given"])])
+        for k in range(len(names))
+    ]
     known.unpersist()
 
-    named = model.transform(hashing.transform(with_terms(lines)))
-    named = named.filter((F.col("prediction") > 0) & (sure > least)).withColumn("family", F.col("prediction").cast("int") - 1)
-    template = F.array_distinct(F.get(F.array(*(terms(F.lit(notices[name])) for name in names)), F.col("family")))
-    alike = F.size(F.array_intersect("terms", template)) >= SIMILARITY * F.size(template)
-    found = named.filter(alike).groupBy("document").agg(
-        F.array_sort(F.collect_set(F.get(F.array(*map(F.lit, names)), F.col("family")))).alias("licenses")
-    )
+    # Only what holds a notice can be confirmed, so the rest needn't be classified.
+    named = model.transform(hashing.transform(passages.filter(F.exists("given", lambda given: given)))).withColumn("sure", sure)
+    families = [F.when(F.col("given")[k] & (F.col("sure")[k + 1] > least[k]), F.lit(name)) for k, name in enumerate(names)]
+    found = named.select("document", F.explode(F.array_compact(F.array(*families))).alias("family"))
+    found = found.groupBy("document").agg(F.array_sort(F.collect_set("family")).alias("licenses"))
     joined = docs.select(docs[document].alias("id")).join(found, F.col("id").eqNullSafe(F.col("document")), "left")
     return joined.select(F.col("id").alias(document), F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"))

@@ -214,3 +214,28 @@ def test_licenses(spark, sf0001):
         found[r.doc_id].append(r.licenses)
     assert found[-1] == [["MIT"]] and found[-2] == [[]] and found[-3] == [["MIT"], ["MIT"]]
     assert license_scan.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_licenses_in_other_words(spark, sf0001):
+    # Usual notices, and below them texts that give notice of none of the families. Ids are made up for the test.
+    notices = {
+        "Licensed under the MIT License": ["MIT"],
+        "Released  under the\nMIT License": ["MIT"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation "
+        "files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights": ["MIT"],
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License "
+        "as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.": ["GPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "Licensed under CC-BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "Use of this source code is governed by a BSD-style\nlicense": ["BSD-3-Clause"],
+        "Dual-licensed under the MIT License, or under the Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, version 3": [],
+        "Licensed under CC BY-NC-SA 4.0": [],
+        "under the\n\nMIT License": [],
+        "a license for the students of MIT": [],
+    }
+    rows = [(-k, f"{LONG[:900]}\n{notice}\n{LONG[900:1500]}") for k, notice in enumerate(notices, 1)]
+    docs = table(spark, sf0001).select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = {r.doc_id: r.licenses for r in license_scan.find_licenses(docs).filter("doc_id < 0").collect()}
+    assert {notice: found[-k] for k, notice in enumerate(notices, 1)} == notices
