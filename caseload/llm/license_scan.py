@@ -78,6 +78,8 @@ EXAMPLES = 500
 SIMILARITY = 0.8
 #: The words of a passage. Longer paragraphs are cut into passages that overlap by half, more than any notice has.
 PASSAGE = 128
+#: The share of wrong ones allowed among the passages held back that a family's threshold lets through.
+ERRORS = 0.01
 
 
 def _words(notice: str) -> list[str]:
@@ -159,9 +161,16 @@ def examples(passages: DataFrame, notices: dict[str, Family], count: int) -> Dat
     return together.withColumn("weight", 1 / F.count("*").over(Window.partitionBy("label")))
 
 
-def threshold(scored: list[tuple[float, bool]]) -> float:
-    """The highest probability of any scored passage that is wrong; 0.5 at most."""
-    return min(max((sure for sure, right in scored if not right), default=0.0), 0.5)
+def threshold(scored: list[tuple[float, bool]], errors: float = ERRORS) -> float:
+    """The lowest probability above which at most a share `errors` of the scored passages is wrong; 0.5 at most."""
+    ranked = sorted(scored, reverse=True)
+    lowest, wrong = ranked[0][0] if ranked else 0.5, 0
+    for number, (sure, right) in enumerate(ranked, 1):
+        wrong += not right
+        following = ranked[number][0] if number < len(ranked) else 0.0
+        if following < sure and wrong <= errors * number:
+            lowest = following
+    return min(lowest, 0.5)
 
 
 def find_licenses(

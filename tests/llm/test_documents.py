@@ -239,3 +239,9 @@ def test_licenses_in_other_words(spark, sf0001):
     docs = table(spark, sf0001).select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
     found = {r.doc_id: r.licenses for r in license_scan.find_licenses(docs).filter("doc_id < 0").collect()}
     assert {notice: found[-k] for k, notice in enumerate(notices, 1)} == notices
+
+
+def test_one_wrong_passage_does_not_set_the_threshold():
+    scored = [(0.99, False)] + [(0.9, True)] * 200 + [(0.01, False)] * 50
+    assert 0.01 <= license_scan.threshold(scored) < 0.9
+    assert license_scan.threshold([(0.2, False), (0.1, False)]) == 0.2
