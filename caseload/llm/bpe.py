@@ -29,6 +29,23 @@ END = "\n"
 NEVER = 1 << 62
 #: Words up to this many characters are remembered, and at most so many of them.
 SHORT, REMEMBERED = 40, 200_000
+#: Capital letters of Unicode versions after 15, which Python may not lower yet, and their small letters.
+NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B}
+NEW_CAPITALS |= {capital: capital + 0x20 for capital in range(0x10D50, 0x10D66)}
+NEW_CAPITALS |= {capital: capital + 0x1B for capital in range(0x16EA0, 0x16EB9)}
+#: Letters and digits of Unicode versions after 16, which the tokenizer takes for symbols.
+NEW_LETTERS = (
+    r"[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    r"\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
+    r"\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f"
+    r"\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6"
+    r"\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2"
+    r"\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24"
+    r"\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    r"\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    r"\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    r"\U0003d000-\U0003fc3f]"
+)
 
 
 def byte_alphabet() -> list[str]:
@@ -69,6 +86,10 @@ class Fits(dict):
                 return True
 
 
+class NewLetter(ValueError):
+    """A word holds a letter that the tokenizer takes for a symbol, or a capital that Python doesn't lower."""
+
+
 class WordTokenizer(dict):
     """Encodes and decodes texts with a vocabulary of word pieces, given as a tokenizer's JSON text.
 
@@ -93,14 +114,17 @@ class WordTokenizer(dict):
         self.endings.make_automaton()
         self.fits = Fits(self.ranks, self.parts, self.born)
         self.split_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self.split_words = regex.compile(next(
-            step["pattern"]["Regex"] for step in config["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split"
-        ))
+        pattern = next(step["pattern"]["Regex"] for step in config["pre_tokenizer"]["pretokenizers"] if step["type"] == "Split")
+        self.split_words, self.new = regex.compile(pattern), regex.compile(f"{NEW_LETTERS}|[{''.join(map(chr, NEW_CAPITALS))}]")
+        for kind in (r"\p{L}", r"\p{N}"):
+            pattern = pattern.replace(kind, f"[{kind}--{NEW_LETTERS}]")
+        self.split_known = regex.compile(pattern, regex.V1)
         self.letters = dict(enumerate(byte_alphabet()))
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word."""
-        symbols = (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)) + END
+        plain = word.isascii() and word.isprintable()
+        symbols = (word if plain else word.encode().decode("latin-1").translate(self.letters)) + END
         last, starts = [0] * (len(symbols) + 1), [-1] * (len(symbols) + 1)
         fits = self.fits
         for end, (token, length) in self.endings.iter(symbols):
@@ -108,6 +132,8 @@ class WordTokenizer(dict):
             start = end - length
             if starts[end] < 0 and (not start or starts[start] >= 0 and fits[last[start], token]):
                 last[end], starts[end] = token, start
+        if starts[-1] < 0:
+            raise ValueError(f"the vocabulary has no tokens for {word!r}")
         ids, at = [], len(symbols)
         while at:
             ids.append(last[at])
@@ -115,6 +141,8 @@ class WordTokenizer(dict):
         return ids[::-1]
 
     def __missing__(self, word: str) -> list[int]:
+        if not word.isprintable() and self.new.search(word):
+            raise NewLetter(word)
         ids = self.encode_word(word)
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
@@ -122,10 +150,13 @@ class WordTokenizer(dict):
             self[word] = ids
         return ids
 
-    def _encode_plain(self, text: str) -> chain[int]:
+    def _encode_plain(self, text: str) -> list[int]:
         # Letters are lowered one by one: the Greek sigma at the end of a word is no exception.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return chain.from_iterable(map(self.__getitem__, self.split_words.findall(text)))
+        try:
+            return list(chain.from_iterable(map(self.__getitem__, self.split_words.findall(text))))
+        except NewLetter:
+            return list(chain.from_iterable(map(self.encode_word, self.split_known.findall(text.translate(NEW_CAPITALS)))))
 
     def encode(self, text: str) -> array:
         """The ids of a text. The names of special tokens inside it become these tokens."""
@@ -152,8 +183,7 @@ def encode_texts(docs: DataFrame, config: str, text: str = "text", ids: str = "t
     """Every row of `docs` with `ids`: a struct of `n_tokens` and `packed`, unsigned 32-bit little-endian ids.
 
     `config` is a tokenizer's JSON text: word pieces with `</w>`, lower case, white space dropped. A NULL text
-    has no tokens. Repeated rows all stay, and a column of the name `ids` is replaced. Letters that entered
-    Unicode only lately may be told from symbols otherwise than by an older library.
+    has no tokens. Repeated rows all stay, and a column of the name `ids` is replaced.
     """
 
     def pack(content: bytes) -> tuple[int, bytes]:
