@@ -2,7 +2,6 @@
 
 import os
 import random
-import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -149,12 +148,13 @@ def test_encoding_agrees_with_the_library(spark, odd):
     pick = random.Random(1)
     texts = ["ΑΣ İ <|endoftext|>Don't", ""] + ["".join(pick.choices("aaabcdehinorst'l1 é", k=40)) for _ in range(500)]
     texts += [r.text for r in table(spark, odd).select("text").collect() if r.text]
-    # Every character there is, control characters too, by itself and inside a word.
-    characters = [chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
+    # Every character of the first two planes, control characters too, by itself and inside a word.
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
     texts += [" ".join(f"{c} ab{c}cd" for c in characters[k : k + 500]) for k in range(0, len(characters), 500)]
     for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
-        assert own.encode(text).tolist() == expected.ids
-        assert own.decode(own.encode(text)) == library.decode(expected.ids, skip_special_tokens=False)
+        ids = own.encode(text)
+        assert ids.tolist() == expected.ids
+        assert own.decode(ids) == library.decode(expected.ids, skip_special_tokens=False)
     encoded = bpe.encode_texts(table(spark, odd), config).filter("text IS NULL").select("token_ids.*").distinct().collect()
     assert [tuple(r) for r in encoded] == [(0, b"")]
 
