@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +38,14 @@ def for_each(column: Column, function: Callable[[bytes], tuple], fields: dict[st
 
     kind = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in fields.items()) + ">"
     return F.arrow_udf(batch, kind).asNondeterministic()(column)
+
+
+def planes(values: np.ndarray) -> bytes:
+    """The bytes of numbers, all first bytes first; high bytes that are mostly zero compress well so."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    """The numbers that `planes` took apart."""
+    width = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).reshape(-1)

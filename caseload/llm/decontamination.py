@@ -23,12 +23,13 @@ BLOCK_BYTES = 16 << 20
 SUFFIX = 8
 
 _WORD = {*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)}
-_TO_WORDS = bytes(c if c in _WORD else 0x20 for c in bytes(range(256)).lower())
+#: Turns every byte that no word has into a space, and A-Z into lower case.
+TO_WORDS = bytes(c if c in _WORD else 0x20 for c in bytes(range(256)).lower())
 
 
 def words_of(text: bytes) -> list[bytes]:
     """The words of a text: runs of digits, letters and all that is not ASCII, with A-Z in lower case."""
-    return text.translate(_TO_WORDS).split()
+    return text.translate(TO_WORDS).split()
 
 
 def _joined(words: list[bytes]) -> bytes:

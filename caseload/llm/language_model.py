@@ -65,16 +65,6 @@ def _read_words(texts: Iterable[bytes]) -> Words:
     return Words(starts, lengths, *np.unique(np.append(token, np.uint64(START)), return_inverse=True), *np.unique(pair, return_inverse=True))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The bytes of numbers, all first bytes first; high bytes that are mostly zero compress well so."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def _from_planes(data: bytes, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(kind).reshape(-1)
-
-
 REQUEST = "bucket bigint, chunk bigint, pairs boolean, hashes binary, counts binary"
 REPLY = "chunk bigint, bucket bigint, pairs boolean, counts binary, different bigint, total bigint"
 
@@ -95,7 +85,7 @@ def _ask(table: pa.Table, buckets: int) -> pa.Table:
         for bucket, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False)):
             if low < high:
                 steps = np.diff(hashes[low:high], prepend=np.uint64(0))
-                rows.append((bucket, chunk, pairs, _planes(steps), _planes(counts[low:high])))
+                rows.append((bucket, chunk, pairs, arrow.planes(steps), arrow.planes(counts[low:high])))
     kinds = pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()
     columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
     return pa.table(columns, ["bucket", "chunk", "pairs", "hashes", "counts"])
@@ -108,13 +98,13 @@ def _count(table: pa.Table) -> pa.Table:
         asked = [row for row in rows if row["pairs"] == pairs]
         if not asked:
             continue
-        hashes = [np.cumsum(_from_planes(row["hashes"], "<u8"), dtype=np.uint64) for row in asked]
+        hashes = [np.cumsum(arrow.from_planes(row["hashes"], "<u8"), dtype=np.uint64) for row in asked]
         different, number = np.unique(np.concatenate(hashes), return_inverse=True)
         counts = np.zeros(len(different), "<u8")
-        np.add.at(counts, number, np.concatenate([_from_planes(row["counts"], "<u8") for row in asked]))
+        np.add.at(counts, number, np.concatenate([arrow.from_planes(row["counts"], "<u8") for row in asked]))
         ends = np.cumsum([len(h) for h in hashes])
         for row, part in zip(asked, np.split(counts[number], ends[:-1]), strict=True):
-            replies.append((row["chunk"], row["bucket"], pairs, _planes(part), 0, 0))
+            replies.append((row["chunk"], row["bucket"], pairs, arrow.planes(part), 0, 0))
         if not pairs:
             words = counts[different != START]
             replies.append((-1, asked[0]["bucket"], pairs, b"", np.count_nonzero(words), int(words.sum())))
@@ -145,7 +135,7 @@ def _profile(texts: pa.Table, replies: pa.Table, kind: pa.DataType) -> pa.Table:
         found = _read_words(text for c in texts["content"].chunks for text in arrow.values(c))
         parts = sorted(replies.to_pylist(), key=lambda row: row["bucket"])
         words, pairs = (
-            np.concatenate([_from_planes(row["counts"], "<u8") for row in parts if row["pairs"] == which]).astype(float)
+            np.concatenate([arrow.from_planes(row["counts"], "<u8") for row in parts if row["pairs"] == which]).astype(float)
             for which in (False, True)
         )
         word, pair = words[found.word_of[:-1]], pairs[found.pair_of]
@@ -159,7 +149,7 @@ def _profile(texts: pa.Table, replies: pa.Table, kind: pa.DataType) -> pa.Table:
         sorted_classes, sorted_shares = classes[order], shares[order]
         for k, document in enumerate(texts["document"].to_pylist()):
             own = slice(found.starts[k], found.starts[k] + found.lengths[k])
-            packed = sorted_classes[own].tobytes(), _planes(sorted_shares[own])
+            packed = sorted_classes[own].tobytes(), arrow.planes(sorted_shares[own])
             rows.append((document, held_out[k], int(found.lengths[k]), known[k], logs[k], *packed, [], [], 0, 0))
         # The occurrence that is judged is taken out of all counts.
         trained = np.repeat(~texts["held_out"].to_numpy(), found.lengths)
@@ -232,7 +222,7 @@ def score_texts(docs: DataFrame, held_out: Column, document: str = "doc_id", tex
 
     def gain(row: dict) -> tuple[float]:
         weight = weights[np.frombuffer(row["classes"], np.uint8)]
-        return (float(np.log10(weight * scale * _from_planes(row["shares"], "<f4") + 1 - weight).sum()),)
+        return (float(np.log10(weight * scale * arrow.from_planes(row["shares"], "<f4") + 1 - weight).sum()),)
 
     base = F.col("word_logs") - F.col("n_tokens") * F.lit(float(np.log10(scale)))
     mixed = arrow.for_each(F.struct("classes", "shares"), gain, {"log": "double"})

@@ -19,8 +19,11 @@ from caseload.llm import (
     decontamination,
     language_model,
     license_scan,
+    ngram_join,
+    periodic_runs,
     quality_rules,
     repeats,
+    resampling,
     sharding,
     simhash,
     url_filter,
@@ -130,3 +133,38 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence families that every document's paragraphs announce."""
     return license_scan.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document's words resemble the benchmark's, and the twentieth drawn by it, in order."""
+    docs, benchmark = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.draw_like_target(docs, benchmark)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The passages of every document that say the same words at least four times in a row, and a digest of the rest.
+
+    The strongest one is described by its first word's number, its length, its period, and how often it says that, in
+    thousandths.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text")).withColumn("at", F.col("runs.strongest").cast("int"))
+    start, length, period = (F.get(F.col("runs")[name], F.col("at")) for name in ("starts", "lengths", "periods"))
+    line = F.transform(
+        F.arrays_zip(*(F.col("runs")[name].alias(name) for name in ("starts", "lengths", "periods"))),
+        lambda run: F.concat(F.concat_ws(",", run["starts"], run["lengths"], run["periods"]), F.lit("\n")),
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs.starts").cast("bigint").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * runs.lengths[at] DIV runs.periods[at]").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2(F.col("runs.collapsed"), 256).alias("collapsed_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The smallest id that every document is linked to by nine tenths of their three-word shingles."""
+    return ngram_join.link_similar(_table(spark, tables_dir, "documents"))
