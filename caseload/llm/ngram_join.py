@@ -61,8 +61,9 @@ def ngram_sets(texts: Iterable[bytes], width: int) -> tuple[np.ndarray, np.ndarr
     hashes = np.zeros(len(owner), np.uint64)
     for ahead in range(width):
         hashes = _mixed(hashes * ODD + token[place + ahead])
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
+    ends = np.cumsum(ngrams)
+    for low, high in zip((ends - ngrams).tolist(), ends.tolist(), strict=True):
+        hashes[low:high].sort()
     new = np.ones(len(owner), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     return hashes[new], np.bincount(owner[new], minlength=len(counts))
@@ -125,13 +126,17 @@ def _profile(texts: pa.Table, replies: pa.Table, width: int, percent: int) -> pa
 
     parts = sorted(replies.to_pylist(), key=lambda row: row["bucket"])
     counts = np.concatenate([np.zeros(0, "<u8"), *(arrow.from_planes(row["counts"], "<u8") for row in parts)])
-    held = counts[np.unique(hashes, return_inverse=True)[1]]
+    held = counts[np.searchsorted(np.unique(hashes, return_counts=True)[0], hashes)]
+    # An n-gram that no other document holds can't be shared. Most documents' prefixes have no others.
+    length = sizes + (-percent * sizes) // 100 + 1
+    alone = np.bincount(owner[held == 1], minlength=len(sizes))
+    wanted = np.repeat((alone < length) & (sizes > 0), sizes)
+    hashes, held, owner = hashes[wanted], held[wanted], owner[wanted]
+    kept = np.bincount(owner, minlength=len(sizes))
     order = np.lexsort((hashes, held, owner))
-    place = np.arange(len(order)) - np.repeat(ends - sizes, sizes)
-    # An n-gram that no other document holds can't be shared.
-    met = (place < np.repeat(sizes + (-percent * sizes) // 100 + 1, sizes)) & (held[order] > 1)
+    place = np.arange(len(order)) - np.repeat(np.cumsum(kept) - kept, kept)
+    met = (place < length[owner]) & (held[order] > 1)
     meets = np.bincount(owner[met], minlength=len(sizes))
-    wanted = np.repeat(meets > 0, sizes)
 
     def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(values.view(np.int64)))
@@ -143,7 +148,7 @@ def _profile(texts: pa.Table, replies: pa.Table, width: int, percent: int) -> pa
         "parity": lists(np.stack(parity, axis=1).reshape(-1), np.full(len(sizes), PARITY_WORDS)),
         "prefix": lists(hashes[order][met], meets),
         "places": lists(place[met], meets),
-        "ngrams": lists(hashes[wanted], np.where(meets > 0, sizes, 0)),
+        "ngrams": lists(hashes, kept),
     }
     return pa.table(columns)
 
