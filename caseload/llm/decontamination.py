@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm import arrow
+from caseload.llm.columns import free_name
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -152,7 +153,7 @@ def find_test_items(
     found = docs.drop(overlap)
     names = []
     for number, block in enumerate(item_blocks(benchmark, item, item_text, window, block_bytes)):
-        names.append(f"{overlap}_block_{number}")
+        names.append(free_name(docs, f"{overlap}_block_{number}"))
         found = found.withColumn(names[-1], arrow.for_each(arrow.utf8(docs, text), block, fields))
     spans = [F.arrays_zip(F.col(n)["starts"].alias("first"), F.col(n)["ends"].alias("last")) for n in names]
     return found.withColumn(

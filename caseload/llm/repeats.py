@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm import arrow
+from caseload.llm.columns import free_name
 from caseload.session import scratch_dir
 
 LENGTH = 400
@@ -36,8 +37,6 @@ GRAM = 16
 PIECE, POSITION_BITS = 1 << 18, 20
 #: An anchor with more different regions than this is resolved by counting hashes.
 CROWDED = 50_000
-#: A column that is added to the documents for the time of the search.
-KEY = "repeats_key"
 
 
 @lru_cache(1)
@@ -169,13 +168,13 @@ def _hash_spans(parts: DataFrame, length: int, keep_first: bool) -> DataFrame:
     return repeated.select("place.key", F.col("place.start").alias("first"), (F.col("place.start") + length).alias("end"))
 
 
-def _spans(docs: DataFrame, document: str, text: str, length: int, keep_first: bool, crowded: int) -> DataFrame:
-    """The spans (key, first, end) of bytes to remove; `docs` has a column KEY that stands for the row."""
+def _spans(docs: DataFrame, key: str, document: str, text: str, length: int, keep_first: bool, crowded: int) -> DataFrame:
+    """The spans (key, first, end) of bytes to remove; `key` is the column of `docs` that stands for the row."""
     found = arrow.for_each(arrow.utf8(docs, text), partial(regions, length=length), REGION)
     rows = F.inline(F.arrays_zip(*(F.col("found")[name].alias(name) for name in REGION)))
     # Without a first occurrence to keep, any order will do, and the ids needn't be moved.
     order = (docs[document] if keep_first else F.lit(None).cast("bigint")).alias("document")
-    marks = _stored(docs.select(order, docs[KEY].alias("key"), found.alias("found")).select("document", "key", rows), "regions")
+    marks = _stored(docs.select(order, docs[key].alias("key"), found.alias("found")).select("document", "key", rows), "regions")
 
     marks = marks.withColumn("place", F.struct("document", "key", "start"))
     counts = marks.groupBy("anchor", "region").agg(F.count("*").alias("copies"), F.min("place").alias("least"))
@@ -197,7 +196,7 @@ def _spans(docs: DataFrame, document: str, text: str, length: int, keep_first: b
         wanted = wanted.withColumn("again", F.col("marks") > F.size("wanted"))
         content = docs[text].cast("binary")
         cut = F.transform("wanted", lambda w: w.withField("content", F.substring(content, w["start"] + 1, w["starts"] + length - 1)))
-        joined = docs.join(wanted.hint("shuffle_hash"), docs[KEY] == wanted["key"])
+        joined = docs.join(wanted.hint("shuffle_hash"), docs[key] == wanted["key"])
         found = joined.select(docs[document].alias("document"), wanted["key"], "again", F.inline(cut))
         if again:
             # Rows equal in id and text share a key. One stands for all of them, or they'd pass for copies of each other.
@@ -254,11 +253,12 @@ def remove_repeats(
     """
     docs = docs.drop(repeats)
     # The search and the last step join the same rows by the same key, so Spark can shuffle the texts once.
-    docs = docs.withColumn(KEY, F.xxhash64(docs[document], docs[text]))
-    searched = docs.select(document, text, KEY)
-    spans = _spans(searched, document, text, length, keep_first, crowded).groupBy(F.col("key").alias(f"{KEY}_found"))
-    spans = spans.agg(F.collect_set(F.struct("first", "end")).alias(f"{KEY}_spans"))
-    joined = docs.join(spans.hint("shuffle_hash"), F.col(KEY) == F.col(f"{KEY}_found"), "left")
+    key = free_name(docs, "repeats_key")
+    known, own = free_name(docs, f"{key}_found"), free_name(docs, f"{key}_spans")
+    docs = docs.withColumn(key, F.xxhash64(docs[document], docs[text]))
+    spans = _spans(docs.select(document, text, key), key, document, text, length, keep_first, crowded)
+    spans = spans.groupBy(F.col("key").alias(known)).agg(F.collect_set(F.struct("first", "end")).alias(own))
+    joined = docs.join(spans.hint("shuffle_hash"), F.col(key) == F.col(known), "left")
     fields = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept": "string" if as_text else "binary"}
-    both = F.struct(arrow.utf8(joined, text).alias("content"), F.col(f"{KEY}_spans").alias("spans"))
-    return joined.withColumn(repeats, arrow.for_each(both, partial(_without, as_text=as_text), fields)).drop(KEY, f"{KEY}_found", f"{KEY}_spans")
+    both = F.struct(arrow.utf8(joined, text).alias("content"), F.col(own).alias("spans"))
+    return joined.withColumn(repeats, arrow.for_each(both, partial(_without, as_text=as_text), fields)).drop(key, known, own)

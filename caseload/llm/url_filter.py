@@ -8,6 +8,7 @@ than trust. Domains and their subdomains count as linked to each other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ DAMPING = 0.85
 TOLERANCE = 1e-4
 #: Smaller values, thousands of links away from any seed, are at the limit of what a double can hold.
 LEAST = 1e-300
+#: A graph of up to so many links is kept in one partition, so that its rounds need no shuffle.
+LINKS_A_TASK = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -66,12 +69,12 @@ def host_links(pages: DataFrame, html: str) -> DataFrame:
     return together.groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def _next_round(ways: DataFrame, start: DataFrame, ranks: DataFrame) -> DataFrame:
+def _next_round(ways: DataFrame, start: DataFrame, ranks: DataFrame, together: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The values after one more round, in which every host passes its own on and the seeds get theirs again."""
     arriving = ways.join(ranks.withColumnRenamed("host", "source"), ["good", "source"])
     arriving = arriving.select("good", F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("value")).alias("value"))
     again = start.select("good", "host", ((1 - DAMPING) * F.col("value")).alias("value"))
-    return arriving.union(again).groupBy("good", "host").agg(F.sum("value").alias("value"))
+    return together(arriving.union(again)).groupBy("good", "host").agg(F.sum("value").alias("value"))
 
 
 def host_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -88,12 +91,18 @@ def host_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE)
         seeds.select(F.lit(False), "host", F.col("distrust"))
     )
     start = start.filter("value > 0").checkpoint()
+    small = ways.count() <= LINKS_A_TASK
+
+    def together(df: DataFrame) -> DataFrame:
+        return df.coalesce(1) if small else df
+
+    ways, start = together(ways), together(start)
     ranks, settled = start, False
     while not settled:
         before = ranks.withColumnRenamed("value", "before")
         for _ in range(4):
-            ranks = _next_round(ways, start, ranks)
-        ranks = ranks.checkpoint()
+            ranks = _next_round(ways, start, ranks, together)
+        ranks = together(ranks.checkpoint())
         change = F.abs(F.col("value") - F.coalesce("before", F.lit(0.0)))
         changed = ranks.join(before, ["good", "host"], "left").filter(change > F.greatest(tolerance * F.col("value"), F.lit(LEAST)))
         settled = changed.isEmpty()

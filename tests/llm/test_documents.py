@@ -249,3 +249,11 @@ def test_one_wrong_passage_does_not_set_the_threshold():
     scored = [(0.99, False)] + [(0.9, True)] * 200 + [(0.01, False)] * 50
     assert 0.01 <= license_scan.threshold(scored) < 0.9
     assert license_scan.threshold([(0.2, False), (0.1, False)]) == 0.2
+
+
+def test_helper_columns_leave_documents_alone(spark):
+    columns = ["repeats_key", "repeats_key_found", "Repeats_Key_spans", "overlap_block_0"]
+    docs = spark.createDataFrame([(1, LONG, *"abcd")], ["doc_id", "text", *columns])
+    assert repeats.remove_repeats(docs).select(columns).first() == tuple("abcd")
+    benchmark = spark.createDataFrame([("i", LONG)], "item_id string, text string")
+    assert decontamination.find_test_items(docs, benchmark).select(columns).first() == tuple("abcd")
