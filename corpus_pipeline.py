@@ -17,17 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseload.llm import bpe, decontamination, quality_rules, repeats, simhash
+from caseload.llm.columns import free_name
 from caseload.llm.queries import word_piece_config
 from caseload.session import scratch_dir
 from caseload.sources.tables import table_path
 
-
-def free_name(docs: DataFrame, name: str) -> str:
-    """A name for a helper column that no column of the documents has."""
-    taken = {column.lower() for column in docs.columns}
-    while name in taken:
-        name += "_"
-    return name
+#: Nearly every passage of more than fifty words has at least so many bytes.
+PASSAGE_BYTES = 250
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,12 +56,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without the passages that stand earlier in the corpus; `n_chars` follows the text.
+    """All documents, without the passages of PASSAGE_BYTES that stand earlier; `n_chars` follows the text.
 
     A cut may leave part of a character, which goes too. Texts without such a passage stay as they are, also NULL.
     """
     repeated = free_name(docs, "repeated")
-    found = repeats.remove_repeats(docs, repeats=repeated, as_text=True)
+    found = repeats.remove_repeats(docs, repeats=repeated, length=PASSAGE_BYTES, as_text=True)
     text = F.when(F.col(repeated)["n_removed"] > 0, F.col(repeated)["kept"]).otherwise(F.col("text"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).drop(repeated)
 
