@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseload.functions.measures import country_key, is_complete
+from caseload.operators.series import province_new_values
 
 # Relative standard deviation of the HyperLogLog++ estimate: 1% keeps the
 # estimate well inside 5% of the true count.
@@ -21,6 +22,9 @@ DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: rank error is at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Values that a level of a KLL sketch holds: the rank error is about 0.2 % of the values.
+SKETCH_SIZE = 2_000
+
 
 def approx_provinces_per_country(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct provinces per country, with the exact row count."""
@@ -57,3 +61,25 @@ def mortality_rate_quantiles(
             )
         )
     )
+
+
+def daily_case_sketches(curated: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """A KLL sketch of the provinces' daily new cases for each country and month, with their number ``n``.
+
+    Sketches can be merged, so they answer for any group of countries and months without the values themselves.
+    """
+    new = province_new_values(curated).filter("new_confirmed IS NOT NULL")
+    return new.groupBy("country_region", F.trunc("observation_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("new_confirmed", size).alias("sketch")
+    )
+
+
+def daily_case_quantiles(sketches: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Median, 90 % and 99 % quantile of the values behind ``sketches``: per country and month, for each of the two
+    alone (the other one is NULL), and over everything."""
+    merged = sketches.cube("country_region", "month").agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in shares.items())
+    return merged.filter("n > 0").select("country_region", "month", "n", *quantiles)

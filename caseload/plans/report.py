@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseload.operators import cleaning, geography, rankings, summary
-from caseload.sources.csv import csv_sink_indexed
+from caseload.schemas import OBSERVATIONS
+from caseload.sources.csv import csv_scan, csv_sink_indexed
 
-REPORT_OUTPUTS = (
-    "aggregated_df",
-    "agg_df",
-    "top_5_confirmed",
-    "highest_mortality_rate",
-    "top_3_active_cases",
-)
+_TOTALS = "TotalConfirmed double, TotalDeaths double, TotalRecovered double"
+#: The columns of each written output behind its index.
+REPORT_OUTPUTS = {
+    "aggregated_df": f"country_region string, {_TOTALS}, RecoveryRate double, MortalityRate double, MortalityCategory string",
+    "agg_df": "continent string, TotalConfirmed double, TotalDeaths double",
+    "top_5_confirmed": "country_region string, `TotalConfirmed(Lks)` double",
+    "highest_mortality_rate": "country_region string, `TotalDeaths(Lks)` double, `TotalConfirmed(Lks)` double, `MortalityRate(%)` double",
+    "top_3_active_cases": "country_region string, ActiveCases_Lks double",
+}
+#: The columns of :func:`read_report` behind the output's name, the index and the name of the country or continent.
+REPORT_MEASURES = f"{_TOTALS}, RecoveryRate double, MortalityRate double, MortalityCategory string, ActiveCases_Lks double"
 
 
 def publish_report(
@@ -76,3 +84,31 @@ def publish_report(
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All rows of the five outputs below ``out_dir`` in one table.
+
+    A measure keeps its output's unit; the unit in its header, as in ``TotalConfirmed(Lks)``, is left out.  Measures
+    that an output lacks are NULL.
+    """
+    outputs = []
+    for output, columns in REPORT_OUTPUTS.items():
+        schema = T.StructType.fromDDL(f"_c0 bigint, {columns}")
+        rows = csv_scan(spark, f"{out_dir.rstrip('/')}/{output}", schema, line_breaks=True)
+        index, name, *measures = rows.columns
+        known = {measure.partition("(")[0]: F.col(f"`{measure}`") for measure in measures}
+        wanted = T.StructType.fromDDL(REPORT_MEASURES)
+        values = [known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in wanted]
+        outputs.append(rows.select(F.lit(output).alias("output"), F.col(index).alias("index"), F.col(name).alias("name"), *values))
+    return reduce(DataFrame.unionByName, outputs)
+
+
+def report_from_csv(spark: SparkSession, csv_path: str, continent_map: DataFrame, out_dir: str) -> DataFrame:
+    """Run the report on CSV files and return the rows of its five outputs, read back from ``out_dir``.
+
+    Columns are found by header, in any order and also written like ``Country/Region``; a missing one is an error.
+    Quoted values may hold line breaks.  Outputs of an earlier run at the same place are replaced.
+    """
+    publish_report(spark, csv_scan(spark, csv_path, OBSERVATIONS, line_breaks=True), continent_map, out_dir)
+    return read_report(spark, out_dir)
