@@ -33,6 +33,8 @@ WIDTH, PERCENT = 3, 90
 CHUNK_BYTES = 8 << 20
 #: Chunks that send their n-grams to one bucket, for each bucket there is.
 CHUNKS_A_BUCKET = 2
+#: N-grams are counted by so many bits of their hashes. Where two share them, both only seem to be more frequent.
+COUNTED_BITS = 48
 #: Parity bits of a set, in words of 64.
 PARITY_WORDS = 4
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -73,6 +75,10 @@ def _texts(table: pa.Table) -> Iterable[bytes]:
     return (text for part in table["content"].chunks for text in arrow.values(part))
 
 
+def _counted(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - COUNTED_BITS)
+
+
 REQUEST = "bucket bigint, chunk bigint, hashes binary, counts binary"
 REPLY = "chunk bigint, bucket bigint, counts binary"
 
@@ -80,8 +86,8 @@ REPLY = "chunk bigint, bucket bigint, counts binary"
 def _ask(table: pa.Table, width: int, buckets: int) -> pa.Table:
     """The n-grams of a chunk, for each bucket, and how many of its documents hold them."""
     chunk = table["chunk"][0].as_py()
-    hashes, counts = np.unique(ngram_sets(_texts(table), width)[0], return_counts=True)
-    borders = np.array([bucket * (1 << 64) // buckets for bucket in range(1, buckets)], np.uint64)
+    hashes, counts = np.unique(_counted(ngram_sets(_texts(table), width)[0]), return_counts=True)
+    borders = np.array([bucket * (1 << COUNTED_BITS) // buckets for bucket in range(1, buckets)], np.uint64)
     cuts = [0, *np.searchsorted(hashes, borders), len(hashes)]
     rows = [
         (bucket, chunk, arrow.planes(np.diff(hashes[low:high], prepend=np.uint64(0))), arrow.planes(counts[low:high].astype("<u8")))
@@ -126,7 +132,7 @@ def _profile(texts: pa.Table, replies: pa.Table, width: int, percent: int) -> pa
 
     parts = sorted(replies.to_pylist(), key=lambda row: row["bucket"])
     counts = np.concatenate([np.zeros(0, "<u8"), *(arrow.from_planes(row["counts"], "<u8") for row in parts)])
-    held = counts[np.searchsorted(np.unique(hashes, return_counts=True)[0], hashes)]
+    held = counts[np.searchsorted(np.unique(_counted(hashes), return_counts=True)[0], _counted(hashes))]
     # An n-gram that no other document holds can't be shared. Most documents' prefixes have no others.
     length = sizes + (-percent * sizes) // 100 + 1
     alone = np.bincount(owner[held == 1], minlength=len(sizes))

@@ -1,6 +1,7 @@
 """Deals documents into shards of equal row counts that keep equal texts together, by label propagation.
 
-Documents start in balanced shards. In each round a group of equal texts looks where most of its members are,
+Large groups of equal texts are placed first, as wholes wherever a shard has room for them. All other documents start
+in balanced shards. In each round a group of equal texts looks where most of its members are,
 and the others want to go there. Between shards with equally many a hash decides, anew in each round, so that
 wishes run both ways. A move is always an exchange: with a document that wants to go the opposite way, with one
 that has no equals and doesn't mind, or in a ring of several shards. So quotas between two shards follow from how
@@ -11,7 +12,7 @@ each pair of shards, pass through the driver.
 from __future__ import annotations
 
 from collections import Counter
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,10 @@ from caseload.llm import arrow
 from caseload.session import checkpoint_root
 
 SHARDS = 24
-ROUNDS = 5
+#: Groups of more than this part of a shard are large; there are at most so many for each shard.
+LARGE = 50
+#: Rounds end when so many in a row have left no fewer documents apart from their equals.
+PATIENCE = 3
 #: Rows that are numbered in one task.
 ROWS_A_TASK = 50_000
 
@@ -98,34 +102,60 @@ def _shards_after(state: DataFrame, moves: dict, returned: dict, rows: int) -> D
 STATE = ["document", "size", "crc", "hash", "block", "linked", "shard"]
 
 
-def balanced_shards(
-    docs: DataFrame, document: str = "doc_id", text: str = "text", shards: int = SHARDS, rounds: int = ROUNDS
-) -> DataFrame:
+def placed_groups(groups: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Where the members of large groups (size, group) go, as (group, first, end, shard); takes their rows out of `room`.
+
+    The largest come first, each into the shard that it fills best. Only what fits nowhere is cut.
+    """
+    places = []
+    for size, group in sorted(groups, reverse=True):
+        first = 0
+        while first < size:
+            fitting = [(free, shard) for shard, free in enumerate(room) if free >= size - first]
+            free, shard = min(fitting) if fitting else max((free, shard) for shard, free in enumerate(room))
+            end = min(size, first + free)
+            places.append((group, first, end, shard))
+            room[shard] -= end - first
+            first = end
+    return places
+
+
+def balanced_shards(docs: DataFrame, document: str = "doc_id", text: str = "text", shards: int = SHARDS) -> DataFrame:
     """One row per row of `docs`: its id, size, text_crc32, shard, and slot, its number within the shard.
 
     The shards' row counts differ by one at most, slots have no gaps, and equal texts share a shard as far as that
-    allows; groups too large for a part of a shard are cut into blocks that stay together. `size` is the text's
-    UTF-8 length plus eight. NULL and empty texts are equal. Repeated rows all get a slot.
+    allows: large groups are cut only where no shard has room for them. `size` is the text's UTF-8 length plus eight.
+    NULL and empty texts are equal. Repeated rows all get a slot.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     content = arrow.utf8(docs, text)
     size, crc = F.octet_length(content).cast("bigint"), F.crc32(content)
     facts = docs.select(
         docs[document].alias("document"), (size + 8).alias("size"), crc.alias("crc"), F.xxhash64(content, size, crc).alias("same")
-    ).checkpoint()
+    ).withColumn("hash", F.xxhash64("document", "crc")).checkpoint()
     rows = facts.count()
-    block_rows = max(rows // shards // 4, 1)
-    copies = facts.groupBy("same").count().filter("count > 1")
-    spread = F.pmod(F.xxhash64("document", F.lit(1)), F.ceil(F.col("count") / block_rows))
+    copies = facts.groupBy("same").count().filter("count > 1").checkpoint()
+    large = copies.filter(F.col("count") * (LARGE * shards) > rows)
+    room = [rows // shards + (shard < rows % shards) for shard in range(shards)]
+    places = placed_groups([(row["count"], row["same"]) for row in large.collect()], room)
+    places = spark.createDataFrame(places, "same bigint, first bigint, end bigint, shard int")
+    members = numbered(facts.join(F.broadcast(large.select("same")), "same", "left_semi"), ["same"], "hash", "document", rows)
+    fits = (members["same"] == places["same"]) & members["number"].between(F.col("first"), F.col("end") - 1)
+    settled = members.join(F.broadcast(places), fits).select("document", "size", "crc", "hash", "shard")
+
+    others = facts.join(F.broadcast(large.select("same")), "same", "left_anti")
     linked = F.col("count").isNotNull()
     # Documents without equals need no block; a hash of their own spreads them out.
-    block = F.when(linked, F.xxhash64("same", spread)).otherwise(F.xxhash64("document"))
-    state = facts.join(copies, "same", "left").select("document", "size", "crc", block.alias("block"), linked.alias("linked"))
-    state = numbered(state.withColumn("hash", F.xxhash64("document", "crc")), [], "hash", "document", rows)
-    shard = (F.col("number") % shards).cast("int").alias("shard")
+    block = F.when(linked, F.col("same")).otherwise(F.xxhash64("document"))
+    state = others.join(copies, "same", "left").select("document", "size", "crc", "hash", block.alias("block"), linked.alias("linked"))
+    state = numbered(state, [], "hash", "document", rows)
+    ends = F.array(*(F.lit(end).cast("bigint") for end in accumulate(room)))
+    shard = F.size(F.filter(ends, lambda end: end <= F.col("number"))).alias("shard")
     state = state.withColumn("hash", F.xxhash64("block")).select(*STATE[:-1], shard).checkpoint()
 
-    for number in range(rounds):
+    number, fewest, patience = 0, None, PATIENCE
+    while patience:
         members = state.filter("linked").groupBy("block", "shard").count()
         tie = F.xxhash64("block", "shard", F.lit(number))
         wishes = members.groupBy("block").agg(F.max_by("shard", F.struct("count", tie)).alias("wish"))
@@ -133,13 +163,15 @@ def balanced_shards(
         wishing = wishing.checkpoint()
         found = wishing.groupBy("shard", "wish", "linked").count().collect()
         moves = Counter({(r["shard"], r["wish"]): r["count"] for r in found if r["shard"] != r["wish"]})
-        allowed, returned = exchange_quotas(moves, Counter({r["shard"]: r["count"] for r in found if not r["linked"]}))
         if not moves:
             break
-        if not any(allowed.values()):
-            continue
-        state = _shards_after(wishing, allowed, returned, rows).checkpoint()
+        number, patience = number + 1, PATIENCE if fewest is None or moves.total() < fewest else patience - 1
+        fewest = min(moves.total(), fewest or moves.total())
+        allowed, returned = exchange_quotas(moves, Counter({r["shard"]: r["count"] for r in found if not r["linked"]}))
+        if any(allowed.values()):
+            state = _shards_after(wishing, allowed, returned, rows).checkpoint()
 
+    state = state.select("document", "size", "crc", "hash", "shard").union(settled)
     slotted = numbered(state, ["shard"], "hash", "document", rows)
     return slotted.select(
         F.col("document").alias(document), "size", F.col("crc").alias("text_crc32"), "shard", F.col("number").alias("slot")

@@ -2,6 +2,7 @@
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -196,6 +197,23 @@ def test_copies_stay_together_where_every_text_has_one(spark):
     assert sum(len(own) > 1 for own in shards.values()) < sharding.SHARDS
 
 
+def test_groups_that_fit_into_a_shard_stay_whole(spark):
+    # Made up for the test: groups of 10 % to 90 % of a shard, one of more than two shards, and a NULL text's copies.
+    groups = {"a": 180, "b": 100, "c": 100, "d": 20, "e": 20, "f": 430, None: 30}
+    texts = [text for text, size in groups.items() for _ in range(size)]
+    texts += [f"own {k}" for k in range(1600 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = sharding.balanced_shards(docs, shards=8).collect()
+    assert Counter(r.shard for r in rows) == dict.fromkeys(range(8), 200)
+    assert {(r.shard, r.slot) for r in rows} == {(s, k) for s in range(8) for k in range(200)}
+    shards = defaultdict(set)
+    for r in rows:
+        shards[texts[r.doc_id]].add(r.shard)
+        content = (texts[r.doc_id] or "").encode()
+        assert (r.size, r.text_crc32) == (len(content) + 8, zlib.crc32(content))
+    assert {text: len(shards[text]) for text in groups} == {"a": 1, "b": 1, "c": 1, "d": 1, "e": 1, "f": 3, None: 1}
+
+
 def test_exchanges_keep_the_shards_sizes():
     # A ring of wishes, and a chain that ends where a document without equals is free to go.
     for moves, free in [({(0, 1): 5, (1, 2): 4, (2, 0): 7}, {}), ({(0, 1): 3, (1, 2): 3}, {2: 2})]:
