@@ -3,8 +3,8 @@
 A test item is cut into windows of ten words. The search looks at a document's text through a frame as
 long as the shortest window and asks a table how far it may jump, judging by the frame's last few bytes.
 Only where the answer is zero do the windows with these bytes get compared with the text. The test items
-are cut into blocks of a bounded size, so the tables that a task holds stay small however many items
-there are; each further block is one more pass over the same rows, without a shuffle.
+are cut into blocks of a bounded size, and each further block is one more pass over the documents, so the tables
+that a task holds stay small however many items there are.
 """
 
 from __future__ import annotations
@@ -12,16 +12,21 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseload.llm import arrow
 from caseload.llm.columns import free_name
+from caseload.session import scratch_dir
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20
+#: Items of so many bytes are searched for in one pass; their tables take less than a hundred times as much.
+BLOCK_BYTES = 2 << 20
 SUFFIX = 8
+#: Shifts are kept by this many bits of a hash, as a byte each. Where two share them, the smaller shift holds.
+SHIFT_BITS, MOST = 20, 255
 
 _WORD = {*b"0123456789abcdefghijklmnopqrstuvwxyz", *range(0x80, 0x100)}
 #: Turns every byte that no word has into a space, and A-Z into lower case.
@@ -43,26 +48,27 @@ class ShiftSearch:
     def __init__(self, patterns: list[bytes]):
         self.frame = min(map(len, patterns))
         self.suffix = min(SUFFIX, self.frame)
-        self.jump = self.frame - self.suffix + 1
-        self.shifts: dict[bytes, int] = {}
+        self.jump = min(self.frame - self.suffix + 1, MOST)
+        self.shifts = bytearray([self.jump]) * (1 << SHIFT_BITS)
+        self.mask = len(self.shifts) - 1
         self.buckets: dict[bytes, list[bytes]] = defaultdict(list)
         for pattern in patterns:
             for end in range(self.suffix, self.frame + 1):
-                block, shift = pattern[end - self.suffix : end], self.frame - end
-                if shift < self.shifts.get(block, self.jump):
+                block, shift = hash(pattern[end - self.suffix : end]) & self.mask, self.frame - end
+                if shift < self.shifts[block]:
                     self.shifts[block] = shift
             self.buckets[pattern[self.frame - self.suffix : self.frame]].append(pattern)
 
     def __call__(self, text: bytes) -> Iterator[tuple[int, bytes]]:
         """The start and the pattern of every occurrence, in order of the starts."""
-        shift, jump, suffix, frame = self.shifts.get, self.jump, self.suffix, self.frame
+        shifts, mask, suffix, frame = self.shifts, self.mask, self.suffix, self.frame
         end, length = frame, len(text)
         while end <= length:
             block = text[end - suffix : end]
-            if step := shift(block, jump):
+            if step := shifts[hash(block) & mask]:
                 end += step
                 continue
-            for pattern in self.buckets[block]:
+            for pattern in self.buckets.get(block, ()):
                 if text.startswith(pattern, end - frame):
                     yield end - frame, pattern
             end += 1
@@ -75,12 +81,14 @@ class TestItems:
         self.items, self.window = items, window
 
     @cached_property
-    def windows(self) -> dict[bytes, set[str]]:
-        found: dict[bytes, set[str]] = defaultdict(set)
+    def windows(self) -> dict[bytes, tuple[str, ...]]:
+        found: dict[bytes, tuple[str, ...]] = {}
         for name, text in self.items:
             words = words_of(text)
             for start in range(max(len(words) - self.window, 0) + 1 if words else 0):
-                found[_joined(words[start : start + self.window])].add(name)
+                pattern = _joined(words[start : start + self.window])
+                if name not in (known := found.get(pattern, ())):
+                    found[pattern] = (*known, name)
         return found
 
     @cached_property
@@ -102,7 +110,7 @@ class TestItems:
                 word, at = word + joined.count(b" ", at, start), start
                 starts.append(word)
                 ends.append(word + pattern.count(b" ") - 2)
-                items |= self.windows[pattern]
+                items.update(self.windows[pattern])
         return len(words), starts, ends, sorted(items)
 
 
@@ -149,18 +157,31 @@ def find_test_items(
     as sorted text. NULL texts have no words, a NULL item name is empty text, repeated items count once, and
     repeated documents all stay. A column of the name `overlap` is replaced.
     """
+    docs, content = docs.drop(overlap), arrow.utf8(docs, text)
+    name = free_name(docs, f"{overlap}_found")
     fields = {"n_words": "bigint", "starts": "array<bigint>", "ends": "array<bigint>", "items": "array<string>"}
-    found = docs.drop(overlap)
-    names = []
-    for number, block in enumerate(item_blocks(benchmark, item, item_text, window, block_bytes)):
-        names.append(free_name(docs, f"{overlap}_block_{number}"))
-        found = found.withColumn(names[-1], arrow.for_each(arrow.utf8(docs, text), block, fields))
-    spans = [F.arrays_zip(F.col(n)["starts"].alias("first"), F.col(n)["ends"].alias("last")) for n in names]
+    blocks = item_blocks(benchmark, item, item_text, window, block_bytes)
+    block, following = next(blocks), next(blocks, None)
+    if following is None:
+        found = docs.withColumn(name, arrow.for_each(content, block, fields))
+    else:
+        # One pass for each block, whose hits are stored by the text's digest; then they are brought together.
+        folder, digest = scratch_dir(docs.sparkSession, "test-items"), F.md5(content)
+        for each in chain([block, following], blocks):
+            hits = docs.select(digest.alias("digest"), arrow.for_each(content, each, fields).alias("hits"))
+            hits.filter(F.size("hits.starts") > 0).write.mode("append").parquet(folder)
+        key, known = free_name(docs, f"{overlap}_digest"), free_name(docs, f"{overlap}_hits")
+        hits = docs.sparkSession.read.parquet(folder).groupBy(F.col("digest").alias(key)).agg(F.collect_set("hits").alias(known))
+        words = arrow.for_each(content, TestItems([], window), fields)["n_words"]
+        lists = (F.flatten(F.coalesce(F.col(known)[field], F.array())).alias(field) for field in ("starts", "ends", "items"))
+        found = docs.withColumn(name, words).join(hits, digest == F.col(key), "left")
+        found = found.withColumn(name, F.struct(F.col(name).alias("n_words"), *lists)).drop(key, known)
+    found_spans = F.arrays_zip(F.col(name)["starts"].alias("first"), F.col(name)["ends"].alias("last"))
     return found.withColumn(
         overlap,
         F.struct(
-            F.col(names[0])["n_words"].alias("n_words"),
-            _covered(F.concat(*spans)).alias("n_hit"),
-            F.array_sort(F.array_distinct(F.concat(*(F.col(n)["items"] for n in names)))).alias("items"),
+            F.col(name)["n_words"].alias("n_words"),
+            _covered(found_spans).alias("n_hit"),
+            F.array_sort(F.array_distinct(F.col(name)["items"])).alias("items"),
         ),
-    ).drop(*names)
+    ).drop(name)
