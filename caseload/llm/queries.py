@@ -131,7 +131,7 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The licence families that every document's paragraphs announce."""
+    """The licence families that every document announces, and those that only the classifier finds there."""
     return license_scan.find_licenses(_table(spark, tables_dir, "documents"))
 
 

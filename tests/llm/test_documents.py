@@ -263,6 +263,27 @@ def test_licenses_in_other_words(spark, sf0001):
     assert {notice: found[-k] for k, notice in enumerate(notices, 1)} == notices
 
 
+def test_licenses_that_no_notice_confirms(spark, sf001):
+    # Made up for the test: wordings that the notices don't cover, licences of no family, and words used otherwise.
+    notices = {
+        "You can use this file under MIT terms, says the MIT license text": ["MIT"],
+        "This project uses the Apache license, version 2": ["Apache-2.0"],
+        "Made available under the Eclipse Public License": [license_scan.UNKNOWN],
+        "Released under the ISC licence": [license_scan.UNKNOWN],
+        "The driver lost his license near the bridge": [],
+    }
+    own = spark.createDataFrame([(-k, notice) for k, notice in enumerate(notices, 1)], "doc_id bigint, text string")
+    docs = table(spark, sf001).select("doc_id", "text").cache()
+    found = {r.doc_id: r for r in license_scan.find_licenses(docs.union(own)).collect()}
+    assert {notice: found[-k].unconfirmed for k, notice in enumerate(notices, 1)} == notices
+    announced = {"Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0"}
+    for r in docs.collect():
+        for notice, family in announced.items():
+            assert (notice in (r.text or "")) == (family in found[r.doc_id].licenses)
+    clean = [r for r in docs.collect() if "icense" not in (r.text or "")]
+    assert sum(bool(found[r.doc_id].unconfirmed) for r in clean) <= len(clean) / 100
+
+
 def test_one_wrong_passage_does_not_set_the_threshold():
     scored = [(0.99, False)] + [(0.9, True)] * 200 + [(0.01, False)] * 50
     assert 0.01 <= license_scan.threshold(scored) < 0.9
