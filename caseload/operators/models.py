@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,39 @@ from caseload.session import checkpoint_root
 
 # z value of a two-sided 95% interval.
 Z95 = 1.96
+# Of a two-sided 99% interval: a trend less certain than this is not extrapolated.
+Z99 = 2.576
 # Days in the average that the forecasts start from.
 AVERAGED = 7
 
 
+def _fit() -> list[Column]:
+    """What the forecasts need to know of the averages' logs ``y`` on days ``t``."""
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.regr_slope("y", "t").alias("_b"),
+        F.regr_r2("y", "t").alias("_r2"),
+        F.var_samp("y").alias("_var"),
+        F.avg("t").alias("_t_mean"),
+        F.regr_sxx("y", "t").alias("_sxx"),
+        F.max_by("y", "t").alias("_y_last"),
+    ]
+
+
+def _sure_trend() -> tuple[Column, Column]:
+    """The growth per day to extrapolate, and the variance around the trend.
+
+    The fitted slope is shrunk by how uncertain it is, down to none, so that
+    sparse or noisy series repeat their last average.  Neighbouring averages
+    share days, so only every seventh counts as an observation.
+    """
+    unexplained = F.coalesce(F.col("_var"), F.lit(0.0)) * (F.lit(1.0) - F.coalesce(F.col("_r2"), F.lit(1.0)))
+    variance = F.when(F.col("n") > 2, F.greatest(unexplained * (F.col("n") - 1) / (F.col("n") - 2), F.lit(0.0))).otherwise(F.lit(0.0))
+    doubt = F.lit(Z99 * Z99 * AVERAGED) * F.try_divide(variance, F.col("_sxx") * F.col("_b") * F.col("_b"))
+    slope = F.col("_b") * F.greatest(F.lit(1.0) - doubt, F.lit(0.0))
+    return F.when((F.col("n") >= AVERAGED) & doubt.isNotNull(), slope).otherwise(F.lit(0.0)), variance
+
+
 def _daily_trend(a, b, t):
     """The log of day ``t``'s own value, from the trend ``a + b * t`` of the
     trailing average, which lags behind a growing series."""
@@ -48,10 +77,10 @@ def case_forecast(
     :func:`~caseload.operators.series.rolling_new_cases_7d`.  Fits a
     log-linear trend, ``ln(1 + avg_7d) = a + b * t``, to the country's last
     ``fit_days`` days (up to ``as_of`` when given) with Spark's
-    linear-regression aggregates, takes out the average's lag and extrapolates
-    the trend.  The 95% interval, in log space, covers the residual spread, the
-    uncertainty of the fitted trend (neighbouring averages share days, so only
-    every seventh counts as an observation) and the scatter of a daily count.
+    linear-regression aggregates, and extrapolates from the last average with
+    as much of the trend as is certain, without the average's lag.  The 95%
+    interval, in log space, covers the residual spread, the uncertainty of the
+    fitted trend and the scatter of a daily count.
     Negative predictions are floored at 0.
     ``holdout_days`` leaves each country's last days out of the fit, so the
     forecast can be scored against them.
@@ -73,38 +102,15 @@ def case_forecast(
         .filter(F.col("t") > -fit_days)
         .withColumn("y", F.log1p(F.greatest(F.col("avg_7d"), F.lit(0.0))))
     )
-    fit = recent.groupBy("country_region").agg(
-        F.max("date").alias("last_date"),
-        F.count(F.lit(1)).alias("n"),
-        F.regr_slope("y", "t").alias("_b"),
-        F.regr_intercept("y", "t").alias("_a"),
-        F.regr_r2("y", "t").alias("_r2"),
-        F.var_samp("y").alias("_var"),
-        F.avg("t").alias("_t_mean"),
-        F.regr_sxx("y", "t").alias("_sxx"),
-        F.max_by("y", "t").alias("_y_last"),
-    )
-    slope = F.coalesce(F.col("_b"), F.lit(0.0))
-    level = F.coalesce(F.col("_a"), F.col("_y_last"))
-    sigma = F.when(
-        F.col("n") > 2,
-        F.sqrt(
-            F.greatest(
-                F.coalesce(F.col("_var"), F.lit(0.0))
-                * (F.lit(1.0) - F.coalesce(F.col("_r2"), F.lit(1.0)))
-                * (F.col("n") - 1)
-                / (F.col("n") - 2),
-                F.lit(0.0),
-            )
-        ),
-    ).otherwise(F.lit(0.0))
+    fit = recent.groupBy("country_region").agg(F.max("date").alias("last_date"), *_fit())
+    slope, variance = _sure_trend()
     steps = fit.select(
         "country_region",
         "last_date",
         F.col("n").cast("int").alias("fit_days"),
         slope.alias("_b"),
-        level.alias("_a"),
-        sigma.alias("_s"),
+        F.col("_y_last").alias("_a"),
+        F.sqrt(variance).alias("_s"),
         "_t_mean",
         "_sxx",
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"),
@@ -168,20 +174,13 @@ def forecast_backtest(
     )
     fits = (
         fit_rows.groupBy("country_region", "_c")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max("t").alias("_t_last"),
-            F.regr_slope("y", "t").alias("_b"),
-            F.regr_intercept("y", "t").alias("_a"),
-            F.max_by("y", "t").alias("_y_last"),
-            F.max_by("avg_7d", "t").alias("_avg_last"),
-        )
+        .agg(F.max("t").alias("_t_last"), F.max_by("avg_7d", "t").alias("_avg_last"), *_fit())
         .filter((F.col("_t_last") == 0) & (F.col("n") >= 3))
         .select(
             "country_region",
             "_c",
-            F.coalesce("_b", F.lit(0.0)).alias("_b"),
-            F.coalesce("_a", "_y_last").alias("_a"),
+            _sure_trend()[0].alias("_b"),
+            F.col("_y_last").alias("_a"),
             F.greatest(F.col("_avg_last"), F.lit(0.0)).alias("_naive"),
         )
     )

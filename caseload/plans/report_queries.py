@@ -387,8 +387,8 @@ SELECT country_region, province_state, Confirmed, Deaths, Confirmed / TotalConfi
        CASE WHEN TotalDeaths <> 0 THEN Deaths / TotalDeaths * 100 END AS DeathsShare
 FROM (
   SELECT country_region, province_state, sum(confirmed) AS Confirmed, sum(deaths) AS Deaths
-  FROM cleaned_observations GROUP BY country_region, province_state
-) provinces JOIN country_summary USING (country_region)
+  FROM {cleaned_observations} GROUP BY country_region, province_state
+) provinces JOIN {country_summary} USING (country_region)
 """
 
 
@@ -400,5 +400,5 @@ def province_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROVINCE_SHARES_SQL = f"""
 WITH {_CLEANED_CTE}, {_SUMMARY_CTE},
 cleaned_observations AS (SELECT * FROM cleaned), country_summary AS ({_SUMMARY_SELECT})
-{_PROVINCE_SHARES}
+{_PROVINCE_SHARES.format(cleaned_observations="cleaned_observations", country_summary="country_summary")}
 """

@@ -1,4 +1,4 @@
-"""Running report SQL over named views of the report's tables."""
+"""Running report SQL over the report's tables by name."""
 
 from __future__ import annotations
 
@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def sql_views(spark: SparkSession, query: str, views: Mapping[str, DataFrame], args: Mapping[str, Any] | None = None) -> DataFrame:
-    """Register each DataFrame as a session temp view and run ``query``
-    with ``args`` bound as named parameters."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query, args=dict(args) if args else None)
+    """Run ``query``, in which ``{name}`` stands for the DataFrame of that name
+    and ``:name`` for the value in ``args``.  The caller's own views stay as they are."""
+    return spark.sql(query, args=dict(args) if args else None, **views)
 
 
 def report_views(cleaned: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:

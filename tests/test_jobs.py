@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from caseload.operators import curation
 from caseload.plans import curated_queries, job_queries
 from caseload.plans import quality_queries as qq
 from caseload.plans import report_queries as rq
@@ -126,3 +127,18 @@ def test_curated_merge_is_batch_order_independent(spark, odd, tmp_dir):
 
 def test_publish_report_rows_match_sql(spark, odd):
     assert_matches_sql(job_queries.publish_report(spark, odd), odd, job_queries.PUBLISH_REPORT_SQL)
+
+
+def test_history_takes_late_versions_and_reruns(spark, tmp_dir):
+    # Made up: three versions of one report that arrive newest first, one batch twice, and a row sent again with a new serial.
+    names = "sno long, observation_date string, province_state string, country_region string, last_update string, confirmed double, deaths double, recovered double"
+    third, first, second = (
+        [(sno, "03/01/2020", "Lima", "Peru", f"2020-03-0{day} 10:00:00", float(day), 0.0, 0.0)] for sno, day in ((9, 4), (3, 2), (5, 3))
+    )
+    table = os.path.join(tmp_dir, "history")
+    for batch in (third, first, first, second + third, [(7, *first[0][1:5], 20.0, 0.0, 0.0)]):
+        curation.merge_history(spark, spark.createDataFrame(batch, names), table)
+    found = curation.read_history(spark, table).orderBy("version").collect()
+    assert [(r.version, r.sno, r.valid_from.day, r.valid_to and r.valid_to.day, r.confirmed) for r in found] == [
+        (1, 7, 2, 3, 20.0), (2, 5, 3, 4, 3.0), (3, 9, 4, None, 4.0)
+    ]

@@ -8,6 +8,7 @@ import pytest
 
 from caseload.operators import models
 from caseload.operators.series import robust_new_cases_7d, rolling_new_cases_7d
+from caseload.plans import model_queries
 from caseload.plans.model_queries import centred
 
 START = dt.date(2021, 1, 1)
@@ -47,14 +48,16 @@ def test_forecast_matches_least_squares(spark):
     values = [float(max(0, 100 * 1.03**i + rng.normal(0, 5))) for i in range(60)]
     got = models.case_forecast(rolling_new_cases_7d(_daily(spark, {"A": values})), horizon=14, fit_days=28).orderBy("horizon").collect()
     assert [r.horizon for r in got] == list(range(1, 15))
-    # Brute force: the same fit with numpy on the trailing 7-day average.
+    # Brute force: the same fit with numpy on the trailing 7-day average, less what is uncertain of its slope.
     avg = [sum(values[max(0, i - 6): i + 1]) / 7 for i in range(len(values))]
     t = np.arange(-27, 1, dtype=float)
     y = np.log1p(avg[-28:])
     b, a = np.polyfit(t, y, 1)
+    variance = 7 * np.sum((y - a - b * t) ** 2) / 26 / np.sum((t - t.mean()) ** 2)
+    b *= 1 - models.Z99**2 * variance / b**2
     lag = math.log(sum(math.exp(-b * day) for day in range(7)) / 7)
     for r in got:
-        assert math.isclose(r.predicted_new_cases, math.expm1(a + b * r.horizon - lag), rel_tol=1e-6)
+        assert math.isclose(r.predicted_new_cases, math.expm1(y[-1] + b * r.horizon - lag), rel_tol=1e-6)
         assert r.lower <= r.predicted_new_cases <= r.upper
     assert math.isclose(got[0].daily_growth, math.expm1(b), rel_tol=1e-9)
 
@@ -72,6 +75,21 @@ def test_forecast_held_out_growth(spark):
         assert r.lower < actual < r.upper
 
 
+def test_uncertain_trends_repeat_the_last_average(spark):
+    # Made up: cases that come and go without a trend, and a country with three days only.
+    noise = np.random.default_rng(8).poisson(3, 60).astype(float).tolist()
+    daily = _daily(spark, {"A": noise, "B": [1.0, 2.0, 4.0]})
+    got = models.case_forecast(rolling_new_cases_7d(daily)).collect()
+    last = {"A": sum(noise[-7:]) / 7, "B": got[-1].predicted_new_cases}
+    assert len(got) == 28 and all(math.isclose(r.predicted_new_cases, last[r.country_region]) for r in got)
+    assert all(r.daily_growth == 0 for r in got)
+
+
+def test_backtest_beats_repeating_the_average(spark, sf001):
+    scores = model_queries.forecast_backtest(spark, sf001).selectExpr("sum(mae) AS own", "sum(naive_mae) AS naive").first()
+    assert scores.own < scores.naive
+
+
 def test_wave_dates_of_reported_counts(spark):
     # Made up: one province's cumulative reports follow a logistic curve with its midpoint on day 100.
     counts = np.cumsum(_logistic_daily(200, 80000, 100, 0.1))

@@ -41,8 +41,9 @@ def test_sql_over_views_matches_dataframe_api(spark, sf001):
     cleaned = cleaning.clean_observations(tables.observations(spark, sf001))
     country = summary.country_summary(cleaned)
     views = report_views(cleaned, country)
-    query = "SELECT count(*) AS n, sum(confirmed) AS total FROM cleaned_observations JOIN country_summary USING (country_region) WHERE TotalDeaths >= :least"
+    query = "SELECT count(*) AS n, sum(confirmed) AS total FROM {cleaned_observations} JOIN {country_summary} USING (country_region) WHERE TotalDeaths >= :least"
     found = sql_views(spark, query, views, {"least": 1000}).first()
+    assert not spark.catalog.tableExists("country_summary")
     large = country.filter("TotalDeaths >= 1000")
     assert found.total == large.agg(F.sum("TotalConfirmed")).first()[0]
     assert found.n == cleaned.join(large, "country_region", "left_semi").count()
