@@ -62,7 +62,7 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 def ingest_timeline(spark: SparkSession, responses: DataFrame, out_dir: str) -> dict[str, str]:
     """Parse recorded replies and write two tables:
 
-    * ``long`` - one row per request, series and label, partitioned by run;
+    * ``long`` - one row per request, series and label, partitioned by ``run_bucket``;
     * ``rejected`` - replies without a usable case timeline, with the reason.
     """
     base = out_dir.rstrip("/")
@@ -70,7 +70,8 @@ def ingest_timeline(spark: SparkSession, responses: DataFrame, out_dir: str) ->
     # Parsed once and kept for both outputs; a lost block is re-parsed.
     parsed = timeline.with_parsed(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        timeline.timeline_long(parsed).write.mode("overwrite").partitionBy("run_id").parquet(paths["long"])
+        long = timeline.timeline_long(parsed).withColumn("run_bucket", timeline.run_bucket())
+        long.write.mode("overwrite").partitionBy("run_bucket").parquet(paths["long"])
         timeline.rejected_responses(parsed).write.mode("overwrite").parquet(paths["rejected"])
     finally:
         parsed.unpersist()
