@@ -63,19 +63,33 @@ def read_monthly_summaries(spark: SparkSession, path: str) -> DataFrame:
 
 def _new_by_delay(rows: pd.DataFrame, delays: int) -> pd.DataFrame:
     """How a province's new cases of each day changed with the delay in days after which one looks at them."""
-    rows = rows.sort_values(["day", "known", "sno"])
-    first, found = int(rows["day"].min()), []
-    days = int(rows["day"].max()) - first + delays + 1
-    before = np.full(days, np.nan)
-    for day, versions in rows.groupby("day"):
-        now, start = np.full(days, np.nan), day - first
-        for known, confirmed in zip(versions["known"], versions["confirmed"], strict=True):
-            now[max(known - first, start) :] = confirmed
-        new = np.nan_to_num((now - before)[start : start + delays])
-        changes = np.diff(new, prepend=0.0)
-        found += ((day, delay, changes[delay]) for delay in np.flatnonzero(changes).tolist())
-        before = np.where(np.isnan(now), before, now)
-    return pd.DataFrame(found, columns=["day", "delay", "change"])
+    day, known, sno = (rows[name].to_numpy(np.int64) for name in ("day", "known", "sno"))
+    known = np.maximum(known, day)
+    order = np.lexsort((sno, rows["known"], day))
+    day, known, confirmed = day[order], known[order], rows["confirmed"].to_numpy(float)[order]
+    days, start = np.unique(day, return_index=True)
+    # Versions are in order of day, then of when they were known; one number holds both.
+    span = max(int(known.max()), int(days[-1]) + delays) - int(days[0]) + 1
+    version = (day - days[0]) * span + known - days[0]
+
+    def at(which: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """What was known of these days when seen then: the place of the version, or -1."""
+        place = np.searchsorted(version, (days[which] - days[0]) * span + seen - days[0], side="right") - 1
+        return np.where(place >= start[which], place, -1)
+
+    which = np.repeat(np.arange(len(days)), delays)
+    seen = days[which] + np.tile(np.arange(delays), len(days))
+    now = at(which, seen)
+    # The report before is the newest earlier day of which anything was known by then.
+    before, open_, earlier = np.full(len(now), -1), np.flatnonzero((now >= 0) & (which > 0)), which - 1
+    while len(open_):
+        before[open_] = at(earlier[open_], seen[open_])
+        earlier[open_] -= 1
+        open_ = open_[(before[open_] < 0) & (earlier[open_] >= 0)]
+    new = np.where((now >= 0) & (before >= 0), confirmed[now] - confirmed[before], 0.0).reshape(-1, delays)
+    changes = np.diff(new, prepend=0.0)
+    row, delay = np.nonzero(changes)
+    return pd.DataFrame({"day": days[row], "delay": delay, "change": changes[row, delay]})
 
 
 def nowcast(reports: DataFrame, daily: DataFrame) -> DataFrame:

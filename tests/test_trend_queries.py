@@ -4,10 +4,12 @@ import datetime as dt
 import itertools
 import math
 import random
+import time
 import unicodedata
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from caseload.operators import curation, known_then, series, trends
@@ -219,3 +221,14 @@ def test_nowcast(spark):
     for r in found:
         for value, wanted in zip(r[2:], expected[r.cutoff, r.date], strict=True):
             assert value == wanted or math.isclose(value, wanted, rel_tol=1e-9), (r, expected[r.cutoff, r.date])
+
+
+def test_new_cases_by_delay_of_a_long_series():
+    # Made up: a count that grows by one a day, known the same day; every tenth report comes three days late.
+    days = np.arange(20_000)
+    rows = pd.DataFrame({"day": days, "known": days + np.where(days % 10 == 5, 3, 0), "sno": days, "confirmed": days.astype(float)})
+    began = time.process_time()
+    found = known_then._new_by_delay(rows, delays=35)
+    assert time.process_time() - began < 2
+    of = {day: [*zip(rows["delay"], rows["change"], strict=True)] for day, rows in found[found["day"] < 10].groupby("day")}
+    assert of[4] == [(0, 1.0)] and of[5] == [(3, 1.0)] and of[6] == [(0, 2.0), (2, -1.0)] and of[7] == [(0, 1.0)]
