@@ -54,11 +54,18 @@ def near_names(left: DataFrame, right: DataFrame, distance: int) -> DataFrame:
     return found.select("country", "name", "match", "distance")
 
 
-def place_name_matches(curated: DataFrame, unmapped: DataFrame, known: DataFrame, distance: int = DISTANCE) -> DataFrame:
+def reported_days(curated: DataFrame) -> DataFrame:
+    """The days on which each province reports: one row a month, with a bit for each day."""
+    day = F.col("observation_date")
+    bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+    return curated.groupBy("country_region", "province_state", F.trunc(day, "month").alias("month")).agg(F.bit_or(bit).alias("days"))
+
+
+def place_name_matches(reported: DataFrame, unmapped: DataFrame, known: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Pairs of names within `distance` edits, without regard to case, outer white space and Unicode form.
 
     At the level ``country``, names of ``unmapped`` meet those of the lookup ``known``; at the level ``province``, names
-    in the same country meet each other.  ``shared_dates`` counts the days on which both report: 0 hints at one place
+    in the same country meet each other.  ``reported`` are the :func:`reported_days` of provinces.  ``shared_dates`` counts the days on which both report: 0 hints at one place
     under two names.
     """
 
@@ -69,22 +76,20 @@ def place_name_matches(curated: DataFrame, unmapped: DataFrame, known: DataFrame
     countries, lookup = (folded(df.select(nowhere, F.col("country_region").alias("name")).distinct()) for df in (unmapped, known))
     by_country = near_names(countries, lookup, distance).select(F.lit("country").alias("level"), "*")
 
-    spellings = curated.select(F.col("country_region").alias("name")).distinct().withColumn("country", fold_text("name"))
-    days = curated.select("country_region", "province_state", F.col("observation_date").alias("date")).distinct()
-    days = days.join(spellings, F.col("country_region") == F.col("name")).drop("name")
+    spellings = reported.select(F.col("country_region").alias("name")).distinct().withColumn("country", fold_text("name"))
+    days = reported.join(spellings, F.col("country_region") == F.col("name")).drop("name")
     provinces = folded(days.filter("country != ''").select("country", F.col("province_state").alias("name")).distinct())
     by_province = near_names(provinces, provinces, distance).filter(F.col("name") < F.col("match")).select(F.lit("province").alias("level"), "*")
 
     pairs = by_country.union(by_province)
-    reported = days.select(F.lit("country").alias("level"), nowhere, F.col("country_region").alias("name"), "date").union(
-        days.select(F.lit("province"), "country", "province_state", "date")
-    ).distinct()
-    # Only the days of names that have a match are compared.
-    sides = []
-    for side in ("name", "match"):
-        named = pairs.select(*(F.col(c).alias(f"p_{c}") for c in ("level", "country", "name", "match")))
-        same = (F.col("level") == F.col("p_level")) & F.col("country").eqNullSafe(F.col("p_country")) & (F.col("name") == F.col(f"p_{side}"))
-        sides.append(reported.join(named, same).select("p_level", "p_country", "p_name", "p_match", "date"))
-    both = sides[0].intersect(sides[1]).groupBy("p_level", "p_country", "p_name", "p_match").agg(F.count("*").alias("shared_dates"))
+    by_name = days.select(F.lit("country").alias("level"), nowhere, F.col("country_region").alias("name"), "month", "days").union(
+        days.select(F.lit("province"), "country", "province_state", "month", "days")
+    ).groupBy("level", "country", "name", "month").agg(F.bit_or("days").alias("days"))
+    # Only the days of names that have a match are compared: the months of one name meet those of the other.
+    named = pairs.select(*(F.col(c).alias(f"p_{c}") for c in ("level", "country", "name", "match")))
+    same = (F.col("level") == F.col("p_level")) & F.col("country").eqNullSafe(F.col("p_country"))
+    left = by_name.join(named, same & (F.col("name") == F.col("p_name"))).select("p_level", "p_country", "p_name", "p_match", F.col("month").alias("p_month"), F.col("days").alias("p_days"))
+    met = by_name.join(left, same & (F.col("name") == F.col("p_match")) & (F.col("month") == F.col("p_month")))
+    both = met.groupBy("p_level", "p_country", "p_name", "p_match").agg(F.sum(F.bit_count(F.col("days").bitwiseAND(F.col("p_days")))).alias("shared_dates"))
     same = (F.col("level") == F.col("p_level")) & F.col("country").eqNullSafe(F.col("p_country")) & (F.col("name") == F.col("p_name")) & (F.col("match") == F.col("p_match"))
     return pairs.join(both, same, "left").select("level", "country", "name", "match", "distance", F.coalesce("shared_dates", F.lit(0)).cast("bigint").alias("shared_dates"))

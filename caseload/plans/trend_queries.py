@@ -46,8 +46,8 @@ def daily_case_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def place_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names of countries and provinces that are probably misspellings of others."""
     known = tables.continent_map(spark, tables_dir)
-    path = scratch_dir(spark, "curated-observations")
-    _curated(spark, tables_dir).select("country_region", "province_state", "observation_date").write.parquet(path)
+    path = scratch_dir(spark, "reported-days")
+    places.reported_days(_curated(spark, tables_dir)).write.parquet(path)
     unmapped = geography.unmapped_countries(_cleaned(spark, tables_dir), known)
     return places.place_name_matches(spark.read.parquet(path), unmapped, known)
 

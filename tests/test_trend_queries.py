@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from caseload.operators import curation, known_then, series, trends
+from caseload.operators import curation, known_then, places, series, trends
 from caseload.plans import report_queries, trend_queries
 from tests.oracle import assert_matches_sql, sql_rows
 
@@ -232,3 +232,11 @@ def test_new_cases_by_delay_of_a_long_series():
     assert time.process_time() - began < 2
     of = {day: [*zip(rows["delay"], rows["change"], strict=True)] for day, rows in found[found["day"] < 10].groupby("day")}
     assert of[4] == [(0, 1.0)] and of[5] == [(3, 1.0)] and of[6] == [(0, 2.0), (2, -1.0)] and of[7] == [(0, 1.0)]
+
+
+def test_reported_days_take_one_row_a_month(spark):
+    # Made up: a province that reports on all days of March and on one of April, that one twice.
+    days = "explode(concat(sequence(DATE'2021-03-01', DATE'2021-04-01'), array(DATE'2021-04-01')))"
+    curated = spark.range(1).selectExpr("'A' AS country_region", "'B' AS province_state", f"{days} AS observation_date")
+    rows = places.reported_days(curated).selectExpr("month(month)", "bit_count(days)").collect()
+    assert sorted(map(tuple, rows)) == [(3, 31), (4, 1)]
