@@ -409,14 +409,26 @@ def robust_new_cases_7d(curated: DataFrame) -> DataFrame:
     by 7.  Columns country_region, date, avg_7d; one row per country and day
     from its first to last report.  Every window is one province's series.
     """
-    by_report = Window.partitionBy("country_region", "province_state").orderBy(DATE)
+    by_report = _province_window()
     prev, cur, nxt = F.lag("confirmed").over(by_report), F.col("confirmed"), F.lead("confirmed").over(by_report)
     median3 = F.greatest(F.least(prev, cur), F.least(F.greatest(prev, cur), nxt))
     # A province's first and last reports have one neighbour and stay as they are.
-    steady = curated.withColumn("confirmed", F.when(prev.isNull() | nxt.isNull(), cur).otherwise(median3))
-    filled = filled_daily_series(steady)
-    by_day = Window.partitionBy("country_region", "province_state").orderBy("date")
-    inc = filled.withColumn("_inc7", F.col("confirmed") - F.lag("confirmed", 7).over(by_day))
+    steady = curated.select(
+        "country_region",
+        "province_state",
+        DATE,
+        F.when(prev.isNull() | nxt.isNull(), cur).otherwise(median3).alias("confirmed"),
+        F.coalesce(F.date_sub(F.lead(DATE).over(by_report), 1), F.col(DATE)).alias("_until"),
+    )
+    # The count of seven days earlier stands in one of the last eight reports, as
+    # there is one a day at most.  They are taken along before the days between
+    # reports are filled in, so that a series is sorted once, by its reports.
+    earlier = {f"_{name}{k}": F.lag(name, k).over(by_report) for name in (DATE, "confirmed") for k in range(1, 8)}
+    days = steady.withColumns(earlier | {f"_{DATE}0": F.col(DATE), "_confirmed0": F.col("confirmed")}).withColumn(
+        "date", F.explode(F.sequence(F.col(DATE), F.col("_until")))
+    )
+    known = [F.when(F.col(f"_{DATE}{k}") <= F.date_sub("date", 7), F.col(f"_confirmed{k}")) for k in range(8)]
+    inc = days.select("country_region", "date", (F.col("confirmed") - F.coalesce(*known)).alias("_inc7"))
     return inc.groupBy("country_region", "date").agg(
         (F.coalesce(F.sum("_inc7"), F.lit(0.0)) / F.lit(7.0)).alias("avg_7d")
     )

@@ -155,3 +155,9 @@ def test_robust_signal_ignores_reversed_drops(spark):
     assert len(got) == 40
     for i in range(8, 40):
         assert got[START + dt.timedelta(days=i)] == pytest.approx(10.0, abs=1.5), i
+
+
+def test_robust_signal_sorts_reports_once(spark):
+    names = "country_region string, province_state string, observation_date date, confirmed double, deaths double, recovered double"
+    signal = robust_new_cases_7d(spark.createDataFrame([("A", "B", START, 1.0, 0.0, 0.0)], names))
+    assert signal._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
