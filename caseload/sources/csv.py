@@ -24,6 +24,7 @@ _CSV_OPTIONS = {
 }
 _WRITE_OPTIONS = _CSV_OPTIONS
 _READ_OPTIONS = _CSV_OPTIONS
+ROWS_PER_FILE = 1_000_000
 
 
 def _header_key(name: str) -> str:
@@ -57,9 +58,15 @@ def csv_scan(
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write CSV with a header, replacing whatever was at ``path``."""
+    """Write CSV with a header, replacing whatever was at ``path``.
+
+    Unless a ``single_file`` is asked for, no file holds more than
+    ``ROWS_PER_FILE`` rows, so that many tasks can read the table back even
+    with line breaks in its values.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    rows = 0 if single_file else ROWS_PER_FILE
+    out.write.mode("overwrite").options(**_WRITE_OPTIONS).option("maxRecordsPerFile", rows).csv(path)
 
 
 def with_index(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:

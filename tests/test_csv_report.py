@@ -1,8 +1,12 @@
 """The report over CSV files with headers of their own."""
 
+import glob
+from pathlib import Path
+
 import pytest
 
 from caseload.plans.report import report_from_csv
+from caseload.sources import csv
 
 HEADER = "Deaths,Country/Region,SNo,ObservationDate,Province/State,Last Update,Recovered,Extra,Confirmed"
 # Made up for the test: columns in another order, a quoted line break, an outer space, and rows without counts.
@@ -52,3 +56,8 @@ def test_a_second_run_replaces_the_first(spark, tmp_path, tmp_dir, continents):
 def test_a_missing_column_is_an_error(spark, tmp_path, tmp_dir, continents):
     with pytest.raises(ValueError, match="recovered"):
         report_from_csv(spark, write(tmp_path, HEADER.replace("Recovered", "Cured"), LINES), continents, tmp_dir)
+
+
+def test_a_table_is_written_in_files_of_bounded_size(spark, tmp_dir):
+    csv.csv_sink(spark.range(0, csv.ROWS_PER_FILE + 1, 1, 1), tmp_dir)
+    assert sorted(len(Path(f).read_text().splitlines()) - 1 for f in glob.glob(f"{tmp_dir}/*.csv")) == [1, csv.ROWS_PER_FILE]
