@@ -1,5 +1,6 @@
 """The document operators against plain versions in Python, on small tables and on rows made up here."""
 
+import json
 import os
 import random
 import zlib
@@ -296,3 +297,14 @@ def test_helper_columns_leave_documents_alone(spark):
     assert repeats.remove_repeats(docs).select(columns).first() == tuple("abcd")
     benchmark = spark.createDataFrame([("i", LONG)], "item_id string, text string")
     assert decontamination.find_test_items(docs, benchmark).select(columns).first() == tuple("abcd")
+
+
+def test_tokenizer_splits_frequent_pieces_once():
+    # A made-up vocabulary of single characters.
+    vocabulary = {name: number for number, name in enumerate(["a", "a</w>", "b", "b</w>", ",</w>", "'</w>"])}
+    split = {"type": "Split", "pattern": {"Regex": r"'s|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}}
+    config = {"model": {"vocab": vocabulary, "merges": []}, "added_tokens": [], "pre_tokenizer": {"pretokenizers": [split]}}
+    own = bpe.WordTokenizer(json.dumps(config))
+    assert list(own.encode("ab, b'a\nab,")) == [0, 3, 4, 3, 5, 1, 0, 3, 4]
+    own.split_words = None
+    assert list(own.encode("b'a\tAB,")) == [3, 5, 1, 0, 3, 4]
