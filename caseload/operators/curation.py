@@ -15,7 +15,11 @@ bound when they use per-province windows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +46,8 @@ CURATED_SCHEMA = T.StructType(
 CURATED_TABLE_SCHEMA = T.StructType([*CURATED_SCHEMA.fields, T.StructField("month", T.DateType())])
 
 _OLDEST = dt.datetime(1, 1, 1)
+# Reports that are compared with each other before they are shuffled.
+COMPARED = 200_000
 
 
 def typed_observations(cleaned: DataFrame) -> DataFrame:
@@ -64,15 +70,44 @@ def recency(last_update: str = "last_update", sno: str = "sno") -> Column:
     return F.struct(lu.isNotNull().alias("has_lu"), F.coalesce(lu, F.lit(_OLDEST)).alias("lu"), F.col(sno).alias("sno"))
 
 
+def _newest(reports: pa.Table) -> pa.Table:
+    """The most recent report of each key, by the order of :func:`recency`."""
+    by_age = [("last_update", "ascending"), ("sno", "ascending")]
+    order = pc.sort_indices(reports, sort_keys=by_age, null_placement="at_start").to_numpy()
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    keys = reports.select(KEY).append_column("rank", pa.array(rank))
+    best = keys.group_by(list(KEY), use_threads=False).aggregate([("rank", "max")])["rank_max"]
+    return reports.take(pa.array(order[best.to_numpy()]))
+
+
+def _without_replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leaves out reports that a more recent one close by replaces."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        if rows >= COMPARED:
+            yield from _newest(pa.Table.from_batches(held)).to_batches()
+            held, rows = [], 0
+    if rows:
+        yield from _newest(pa.Table.from_batches(held)).to_batches()
+
+
 def pick_current(typed: DataFrame) -> DataFrame:
     """One row per key: the most recent report by :func:`recency`.
 
-    A grouped ``max_by`` keeps only one candidate per key and task before the
-    shuffle, so repeated and revised rows are collapsed map-side.
+    Repeated and revised rows are collapsed in chunks before the shuffle, so a
+    key with very many of them costs little, and no task has to sort all
+    rows that it reads.  Each province's reports are then in one task, sorted
+    by day, as the windows over its series need them.
     """
+    reports = typed.select(*CURATED_COLUMNS)
     value = F.struct(*[F.col(c) for c in ("sno", "last_update", *MEASURES)])
     return (
-        typed.groupBy(*KEY)
+        reports.mapInArrow(_without_replaced, reports.schema)
+        .repartition("country_region", "province_state")
+        .groupBy(*KEY)
         .agg(F.max_by(value, recency()).alias("_cur"))
         .select(*KEY, *[F.col(f"_cur.{c}").alias(c) for c in ("sno", "last_update", *MEASURES)])
     )

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from caseload.operators import models
+from caseload.operators import curation, models
 from caseload.operators.series import robust_new_cases_7d, rolling_new_cases_7d
 from caseload.plans import model_queries
 from caseload.plans.model_queries import centred
@@ -161,3 +161,13 @@ def test_robust_signal_sorts_reports_once(spark):
     names = "country_region string, province_state string, observation_date date, confirmed double, deaths double, recovered double"
     signal = robust_new_cases_7d(spark.createDataFrame([("A", "B", START, 1.0, 0.0, 0.0)], names))
     assert signal._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+REPORT = "country_region string, province_state string, observation_date date, sno bigint, last_update timestamp, "
+REPORT += "confirmed double, deaths double, recovered double"
+
+
+def test_reports_are_sorted_once_for_the_signal(spark):
+    report = ("A", "B", START, 1, None, 1.0, 0.0, 0.0)
+    signal = robust_new_cases_7d(curation.pick_current(spark.createDataFrame([report], REPORT)))
+    assert signal._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
