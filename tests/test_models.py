@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from caseload.operators import curation, models
-from caseload.operators.series import robust_new_cases_7d, rolling_new_cases_7d
+from caseload.operators.series import daily_new_cases, robust_new_cases_7d, rolling_new_cases_7d
 from caseload.plans import model_queries
 from caseload.plans.model_queries import centred
 
@@ -171,3 +171,9 @@ def test_reports_are_sorted_once_for_the_signal(spark):
     report = ("A", "B", START, 1, None, 1.0, 0.0, 0.0)
     signal = robust_new_cases_7d(curation.pick_current(spark.createDataFrame([report], REPORT)))
     assert signal._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_reports_are_sorted_once_for_daily_cases(spark):
+    report = ("A", None, START, 1, None, 1.0, 0.0, 0.0)
+    daily = daily_new_cases(curation.pick_current(spark.createDataFrame([report], REPORT)))
+    assert daily._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
