@@ -177,3 +177,13 @@ def test_reports_are_sorted_once_for_daily_cases(spark):
     report = ("A", None, START, 1, None, 1.0, 0.0, 0.0)
     daily = daily_new_cases(curation.pick_current(spark.createDataFrame([report], REPORT)))
     assert daily._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_replaced_reports_are_not_shuffled(spark):
+    # Made-up reports of one day, revised over and over; the newest comes first and an undated one last.
+    newest = ("A", None, START, 7, dt.datetime(2021, 2, 1), 500.0, 0.0, 0.0)
+    older = [("A", None, START, 1000 + i, dt.datetime(2021, 1, 2), float(i), 0.0, 0.0) for i in range(500)]
+    reports = spark.createDataFrame([newest, *older, ("A", None, START, 9999, None, 1.0, 0.0, 0.0)], REPORT).coalesce(1)
+    kept = reports.mapInArrow(curation._without_replaced, reports.schema).collect()
+    assert [tuple(row) for row in kept] == [newest]
+    assert [row.sno for row in curation.pick_current(reports).collect()] == [7]
