@@ -48,6 +48,8 @@ CURATED_TABLE_SCHEMA = T.StructType([*CURATED_SCHEMA.fields, T.StructField("mont
 _OLDEST = dt.datetime(1, 1, 1)
 # Reports that are compared with each other before they are shuffled.
 COMPARED = 200_000
+# Provinces are dealt into at least this many parts, of which a task sorts one or, if they are small, several.
+PARTS = 200
 
 
 def typed_observations(cleaned: DataFrame) -> DataFrame:
@@ -100,13 +102,16 @@ def pick_current(typed: DataFrame) -> DataFrame:
     Repeated and revised rows are collapsed in chunks before the shuffle, so a
     key with very many of them costs little, and no task has to sort all
     rows that it reads.  Each province's reports are then in one task, sorted
-    by day, as the windows over its series need them.
+    by day, as the windows over its series need them.  Adaptive execution joins
+    small parts, but never splits large ones, so a session with few shuffle
+    partitions still gets many parts here.
     """
     reports = typed.select(*CURATED_COLUMNS)
+    parts = max(PARTS, int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     value = F.struct(*[F.col(c) for c in ("sno", "last_update", *MEASURES)])
     return (
         reports.mapInArrow(_without_replaced, reports.schema)
-        .repartition("country_region", "province_state")
+        .hint("rebalance", parts, F.col("country_region"), F.col("province_state"))
         .groupBy(*KEY)
         .agg(F.max_by(value, recency()).alias("_cur"))
         .select(*KEY, *[F.col(f"_cur.{c}").alias(c) for c in ("sno", "last_update", *MEASURES)])

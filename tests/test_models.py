@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caseload.operators import curation, models
 from caseload.operators.series import daily_new_cases, robust_new_cases_7d, rolling_new_cases_7d
@@ -187,3 +188,24 @@ def test_replaced_reports_are_not_shuffled(spark):
     kept = reports.mapInArrow(curation._without_replaced, reports.schema).collect()
     assert [tuple(row) for row in kept] == [newest]
     assert [row.sno for row in curation.pick_current(reports).collect()] == [7]
+
+
+def _largest_part(spark, provinces: int, **settings: str) -> int:
+    """The most reports that a task picks from made-up ones, one for each province."""
+    names = {f"spark.sql.adaptive.{name}": value for name, value in settings.items()}
+    place = ("'A' country_region", "string(id) province_state", "date'2021-01-01' observation_date")
+    values = ("timestamp_seconds(id) last_update", "double(id) confirmed", "0D deaths", "0D recovered")
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        reports = spark.range(provinces).selectExpr(*place, "id sno", *values)
+        parts = curation.pick_current(reports).select(F.spark_partition_id().alias("part")).groupBy("part").count()
+        return parts.agg(F.max("count")).first()[0]
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+
+
+def test_provinces_are_dealt_into_many_parts(spark):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 20
+    assert _largest_part(spark, 4000, **{"coalescePartitions.enabled": "false"}) < 4000 / 20
