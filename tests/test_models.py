@@ -209,3 +209,8 @@ def _largest_part(spark, provinces: int, **settings: str) -> int:
 def test_provinces_are_dealt_into_many_parts(spark):
     assert int(spark.conf.get("spark.sql.shuffle.partitions")) < 20
     assert _largest_part(spark, 4000, **{"coalescePartitions.enabled": "false"}) < 4000 / 20
+
+
+def test_tasks_do_not_grow_with_the_table(spark):
+    small = {"advisoryPartitionSizeInBytes": "16k", "coalescePartitions.minPartitionSize": "1k"}
+    assert _largest_part(spark, 40_000, **small) < 2 * _largest_part(spark, 10_000, **small)
